@@ -19,10 +19,15 @@ DEFAULT_KS = (5, 10, 20)
 
 
 def fit_centres(points: DataFrame, k: int, features: Sequence[str] = SIZE_FEATURES, seed: int = 1,
-                max_iter: int = 20) -> list[tuple[float, ...]]:
-    """k-means (squared Euclidean, k-means|| start) on the unscaled features."""
+                max_iter: int = 20, init_steps: int = 10) -> list[tuple[float, ...]]:
+    """k-means (squared Euclidean, k-means|| start) on the unscaled features.
+
+    With a few huge values (diameters entered in metres) the default two
+    k-means|| rounds can yield fewer than k distinct starting centres; ten
+    rounds draw enough candidates to start from k.
+    """
     vec = VectorAssembler(inputCols=list(features), outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features").fit(vec)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, initSteps=init_steps, featuresCol="features").fit(vec)
     return [tuple(float(x) for x in c) for c in model.clusterCenters()]
 
 

@@ -70,3 +70,16 @@ def clustering_table(df: DataFrame) -> DataFrame:
     """Bodies with diameter and eccentricity, with the four-band size label."""
     return require_present(df, ("diameter", "e")).select(
         "diameter", "e", labels.size_category_fine("diameter").alias("size_category"))
+
+
+# Reference SQL over the CTE ``cat`` (the catalogue, NaN as null).
+CLASSIFICATION_TABLE_SQL = """
+SELECT coalesce(albedo, 0.0) AS albedo, H, H / 5.0 AS H_divd, diameter, diameter_sigma, epoch,
+       CASE WHEN coalesce(albedo, 0.0) >= 0.25 THEN 1.0 ELSE 0.0 END AS can_be_seen,
+       CASE WHEN coalesce(albedo, 0.0) >= 0.25 THEN 'Moderately Bright' ELSE 'Can''t be seen' END AS brightness
+FROM cat WHERE H IS NOT NULL AND epoch IS NOT NULL AND diameter IS NOT NULL AND diameter_sigma IS NOT NULL"""
+CLUSTERING_TABLE_SQL = """
+SELECT diameter, e,
+       CASE WHEN diameter < 1 THEN 'Small' WHEN diameter < 5 THEN 'Medium' WHEN diameter < 10 THEN 'Large'
+            ELSE 'X-Large' END AS size_category
+FROM cat WHERE diameter IS NOT NULL AND e IS NOT NULL"""

@@ -78,3 +78,28 @@ def class_code_coverage(df: DataFrame, classes: DataFrame) -> DataFrame:
                  .select(F.lit(None).cast("string").alias("class"),
                          F.lit("unmatched").alias("class_name"), "n_rows"))
     return matched.unionByName(unmatched)
+
+
+# Reference SQL.  Dedup reads the CTE ``cat`` (NaN as null); validation reads the raw table.
+CATALOGUE_DEDUP_SQL = """
+SELECT id, spkid, full_name, neo, pha, H, diameter, albedo, orbit_id, epoch, epoch_mjd, "class"
+FROM cat QUALIFY row_number() OVER (PARTITION BY id ORDER BY epoch DESC NULLS LAST) = 1"""
+CATALOGUE_QUARANTINE_SQL = """
+SELECT id, reasons FROM (
+  SELECT s.id, list_sort(list_filter([
+      CASE WHEN k."class" IS NULL THEN 'class' END,
+      CASE WHEN coalesce(isnan(H) OR isnan(diameter) OR isnan(albedo) OR isnan(diameter_sigma)
+                OR isnan(epoch) OR isnan(epoch_cal) OR isnan(e) OR isnan(a) OR isnan(q) OR isnan(i)
+                OR isnan(om) OR isnan(w) OR isnan(ad) OR isnan(n) OR isnan(per) OR isnan(per_y)
+                OR isnan(moid) OR isnan(moid_ld) OR isnan(sigma_e) OR isnan(rms), false) THEN 'nan' END,
+      CASE WHEN neo IS NOT NULL AND neo NOT IN ('Y', 'N') THEN 'neo' END,
+      CASE WHEN pha IS NOT NULL AND pha NOT IN ('Y', 'N') THEN 'pha' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM sbdb_catalogue s LEFT JOIN orbit_class_codes k ON s."class" = k."class") t
+WHERE len(reasons) > 0"""
+CLASS_CODE_COVERAGE_SQL = """
+WITH counts AS (SELECT "class", count(*) AS n FROM sbdb_catalogue GROUP BY 1)
+SELECT k."class", k.class_name, CAST(coalesce(c.n, 0) AS BIGINT) AS n_rows
+FROM orbit_class_codes k LEFT JOIN counts c ON c."class" = k."class"
+UNION ALL
+SELECT NULL, 'unmatched', CAST(coalesce(sum(n), 0) AS BIGINT)
+FROM counts c WHERE NOT EXISTS (SELECT 1 FROM orbit_class_codes k WHERE k."class" = c."class")"""

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from orbitlens.functions import labels
 from orbitlens.operators.cleaning import CLASSIFICATION_REQUIRED, all_present
 
-# Size order of the catalogue: largest first, ties by id, then albedo with nulls first.
-SIZE_ORDER = (F.col("diameter").desc(), F.col("id").asc(), F.col("albedo").asc_nulls_first())
+def size_order() -> tuple:
+    """Size order of the catalogue: largest first, ties by id, then albedo with nulls first."""
+    return (F.col("diameter").desc(), F.col("id").asc(), F.col("albedo").asc_nulls_first())
 
 
 def largest_asteroids(df: DataFrame, k: int = 10, rows: int = 10) -> DataFrame:
@@ -25,12 +26,12 @@ def largest_asteroids(df: DataFrame, k: int = 10, rows: int = 10) -> DataFrame:
     """
     top = (df.filter(F.col("diameter").isNotNull())
            .select("id", "full_name", "diameter", "albedo")
-           .orderBy(*SIZE_ORDER).limit(k))
-    frame = Window.orderBy(*SIZE_ORDER).rowsBetween(-(rows - 1), Window.currentRow)
+           .orderBy(*size_order()).limit(k))
+    frame = Window.orderBy(*size_order()).rowsBetween(-(rows - 1), Window.currentRow)
     return (top.select("*",
                        F.avg("albedo").over(frame).alias("avg_albedo"),
                        F.stddev_samp("albedo").over(frame).alias("stddev_albedo"))
-            .orderBy(*SIZE_ORDER))
+            .orderBy(*size_order()))
 
 
 def epoch_bucket(width: int = 10):
@@ -115,3 +116,50 @@ def preview(df: DataFrame, n: int = 20, order_by=("id",), columns=PREVIEW_COLUMN
 
 def select_columns(df: DataFrame, columns) -> DataFrame:
     return df.select(*columns)
+
+
+# Reference SQL of the reports, over the CTE ``cat`` (the catalogue, NaN as null).
+SIZE_ORDER_SQL = 'diameter DESC, id ASC, albedo ASC NULLS FIRST'
+LABELS_SQL = """
+  CASE WHEN H < 15 THEN 'Very Bright' WHEN H >= 15 AND H < 20 THEN 'Moderately Bright' ELSE 'Dim' END
+    AS abs_mag_category,
+  CASE WHEN starts_with(orbit_id, 'M') THEN 'Main Belt' WHEN starts_with(orbit_id, 'O') THEN 'Outer Solar System'
+       WHEN starts_with(orbit_id, 'I') THEN 'Inner Solar System' ELSE 'Unknown' END AS orbit_class_category,
+  CASE WHEN diameter < 1 THEN 'Small' WHEN diameter >= 1 AND diameter <= 10 THEN 'Medium'
+       WHEN diameter > 10 THEN 'Large' ELSE 'Unknown' END AS size_category"""
+
+LABELLED_CATALOGUE_SQL = f"SELECT *, {LABELS_SQL} FROM cat"
+LARGEST_ASTEROIDS_SQL = f"""
+SELECT id, full_name, diameter, albedo,
+       avg(albedo) OVER w AS avg_albedo, stddev_samp(albedo) OVER w AS stddev_albedo
+FROM (SELECT id, full_name, diameter, albedo FROM cat WHERE diameter IS NOT NULL
+      ORDER BY {SIZE_ORDER_SQL} LIMIT 10) top
+WINDOW w AS (ORDER BY {SIZE_ORDER_SQL} ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+ORDER BY {SIZE_ORDER_SQL}"""
+PHA_AVG_H_SQL = """
+SELECT pha, CAST(floor(epoch / 10) * 10 AS BIGINT) AS epoch_bucket, avg(H) AS avg_H
+FROM cat WHERE H IS NOT NULL GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST"""
+NEO_GROUP_SET_SQL = f"""
+SELECT abs_mag_category, orbit_class_category, size_category, avg(diameter) AS avg_diameter,
+       avg(albedo) AS avg_albedo, avg(q) AS avg_perihelion_distance
+FROM (SELECT diameter, albedo, q, {LABELS_SQL} FROM cat WHERE neo = 'Y') t GROUP BY 1, 2, 3"""
+PERH_DIST_SQL = 'SELECT "class", count(*) AS "count" FROM cat WHERE diameter > 1000 AND q < 0.5 GROUP BY 1'
+HAZARDOUS_ASTEROIDS_SQL = """
+SELECT full_name, diameter, albedo, epoch, per, moid FROM cat WHERE pha = 'Y' ORDER BY moid NULLS FIRST"""
+CLOSE_HAZARDOUS_ASTEROIDS_SQL = """
+SELECT abs(CAST(epoch_mjd AS DOUBLE) - 58484.0) AS time_to_closest_approach, full_name, diameter, albedo
+FROM cat WHERE neo = 'Y' ORDER BY 1 NULLS FIRST"""
+NEO_SHARE_SQL = """
+SELECT CASE WHEN count(*) > 0 THEN count(*) FILTER (WHERE neo = 'Y') / count(*) * 100.0 END AS neo_percent,
+       CASE WHEN count(*) > 0 THEN 100.0 - count(*) FILTER (WHERE neo = 'Y') / count(*) * 100.0 END
+         AS non_neo_percent
+FROM cat"""
+CLASS_SUMMARY_SQL = 'SELECT "class", avg(H) AS mean_H, max(diameter) AS max_diameter FROM cat GROUP BY 1'
+CLEANING_LOSS_SQL = """
+SELECT count(*) AS total_rows,
+       count(*) FILTER (WHERE H IS NOT NULL AND epoch IS NOT NULL AND diameter IS NOT NULL
+                        AND diameter_sigma IS NOT NULL) AS kept_rows
+FROM cat"""
+CATALOGUE_PREVIEW_SQL = """
+SELECT id, spkid, full_name, neo, pha, H, diameter, albedo, orbit_id, epoch, "class" FROM cat ORDER BY id LIMIT 20"""
+EXPLORATION_SELECTION_SQL = "SELECT id, full_name, H, diameter FROM cat"

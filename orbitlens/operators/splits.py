@@ -51,3 +51,22 @@ def union_all(*dfs: DataFrame) -> DataFrame:
     for d in dfs[1:]:
         out = out.unionByName(d)
     return out
+
+
+# Reference SQL of the splits over the CTE ``cat`` (NaN as null): the same md5 hashes.
+_KEPT_SQL = """
+SELECT id, coalesce(albedo, 0.0) AS albedo, H, H / 5.0 AS H_divd, diameter, diameter_sigma, epoch,
+       CASE WHEN coalesce(albedo, 0.0) >= 0.25 THEN 1.0 ELSE 0.0 END AS can_be_seen,
+       CASE WHEN coalesce(albedo, 0.0) >= 0.25 THEN 'Moderately Bright' ELSE 'Can''t be seen' END AS brightness,
+       CAST(concat('0x', substr(md5(concat('1:', id)), 1, 8)) AS BIGINT) / 4294967296.0 AS u_split,
+       CAST(concat('0x', substr(md5(concat('fold1:', id)), 1, 8)) AS BIGINT) / 4294967296.0 AS u_fold
+FROM cat WHERE H IS NOT NULL AND epoch IS NOT NULL AND diameter IS NOT NULL AND diameter_sigma IS NOT NULL"""
+HOLDOUT_SPLIT_SQL = f"""
+SELECT id, albedo, H, H_divd, diameter, diameter_sigma, epoch, can_be_seen, brightness,
+       CASE WHEN u_split < 0.7 THEN 'training' ELSE 'test' END AS split
+FROM ({_KEPT_SQL}) k"""
+CV_FOLDS_SQL = f"SELECT id, CAST(floor(u_fold * 4) + 1 AS INTEGER) AS fold FROM ({_KEPT_SQL}) k"
+VISIBILITY_FEATURES_SQL = f"""
+SELECT id, [H, H_divd, diameter, albedo] AS features, can_be_seen AS label,
+       CASE WHEN u_split < 0.7 THEN 'training' ELSE 'test' END AS split
+FROM ({_KEPT_SQL}) k"""

@@ -144,3 +144,79 @@ def latest_per_object(records: DataFrame) -> DataFrame:
 def topic_tail(records: DataFrame) -> DataFrame:
     """Message text of each record, unparsed and unfiltered."""
     return records.select(*RECORD_KEY, "timestamp", value_text("value").alias("value_text"))
+
+
+# Reference SQL: ``decoded_messages`` decodes every landed row of ``approach_messages``
+# with the same type rules; ``topic_records`` keeps each record once, decodable only.
+_DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_APPROACH_TIME_SQL = r"'^[0-9]{4}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{2} [0-9]{2}:[0-9]{2}$'"
+DECODED_MESSAGES_SQL = f"""
+decoded_messages AS (
+  SELECT topic, "partition", "offset", "timestamp", decoded,
+    CASE WHEN decoded AND json_type(txt, '$.asteroid_name') = 'VARCHAR' THEN txt ->> '$.asteroid_name' END
+      AS asteroid_name,
+    CASE WHEN decoded AND json_type(txt, '$.estimated_diameter') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+      THEN CAST(txt ->> '$.estimated_diameter' AS DOUBLE) END AS estimated_diameter,
+    CASE WHEN decoded AND json_type(txt, '$.close_approach_date_time') = 'VARCHAR'
+              AND regexp_full_match(txt ->> '$.close_approach_date_time', {_APPROACH_TIME_SQL})
+      THEN try_strptime(txt ->> '$.close_approach_date_time', '%Y-%b-%d %H:%M') END AS close_approach_ts,
+    CASE WHEN decoded AND json_type(txt, '$.velocity_km_h') = 'VARCHAR'
+              AND regexp_full_match(txt ->> '$.velocity_km_h', {_DECIMAL_SQL})
+      THEN TRY_CAST(txt ->> '$.velocity_km_h' AS DOUBLE) END AS velocity_km_h,
+    CASE WHEN decoded AND json_type(txt, '$.distance_to_earth_km') = 'VARCHAR'
+              AND regexp_full_match(txt ->> '$.distance_to_earth_km', {_DECIMAL_SQL})
+      THEN TRY_CAST(txt ->> '$.distance_to_earth_km' AS DOUBLE) END AS distance_to_earth_km,
+    CASE WHEN decoded AND json_type(txt, '$.is_potentially_hazardous_asteroid') = 'BOOLEAN'
+      THEN CAST(txt ->> '$.is_potentially_hazardous_asteroid' AS BOOLEAN) END AS is_potentially_hazardous_asteroid
+  FROM (SELECT *, coalesce(json_type(txt) = 'OBJECT', false) AS decoded
+        FROM (SELECT *, CASE WHEN json_valid(raw) THEN raw END AS txt
+              FROM (SELECT *, TRY(decode(value)) AS raw FROM approach_messages) r) v) d),
+topic_records AS (
+  SELECT * EXCLUDE (decoded) FROM decoded_messages WHERE decoded
+  QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1)"""
+
+APPROACH_MESSAGE_DECODE_SQL = f"WITH {DECODED_MESSAGES_SQL} SELECT * FROM decoded_messages"
+APPROACH_RECORD_INGEST_SQL = f"WITH {DECODED_MESSAGES_SQL} SELECT * FROM topic_records"
+LARGE_APPROACH_STREAM_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT topic, "partition", "offset", "timestamp", asteroid_name, estimated_diameter
+FROM topic_records WHERE estimated_diameter >= 1000"""
+LARGE_APPROACH_WINDOW_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS n_records, avg(estimated_diameter) AS avg_diameter
+FROM topic_records WHERE estimated_diameter >= 1000 GROUP BY 1, 2"""
+LARGE_APPROACH_SLIDING_AVG_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT time_bucket(INTERVAL 1 MINUTE, "timestamp") - to_minutes(k) AS window_start,
+       time_bucket(INTERVAL 1 MINUTE, "timestamp") - to_minutes(k) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS n_records, avg(estimated_diameter) AS avg_diameter
+FROM topic_records, range(0, 5) AS s(k) WHERE estimated_diameter >= 1000 GROUP BY 1, 2"""
+LARGE_APPROACH_WINDOW_BY_APPROACH_TIME_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT time_bucket(INTERVAL 5 MINUTE, close_approach_ts) AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, close_approach_ts) + INTERVAL 5 MINUTE AS window_end,
+       count(*) AS n_records, avg(estimated_diameter) AS avg_diameter
+FROM topic_records WHERE estimated_diameter >= 1000 AND close_approach_ts IS NOT NULL GROUP BY 1, 2"""
+LARGE_APPROACH_WINDOW_BY_HAZARD_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT time_bucket(INTERVAL 5 MINUTE, "timestamp") AS window_start,
+       time_bucket(INTERVAL 5 MINUTE, "timestamp") + INTERVAL 5 MINUTE AS window_end,
+       is_potentially_hazardous_asteroid, count(*) AS n_records, avg(estimated_diameter) AS avg_diameter
+FROM topic_records WHERE estimated_diameter >= 1000 GROUP BY 1, 2, 3"""
+HAZARDOUS_APPROACH_HOURLY_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT time_bucket(INTERVAL 1 HOUR, "timestamp") AS window_start, count(*) AS n_records,
+       count(*) FILTER (WHERE is_potentially_hazardous_asteroid) AS n_hazardous,
+       count(*) FILTER (WHERE is_potentially_hazardous_asteroid IS NULL) AS n_unknown
+FROM topic_records GROUP BY 1"""
+OBJECT_LATEST_APPROACH_SQL = f"""WITH {DECODED_MESSAGES_SQL}
+SELECT asteroid_name, "partition", "offset", "timestamp", estimated_diameter, close_approach_ts, velocity_km_h,
+       distance_to_earth_km, is_potentially_hazardous_asteroid, n_records
+FROM (SELECT *, count(*) OVER (PARTITION BY asteroid_name) AS n_records FROM topic_records
+      WHERE asteroid_name IS NOT NULL) t
+QUALIFY row_number() OVER (PARTITION BY asteroid_name ORDER BY "timestamp" DESC, "partition" DESC,
+                           "offset" DESC) = 1"""
+HOT_OBJECT_COUNTS_SQL = f"""WITH {DECODED_MESSAGES_SQL},
+counts AS (SELECT asteroid_name, count(*) AS n_records FROM topic_records
+           WHERE asteroid_name IS NOT NULL GROUP BY 1)
+SELECT asteroid_name, n_records, n_records / (SELECT sum(n_records) FROM counts) AS share
+FROM counts ORDER BY n_records DESC, asteroid_name LIMIT 20"""
+APPROACH_TOPIC_TAIL_SQL = """
+SELECT topic, "partition", "offset", "timestamp", TRY(decode(value)) AS value_text FROM approach_messages
+QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1"""

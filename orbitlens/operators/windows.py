@@ -152,3 +152,15 @@ def trailing_stats(df: DataFrame, value: str, order: Sequence, partition_by: Seq
                                                     T.StructField(out_std, T.DoubleType())]
     return ranged.mapInPandas(_stats_pass(carry, value, rows, out_mean, out_std, columns),
                               T.StructType(out_fields))
+
+
+# Reference SQL of the trailing albedo statistics over the CTE ``cat`` (NaN as null).
+TRAILING_ALBEDO_BY_CLASS_SQL = """
+SELECT "class", id, diameter, albedo, avg(albedo) OVER w AS avg_albedo, stddev_samp(albedo) OVER w AS stddev_albedo
+FROM cat WHERE diameter IS NOT NULL
+WINDOW w AS (PARTITION BY "class" ORDER BY diameter DESC, id ASC, albedo ASC NULLS FIRST
+             ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""
+TRAILING_ALBEDO_GLOBAL_SQL = """
+SELECT id, diameter, albedo, avg(albedo) OVER w AS avg_albedo, stddev_samp(albedo) OVER w AS stddev_albedo
+FROM cat WHERE diameter IS NOT NULL
+WINDOW w AS (ORDER BY diameter DESC, id ASC, albedo ASC NULLS FIRST ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)"""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlens.operators import cleaning, profile, quality, reports
-from orbitlens.operators.reports import SIZE_ORDER
+from orbitlens.operators.reports import size_order
 from orbitlens.operators.windows import trailing_stats
 from orbitlens.session import fresh_dir
 from orbitlens.sources.catalogue import read_catalogue, read_orbit_classes
@@ -148,11 +148,44 @@ def class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 def trailing_albedo_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per class, mean and deviation of albedo over each body and the nine next larger."""
     rows = catalogue(spark, source_dir).filter(F.col("diameter").isNotNull())
-    return trailing_stats(rows, "albedo", SIZE_ORDER, partition_by=["class"],
+    return trailing_stats(rows, "albedo", size_order(), partition_by=["class"],
                           columns=["class", "id", "diameter", "albedo"])
 
 
 def trailing_albedo_global(spark: SparkSession, source_dir: str) -> DataFrame:
     """As by class, over the whole catalogue, without a single-partition window."""
     rows = catalogue(spark, source_dir).filter(F.col("diameter").isNotNull())
-    return trailing_stats(rows, "albedo", SIZE_ORDER, columns=["id", "diameter", "albedo"])
+    return trailing_stats(rows, "albedo", size_order(), columns=["id", "diameter", "albedo"])
+
+
+def _profile_sql() -> str:
+    """Reference SQL of the exact catalogue profile, built from the declared schema."""
+    from orbitlens.schemas import CATALOGUE_SCHEMA
+    from pyspark.sql import types as T
+    numeric = [f.name for f in CATALOGUE_SCHEMA.fields
+               if isinstance(f.dataType, (T.DoubleType, T.LongType, T.IntegerType))]
+    parts = []
+    for f in CATALOGUE_SCHEMA.fields:
+        c = f'"{f.name}"'
+        if f.name in numeric:
+            stats = (f"avg(CAST({c} AS DOUBLE)), stddev_samp(CAST({c} AS DOUBLE)), "
+                     f"min(CAST({c} AS DOUBLE)), max(CAST({c} AS DOUBLE))")
+        else:
+            stats = "NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE, NULL::DOUBLE"
+        parts.append(f"SELECT '{f.name}' AS column_name, '{f.dataType.simpleString()}' AS data_type, "
+                     f"count(*) AS n_rows, count(*) - count({c}) AS n_null, {stats} FROM cat")
+    stats_sql = " UNION ALL ".join(parts)
+    casts = ", ".join(f'CAST("{c}" AS DOUBLE) AS "{c}"' for c in numeric)
+    return f"""
+long AS (UNPIVOT (SELECT {casts} FROM cat) ON COLUMNS(*) INTO NAME column_name VALUE value),
+ranked AS (SELECT column_name, value, row_number() OVER (PARTITION BY column_name ORDER BY value) AS rn,
+                  count(*) OVER (PARTITION BY column_name) AS n FROM long),
+quartiles AS (SELECT column_name, max(value) FILTER (WHERE rn = ceil(0.25 * n)) AS q1,
+                     max(value) FILTER (WHERE rn = ceil(0.5 * n)) AS median,
+                     max(value) FILTER (WHERE rn = ceil(0.75 * n)) AS q3 FROM ranked GROUP BY 1),
+stats(column_name, data_type, n_rows, n_null, mean, stddev, min, max) AS ({stats_sql})
+SELECT s.column_name, data_type, n_rows, n_null, mean, stddev, min, q1, median, q3, max
+FROM stats s LEFT JOIN quartiles q USING (column_name)"""
+
+
+COLUMN_PROFILE_SQL = _profile_sql()

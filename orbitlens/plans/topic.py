@@ -34,3 +34,22 @@ def approach_distinct_objects_approx(spark: SparkSession, source_dir: str) -> Da
 
 def approach_record_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.field_profile(records(spark, source_dir), PROFILED_FIELDS)
+
+
+def _field_profile_sql() -> str:
+    from orbitlens.operators.topic import DECODED_MESSAGES_SQL
+    parts = " UNION ALL ".join(
+        f"SELECT '{f}' AS field, count(*) AS n_records, count(*) - count({f}) AS n_null, avg({f}) AS mean, "
+        f"stddev_samp({f}) AS stddev, min({f}) AS min, max({f}) AS max FROM topic_records"
+        for f in PROFILED_FIELDS)
+    values = " UNION ALL ".join(f"SELECT '{f}' AS field, {f} AS value FROM topic_records WHERE {f} IS NOT NULL"
+                                for f in PROFILED_FIELDS)
+    return f"""WITH {DECODED_MESSAGES_SQL},
+stats AS ({parts}),
+ranked AS (SELECT field, value, row_number() OVER (PARTITION BY field ORDER BY value) AS rn,
+                  count(*) OVER (PARTITION BY field) AS n FROM ({values}) v),
+med AS (SELECT field, max(value) FILTER (WHERE rn = ceil(0.5 * n)) AS median FROM ranked GROUP BY 1)
+SELECT s.field, n_records, n_null, mean, stddev, min, median, max FROM stats s LEFT JOIN med USING (field)"""
+
+
+APPROACH_RECORD_PROFILE_SQL = _field_profile_sql()

@@ -60,3 +60,12 @@ def named_table(df: DataFrame, name: str = "neo_data", cache: bool = False) -> D
     if cache:
         df.sparkSession.catalog.cacheTable(name)
     return df.sparkSession.table(name)
+
+
+# Reference SQL: a CTE ``cat`` over the table ``sbdb_catalogue`` with NaN read as null.
+CATALOGUE_NAN_AS_NULL_SQL = (
+    "cat AS (SELECT * REPLACE ("
+    + ", ".join(f"nullif(\"{f.name}\", 'NaN'::DOUBLE) AS \"{f.name}\""
+                for f in CATALOGUE_SCHEMA.fields if isinstance(f.dataType, T.DoubleType))
+    + ") FROM sbdb_catalogue)"
+)

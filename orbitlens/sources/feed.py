@@ -33,3 +33,9 @@ def fetch_window(pages: DataFrame, as_of: dt.date | str = "2024-03-31", days: in
     first = as_of + dt.timedelta(days=1)
     last = as_of + dt.timedelta(days=days)
     return pages.filter((F.col("request_date") >= F.lit(first)) & (F.col("request_date") <= F.lit(last)))
+
+
+# Reference SQL of the default fetch window (2024-04-01 to 2024-04-10).
+FEED_FETCH_WINDOW_SQL = """
+SELECT page_id, request_date, fetched_at, http_status, body FROM feed_pages
+WHERE request_date BETWEEN DATE '2024-04-01' AND DATE '2024-04-10'"""
