@@ -8,6 +8,7 @@ evaluation is one small aggregation.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes)
@@ -49,7 +50,9 @@ def naive_bayes():
     return NaiveBayes(modelType="multinomial", smoothing=1.0)
 
 
-def linear_svc(max_iter: int = 100):
+def linear_svc(max_iter: int = 30):
+    """Hinge loss without regularisation.  Each iteration is one pass over the
+    training rows; on the visibility rule accuracy is flat after about 20."""
     return LinearSVC(maxIter=max_iter, regParam=0.0)
 
 
@@ -110,39 +113,48 @@ def weighted_metrics(predictions: DataFrame) -> DataFrame:
                      (F.sum(F.col("f") * F.col("support")) / total).alias("f1"))
 
 
-def iteration_sweep(features: DataFrame, max_iters: Sequence[int] = range(1, 6)) -> DataFrame:
-    """A fresh logistic regression per iteration cap; metrics on the test split."""
+def iteration_sweep(features: DataFrame, max_iters: Sequence[int] = range(1, 6),
+                    parallelism: int = 5) -> DataFrame:
+    """A fresh logistic regression per iteration cap; metrics on the test split.
+
+    The fits are independent, so up to ``parallelism`` run at the same time.
+    """
     train = features.filter(F.col("split") == "training")
     test = features.filter(F.col("split") == "test")
-    rows = None
-    for i in max_iters:
-        m = weighted_metrics(fit_and_score(logistic(i), train, test)).select(
-            F.lit(int(i)).alias("i"), "wp", "wr", "a", "f1")
-        rows = m if rows is None else rows.unionByName(m)
-    return rows
+
+    def run(i: int):
+        m = weighted_metrics(fit_and_score(logistic(i), train, test)).first()
+        return int(i), m["wp"], m["wr"], m["a"], m["f1"]
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(run, list(max_iters)))
+    return features.sparkSession.createDataFrame(rows, "i int, wp double, wr double, a double, f1 double")
 
 
 def cross_validate(features: DataFrame, models: dict[str, Callable] = STUDY_MODELS,
-                   folds: int = 4) -> DataFrame:
-    """Per model and fold: rows of the fold and accuracy of a model fit on the other folds."""
+                   folds: int = 4, parallelism: int = 4) -> DataFrame:
+    """Per model and fold: rows of the fold and accuracy of a model fit on the other folds.
+
+    The fold table is cached once; up to ``parallelism`` fits run at the same
+    time, as MLlib's CrossValidator does, since one iteration of a small fit
+    leaves most executor cores idle.
+    """
+    spark = features.sparkSession
     with_folds = fold_column(features, folds).cache()
+
+    def run(task):
+        name, make, i = task
+        preds = fit_and_score(make(), with_folds.filter(F.col("fold") != i), with_folds.filter(F.col("fold") == i))
+        row = accuracy(preds).first()
+        return name, i, row["n_test"], row["accuracy"]
+
+    tasks = [(name, make, i) for name, make in models.items() for i in range(1, folds + 1)]
     try:
-        out = None
-        for name, make in models.items():
-            for i in range(1, folds + 1):
-                preds = fit_and_score(make(), with_folds.filter(F.col("fold") != i),
-                                      with_folds.filter(F.col("fold") == i))
-                acc = accuracy(preds).select(F.lit(name).alias("model"), F.lit(i).alias("fold"),
-                                             "n_test", "accuracy")
-                # Materialise now so the cached folds can be released afterwards.
-                row = acc.collect()[0]
-                part = features.sparkSession.createDataFrame(
-                    [(row["model"], row["fold"], row["n_test"], row["accuracy"])],
-                    "model string, fold int, n_test bigint, accuracy double")
-                out = part if out is None else out.unionByName(part)
-        return out
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(run, tasks))
     finally:
         with_folds.unpersist()
+    return spark.createDataFrame(results, "model string, fold int, n_test bigint, accuracy double")
 
 
 def holdout_accuracy(features: DataFrame, make: Callable) -> float:
@@ -157,7 +169,8 @@ def model_comparison(features: DataFrame, models: dict[str, Callable] = STUDY_MO
     spark = features.sparkSession
     cv = cross_validate(features, models, folds)
     cv_mean = cv.groupBy("model").agg(F.avg("accuracy").alias("cv_accuracy"))
-    holdout = spark.createDataFrame([(name, float(holdout_accuracy(features, make)))
-                                     for name, make in models.items()],
-                                    "model string, holdout_accuracy double")
+    with ThreadPoolExecutor(max_workers=len(models)) as pool:
+        scores = list(pool.map(lambda item: (item[0], float(holdout_accuracy(features, item[1]))),
+                               models.items()))
+    holdout = spark.createDataFrame(scores, "model string, holdout_accuracy double")
     return holdout.join(cv_mean, "model").select("model", "holdout_accuracy", "cv_accuracy")

@@ -8,6 +8,7 @@ aggregate, with no join and no Python in the executors.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
@@ -67,9 +68,11 @@ def cost(points: DataFrame, centres: list[tuple[float, ...]], k: int,
 
 def fit_all(points: DataFrame, ks: Sequence[int] = DEFAULT_KS, seed: int = 1,
             max_iter: int = 20) -> dict[int, list[tuple[float, ...]]]:
-    """Centres for each k; the points are cached once for all fits."""
+    """Centres for each k; the points are cached once and the fits run side by side."""
     cached = points.select(*SIZE_FEATURES).cache()
     try:
-        return {k: fit_centres(cached, k, seed=seed, max_iter=max_iter) for k in ks}
+        with ThreadPoolExecutor(max_workers=max(1, len(ks))) as pool:
+            fitted = list(pool.map(lambda k: fit_centres(cached, k, seed=seed, max_iter=max_iter), ks))
+        return dict(zip(ks, fitted))
     finally:
         cached.unpersist()

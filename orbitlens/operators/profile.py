@@ -1,9 +1,10 @@
 """Column profiles: counts, nulls, moments, extremes and quartiles per column.
 
-All per-column statistics come from one wide aggregation (one scan, a
-one-row shuffle).  Exact quartiles use ``quantiles.exact_quantiles`` over
-the numeric columns in long form; the approximate profile uses a sketch per
-column in the same wide aggregation instead.
+Counts, moments and extremes of every column come from one wide aggregation
+(one scan, a one-row shuffle).  Exact quartiles use
+``quantiles.exact_quantiles`` over the numeric columns in long form; the
+approximate profile takes sketch quartiles in the wide aggregation and
+distinct-count sketches grouped by column in long form.
 """
 
 from __future__ import annotations
@@ -33,8 +34,6 @@ def _wide_stats(df: DataFrame, fields: Sequence[T.StructField], approx: bool,
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count_if(c.isNull()).alias(f"n{i}"))
-        if approx:
-            aggs.append(F.approx_count_distinct(c, rsd).alias(f"d{i}"))
         if _is_numeric(f):
             x = c.cast("double")
             aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
@@ -63,8 +62,6 @@ def _rows_from_wide(wide: DataFrame, fields: Sequence[T.StructField], approx: bo
             (F.col(f"max{i}") if numeric else null_d).alias("max"),
             F.lit(i).alias("position"),
         ]
-        if approx:
-            parts.append(F.col(f"d{i}").alias("approx_distinct"))
         structs.append(F.struct(*parts))
     return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
 
@@ -101,7 +98,23 @@ def column_profile_approx(df: DataFrame, columns: Sequence[str] | None = None,
     """
     fields = [df.schema[c] for c in (columns or df.columns)]
     rows = _rows_from_wide(_wide_stats(df, fields, True, accuracy, rsd), fields, True)
-    return rows.orderBy("position").select(*PROFILE_COLUMNS, "approx_distinct")
+    distinct = approx_distinct_per_column(df, [f.name for f in fields], rsd)
+    return (rows.join(F.broadcast(distinct), "column_name", "left")
+            .orderBy("position").select(*PROFILE_COLUMNS, "approx_distinct"))
+
+
+def approx_distinct_per_column(df: DataFrame, columns: Sequence[str], rsd: float = 0.01) -> DataFrame:
+    """(column_name, approx_distinct) from one HyperLogLog++ sketch per column.
+
+    The sketches are grouped by column name over the table in long form: one
+    sketch per aggregation row keeps the buffer small, where a wide aggregate
+    with one sketch per column would carry all of them in every buffer.
+    Values are compared as text, which keeps distinct values distinct.
+    """
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("string").alias("v")) for c in columns
+    ])).alias("s")).select("s.*")
+    return long.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("approx_distinct"))
 
 
 def quantiles_by_group_approx(df: DataFrame, group: str = "class", value: str = "diameter",

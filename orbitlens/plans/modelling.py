@@ -65,10 +65,10 @@ def visibility_decision_tree(spark: SparkSession, source_dir: str) -> DataFrame:
 def logistic_iteration_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
     """Five logistic fits over features assembled and cached once."""
     feats = _features(spark, source_dir).cache()
-    sweep = clf.iteration_sweep(feats)
-    result = spark.createDataFrame(sweep.collect(), sweep.schema)  # five rows
-    feats.unpersist()
-    return result
+    try:
+        return clf.iteration_sweep(feats)
+    finally:
+        feats.unpersist()
 
 
 def cross_validated_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
