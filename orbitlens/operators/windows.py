@@ -15,19 +15,24 @@ exchange there is no shuffle, and no task holds more than its partition.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import TaskContext, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbitlens.session import ensure_checkpoint_dir, shuffle_partitions
+from orbitlens.session import ensure_checkpoint_dir
 
 GROUP_KEY = "_group_key"
 
+# The per-partition helpers below travel with each job by value, so executors
+# run them without this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _window_matrix(values: np.ndarray, groups: np.ndarray, rows: int) -> np.ndarray:
     """(n, rows) matrix: row i holds values i, i-1, ... of the same group, NaN elsewhere."""
@@ -133,13 +138,14 @@ def trailing_stats(df: DataFrame, value: str, order: Sequence, partition_by: Seq
     columns = list(columns or df.columns)
     key = (F.to_json(F.struct(*[F.col(c) for c in partition_by])) if partition_by
            else F.lit(""))
-    n = n_ranges or shuffle_partitions(spark)
     needed = list(dict.fromkeys(columns + [value] + list(partition_by)))
     group_order = [F.col(c).asc_nulls_first() for c in partition_by]
-    ranged = (df.select(*needed, key.alias(GROUP_KEY))
-              .repartitionByRange(n, *group_order, *order)
-              .sortWithinPartitions(*group_order, *order)
-              .checkpoint(eager=True))
+    keyed = df.select(*needed, key.alias(GROUP_KEY))
+    # Without an explicit count, adaptive execution sizes the ranges from the
+    # data; coalesced ranges stay contiguous, which is all the carry needs.
+    ranged = (keyed.repartitionByRange(n_ranges, *group_order, *order) if n_ranges
+              else keyed.repartitionByRange(*group_order, *order))
+    ranged = ranged.sortWithinPartitions(*group_order, *order).checkpoint(eager=True)
 
     in_schema = ranged.schema
     tail_schema = T.StructType(in_schema.fields + [T.StructField("_part", T.IntegerType()),
