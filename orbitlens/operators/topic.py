@@ -74,8 +74,13 @@ def distinct_records(records: DataFrame) -> DataFrame:
 
 
 def decoded_records(records: DataFrame) -> DataFrame:
-    """The record table: each record once, decodable values only, without ``decoded``."""
-    return decode_messages(distinct_records(records)).filter("decoded").select(*RECORD_COLUMNS)
+    """The record table: each record once, decodable values only, without ``decoded``.
+
+    Replays are byte-for-byte copies and decode alike, so decoding comes first:
+    the de-duplicating shuffle then carries only the typed fields a query
+    uses (Catalyst prunes the rest), never the raw message bytes.
+    """
+    return distinct_records(decode_messages(records)).filter("decoded").select(*RECORD_COLUMNS)
 
 
 def large_objects(records: DataFrame, min_m: float = 1000.0) -> DataFrame:
