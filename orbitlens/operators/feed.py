@@ -18,18 +18,30 @@ OBJECT_COLUMNS = ("page_id", "date_key", "position", "object_id", "name", "diame
 RECORD_COLUMNS = ("page_id", "date_key", "position", *APPROACH_RECORD_FIELDS)
 
 
+def _object_with_feed_map(body: str = "body"):
+    """True when the text is a JSON object whose near_earth_objects is an object."""
+    v = F.try_parse_json(F.col(body))
+    inner = F.variant_get(v, "$.near_earth_objects", "variant")
+    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT")
+                      & F.schema_of_variant(inner).startswith("OBJECT"), F.lit(False))
+
+
 def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``reason`` (null for a usable page).
 
     Reasons, first match wins: 'status' (not HTTP 200), 'empty' (no body or
     white space only), 'malformed' (not a JSON object whose
-    near_earth_objects is an object).
+    near_earth_objects is an object).  A body that fits the declared schema
+    is usable at once; one the schema rejects (a truncated body, or a value of
+    another type somewhere inside) is checked for its structure alone, so a
+    stray mistyped field nulls that field instead of the whole page.
     """
     doc = F.from_json("body", FEED_DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    fits = F.col("doc._corrupt_record").isNull() & F.col("doc.near_earth_objects").isNotNull()
+    shaped = F.when(fits, F.lit(True)).otherwise(_object_with_feed_map("body"))
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
               .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("empty"))
-              .when(F.col("doc._corrupt_record").isNotNull() | F.col("doc.near_earth_objects").isNull(),
-                    F.lit("malformed")))
+              .when(~shaped, F.lit("malformed")))
     return pages.withColumn("doc", doc).withColumn("reason", reason)
 
 
@@ -144,3 +156,90 @@ def closest_approaches(dedup: DataFrame, k: int = 10) -> DataFrame:
             .filter(F.col("distance_km").isNotNull())
             .orderBy("distance_km", "asteroid_name", "close_approach_date_time")
             .limit(k))
+
+
+# Reference SQL over the table ``feed_pages``: pages with their reason, listed
+# objects and approach records, decoded with DuckDB's JSON functions.
+_FEED_CTES_SQL = r"""
+checked AS (
+  SELECT page_id, request_date, fetched_at, http_status, body,
+         CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS j
+  FROM feed_pages),
+pages AS (
+  SELECT *, CASE WHEN http_status <> 200 THEN 'status'
+                 WHEN body IS NULL OR regexp_full_match(body, '\s*') THEN 'empty'
+                 WHEN NOT coalesce(json_type(j) = 'OBJECT' AND json_type(j, '$.near_earth_objects') = 'OBJECT',
+                                   false) THEN 'malformed' END AS reason
+  FROM checked),
+date_keys AS (
+  SELECT page_id, request_date, fetched_at, j, unnest(json_keys(j, '$.near_earth_objects')) AS k
+  FROM pages WHERE reason IS NULL),
+arrays AS (
+  SELECT page_id, request_date, fetched_at, k,
+         json_extract(j, '$.near_earth_objects."' || k || '"') AS arr FROM date_keys),
+objects AS (
+  SELECT page_id, request_date, fetched_at, TRY_CAST(k AS DATE) AS date_key, CAST(pos AS INTEGER) AS position,
+         json_extract(arr, '$[' || pos || ']') AS o
+  FROM (SELECT *, unnest(range(CAST(CASE WHEN json_type(arr) = 'ARRAY' THEN json_array_length(arr) ELSE 0 END AS BIGINT)))
+                    AS pos FROM arrays) a),
+records AS (
+  SELECT page_id, request_date, fetched_at, date_key, position,
+         o ->> '$.name' AS asteroid_name,
+         round_even((TRY_CAST(o -> '$.estimated_diameter.meters.estimated_diameter_min' AS DOUBLE)
+                     + TRY_CAST(o -> '$.estimated_diameter.meters.estimated_diameter_max' AS DOUBLE)) / 2, 0)
+           AS estimated_diameter,
+         o ->> '$.close_approach_data[0].close_approach_date_full' AS close_approach_date_time,
+         o ->> '$.close_approach_data[0].relative_velocity.kilometers_per_hour' AS velocity_km_h,
+         o ->> '$.close_approach_data[0].miss_distance.kilometers' AS distance_to_earth_km,
+         TRY_CAST(o -> '$.is_potentially_hazardous_asteroid' AS BOOLEAN) AS is_potentially_hazardous_asteroid
+  FROM objects),
+dedup AS (
+  SELECT r.asteroid_name, r.close_approach_date_time, estimated_diameter, velocity_km_h, distance_to_earth_km,
+         is_potentially_hazardous_asteroid, page_id, n.n_pages
+  FROM records r JOIN (SELECT asteroid_name, close_approach_date_time, count(DISTINCT page_id) AS n_pages
+                       FROM records GROUP BY 1, 2) n USING (asteroid_name, close_approach_date_time)
+  WHERE r.asteroid_name IS NOT NULL AND r.close_approach_date_time IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY r.asteroid_name, r.close_approach_date_time
+                             ORDER BY fetched_at DESC, page_id DESC, date_key, position) = 1)"""
+
+FEED_OBJECTS_SQL = f"""WITH {_FEED_CTES_SQL}
+SELECT page_id, date_key, position, o ->> '$.id' AS object_id, o ->> '$.name' AS name,
+       TRY_CAST(o -> '$.estimated_diameter.meters.estimated_diameter_min' AS DOUBLE) AS diameter_min_m,
+       TRY_CAST(o -> '$.estimated_diameter.meters.estimated_diameter_max' AS DOUBLE) AS diameter_max_m,
+       TRY_CAST(o -> '$.is_potentially_hazardous_asteroid' AS BOOLEAN) AS is_potentially_hazardous_asteroid,
+       CASE WHEN json_type(o, '$.close_approach_data') = 'ARRAY'
+            THEN CAST(json_array_length(o, '$.close_approach_data') AS INTEGER) END AS n_approaches
+FROM objects"""
+APPROACH_RECORDS_SQL = f"""WITH {_FEED_CTES_SQL}
+SELECT page_id, date_key, position, asteroid_name, estimated_diameter, close_approach_date_time, velocity_km_h,
+       distance_to_earth_km, is_potentially_hazardous_asteroid FROM records"""
+FEED_PAGE_QUARANTINE_SQL = f"""WITH {_FEED_CTES_SQL}
+SELECT page_id, request_date, http_status, reason FROM pages WHERE reason IS NOT NULL"""
+APPROACH_RECORD_DEDUP_SQL = f"WITH {_FEED_CTES_SQL} SELECT * FROM dedup"
+_DECIMAL_TEXT_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+_APPROACH_TEXT_SQL = r"'^[0-9]{4}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{2} [0-9]{2}:[0-9]{2}$'"
+DAILY_APPROACH_SUMMARY_SQL = f"""WITH {_FEED_CTES_SQL}
+SELECT approach_date, count(*) AS n_approaches,
+       count(*) FILTER (WHERE is_potentially_hazardous_asteroid) AS n_hazardous,
+       avg(estimated_diameter) AS mean_diameter_m, max(estimated_diameter) AS max_diameter_m,
+       min(CASE WHEN regexp_full_match(distance_to_earth_km, {_DECIMAL_TEXT_SQL})
+                THEN TRY_CAST(distance_to_earth_km AS DOUBLE) END) AS min_distance_km
+FROM (SELECT *, CASE WHEN regexp_full_match(close_approach_date_time, {_APPROACH_TEXT_SQL})
+                     THEN CAST(try_strptime(close_approach_date_time, '%Y-%b-%d %H:%M') AS DATE) END
+                  AS approach_date FROM dedup) d
+WHERE approach_date IS NOT NULL GROUP BY 1"""
+CLOSEST_APPROACHES_SQL = f"""WITH {_FEED_CTES_SQL}
+SELECT asteroid_name, close_approach_date_time, distance_km,
+       CASE WHEN regexp_full_match(velocity_km_h, {_DECIMAL_TEXT_SQL}) THEN TRY_CAST(velocity_km_h AS DOUBLE) END
+         AS velocity_km_h, estimated_diameter
+FROM (SELECT *, CASE WHEN regexp_full_match(distance_to_earth_km, {_DECIMAL_TEXT_SQL})
+                     THEN TRY_CAST(distance_to_earth_km AS DOUBLE) END AS distance_km FROM dedup) d
+WHERE distance_km IS NOT NULL
+ORDER BY distance_km, asteroid_name, close_approach_date_time LIMIT 10"""
+APPROACH_FEED_PUBLISH_SQL = f"""WITH {_FEED_CTES_SQL},
+chosen AS (SELECT page_id FROM pages
+           WHERE reason IS NULL AND request_date BETWEEN DATE '2024-04-01' AND DATE '2024-04-10'
+           QUALIFY row_number() OVER (PARTITION BY request_date ORDER BY fetched_at DESC, page_id DESC) = 1)
+SELECT request_date, asteroid_name, estimated_diameter, close_approach_date_time, velocity_km_h,
+       distance_to_earth_km, is_potentially_hazardous_asteroid
+FROM records WHERE page_id IN (SELECT page_id FROM chosen)"""

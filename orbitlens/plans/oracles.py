@@ -5,7 +5,7 @@ Spark job and compare.  Catalogue statements start from the CTE ``cat``,
 the catalogue with NaN read as null.
 """
 
-from orbitlens.operators import cleaning, quality, reports, splits, topic, windows
+from orbitlens.operators import cleaning, feed, quality, reports, splits, topic, windows
 from orbitlens.plans.catalogue import COLUMN_PROFILE_SQL
 from orbitlens.plans.topic import APPROACH_RECORD_PROFILE_SQL
 from orbitlens.sources.catalogue import CATALOGUE_NAN_AS_NULL_SQL
@@ -46,6 +46,13 @@ REFERENCE_SQL: dict[str, str] = {
     "cv_folds": _over_catalogue(splits.CV_FOLDS_SQL),
     "visibility_features": _over_catalogue(splits.VISIBILITY_FEATURES_SQL),
     "feed_fetch_window": FEED_FETCH_WINDOW_SQL,
+    "feed_objects": feed.FEED_OBJECTS_SQL,
+    "approach_records": feed.APPROACH_RECORDS_SQL,
+    "feed_page_quarantine": feed.FEED_PAGE_QUARANTINE_SQL,
+    "approach_record_dedup": feed.APPROACH_RECORD_DEDUP_SQL,
+    "daily_approach_summary": feed.DAILY_APPROACH_SUMMARY_SQL,
+    "closest_approaches": feed.CLOSEST_APPROACHES_SQL,
+    "approach_feed_publish": feed.APPROACH_FEED_PUBLISH_SQL,
     "approach_message_decode": topic.APPROACH_MESSAGE_DECODE_SQL,
     "approach_record_ingest": topic.APPROACH_RECORD_INGEST_SQL,
     "approach_topic_tail": topic.APPROACH_TOPIC_TAIL_SQL,

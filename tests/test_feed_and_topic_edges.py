@@ -133,3 +133,14 @@ def test_replayed_records_count_once(spark):
     df = records_df(spark, [msg, msg])
     df = df.withColumn("offset", F.lit(7).cast("long"))
     assert topic.decoded_records(df).count() == 1
+
+
+def test_a_mistyped_field_nulls_only_itself(spark):
+    # A made-up page whose first object carries a text diameter.
+    bad = obj("a", approaches=[approach("2024-Apr-01 01:00")])
+    bad["estimated_diameter"]["meters"]["estimated_diameter_min"] = "abc"
+    doc = {"near_earth_objects": {"2024-04-01": [bad, obj("b", 4.0, 6.0, [])]}}
+    parsed = feed.parse_pages(pages_df(spark, [json.dumps(doc)]))
+    assert parsed.filter("reason IS NOT NULL").count() == 0
+    recs = {r["asteroid_name"]: r["estimated_diameter"] for r in feed.approach_records(feed.usable_pages(parsed)).collect()}
+    assert recs == {"a": None, "b": 5.0}
