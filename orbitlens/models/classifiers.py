@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (DecisionTreeClassifier, LinearSVC, LogisticRegression,
                                        NaiveBayes)
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import RFormula, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,16 @@ def assemble(df: DataFrame, features: Sequence[str] = VISIBILITY_FEATURES,
     return vec.transform(df).select(*keep, "features", F.col(label).cast("double").alias("label"))
 
 
+def assemble_formula(df: DataFrame, formula: str = "can_be_seen ~ H + H_divd + diameter + albedo",
+                     keep=("id", "split")) -> DataFrame:
+    """Features and label from an R-style formula, e.g. ``size_category ~ diameter + e``.
+
+    A string label is indexed to a double, as the modelling formulas expect.
+    """
+    model = RFormula(formula=formula, featuresCol="features", labelCol="label").fit(df)
+    return model.transform(df).select(*[c for c in keep if c in df.columns], "features", "label")
+
+
 def feature_table(df: DataFrame) -> DataFrame:
     """The assembled rows with the vector shown as an array of doubles."""
     return df.select("id", vector_to_array("features").alias("features"), "label", "split")

@@ -7,7 +7,7 @@ DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitlens.functions.values import approach_time, decimal_or_null, round_half_even, utc_date
@@ -101,14 +101,24 @@ def encode_messages(records: DataFrame, keys=("page_id", "date_key", "position")
 
 
 def latest_page_per_day(usable: DataFrame) -> DataFrame:
-    """Per request_date, the usable page fetched last (then the greatest page_id)."""
-    latest = Window.partitionBy("request_date").orderBy(F.col("fetched_at").desc(), F.col("page_id").desc())
-    return usable.withColumn("_rank", F.row_number().over(latest)).filter(F.col("_rank") == 1).drop("_rank")
+    """(request_date, page_id) of the usable page fetched last each day (then greatest page_id).
+
+    Only the small columns are aggregated, map-side first: a day fetched
+    very many times is reduced before the shuffle and no page body moves.
+    """
+    best = F.max(F.struct(F.col("fetched_at").alias("f"), F.col("page_id").alias("p")))
+    return usable.groupBy("request_date").agg(best.alias("_b")).select("request_date", F.col("_b.p").alias("page_id"))
 
 
-def publish_records(window_pages: DataFrame) -> DataFrame:
-    """Records of the latest usable page of each requested day, with request_date."""
-    chosen = latest_page_per_day(usable_pages(parse_pages(window_pages)))
+def publish_records(window_pages: DataFrame, days: int = 10) -> DataFrame:
+    """Records of the latest usable page of each requested day, with request_date.
+
+    The winners hold one row per requested day, so at most ``days`` rows are
+    broadcast to pick the pages to flatten.
+    """
+    parsed = parse_pages(window_pages)
+    winners = latest_page_per_day(usable_pages(parsed)).select("page_id")
+    chosen = usable_pages(parsed).join(F.broadcast(winners), "page_id", "left_semi")
     recs = approach_records(chosen, keep=("request_date",))
     return recs.select("request_date", *APPROACH_RECORD_FIELDS)
 

@@ -103,3 +103,27 @@ FROM orbit_class_codes k LEFT JOIN counts c ON c."class" = k."class"
 UNION ALL
 SELECT NULL, 'unmatched', CAST(coalesce(sum(n), 0) AS BIGINT)
 FROM counts c WHERE NOT EXISTS (SELECT 1 FROM orbit_class_codes k WHERE k."class" = c."class")"""
+
+
+def neo_class_consistency(df: DataFrame, classes: DataFrame, max_codes: int = 10000) -> DataFrame:
+    """Per class code: rows, rows flagged NEO, and rows whose Y/N flag contradicts the class.
+
+    A class is near-Earth or not by the lookup; a row flagged 'Y' in a
+    non-NEO class, or 'N' in a NEO class, disagrees.  Other flag values and
+    classes outside the lookup are left out.  The catalogue is reduced to one
+    row per (class, flag) before the join with the checked lookup.
+    """
+    counts = df.groupBy("class", "neo").agg(F.count(F.lit(1)).alias("n"))
+    codes = small_side(classes.select("class", "is_neo_class"), max_codes)
+    joined = counts.join(codes, "class")
+    disagree = ((F.col("neo") == "Y") & ~F.col("is_neo_class")) | ((F.col("neo") == "N") & F.col("is_neo_class"))
+    return (joined.groupBy("class", "is_neo_class")
+            .agg(F.sum("n").alias("n_rows"),
+                 F.sum(F.when(F.col("neo") == "Y", F.col("n")).otherwise(0)).alias("n_flagged_neo"),
+                 F.sum(F.when(disagree, F.col("n")).otherwise(0)).alias("n_disagree")))
+
+
+NEO_CLASS_CONSISTENCY_SQL = """
+SELECT s."class", k.is_neo_class, count(*) AS n_rows, count(*) FILTER (WHERE neo = 'Y') AS n_flagged_neo,
+       count(*) FILTER (WHERE (neo = 'Y' AND NOT k.is_neo_class) OR (neo = 'N' AND k.is_neo_class)) AS n_disagree
+FROM sbdb_catalogue s JOIN orbit_class_codes k ON s."class" = k."class" GROUP BY 1, 2"""

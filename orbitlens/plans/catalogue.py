@@ -189,3 +189,8 @@ FROM stats s LEFT JOIN quartiles q USING (column_name)"""
 
 
 COLUMN_PROFILE_SQL = _profile_sql()
+
+
+def neo_class_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    classes = read_orbit_classes(spark, table_path(source_dir, ORBIT_CLASSES))
+    return quality.neo_class_consistency(catalogue(spark, source_dir), classes)

@@ -72,7 +72,7 @@ def approach_feed_publish(spark: SparkSession, source_dir: str, as_of: dt.date =
     ``messages`` of the sink.  Returns the published records.
     """
     window = fetch_window(pages(spark, source_dir), as_of, days)
-    records = feed.publish_records(window)
+    records = feed.publish_records(window, days)
     messages = feed.encode_messages(records, keys=())
     if kafka_servers:
         kafka_sink(messages, kafka_servers, topic)
@@ -80,3 +80,10 @@ def approach_feed_publish(spark: SparkSession, source_dir: str, as_of: dt.date =
         sink = _sink(spark, sink, "approach_feed_publish")
         message_folder_sink(messages, sink.path("messages"), mode=sink.mode)
     return records
+
+
+def feed_topic_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per approach day, the feed's distinct approaches against the topic's records."""
+    from orbitlens.operators.reconcile import feed_topic_reconciliation as reconcile
+    from orbitlens.plans.topic import records
+    return reconcile(approach_record_dedup(spark, source_dir), records(spark, source_dir))

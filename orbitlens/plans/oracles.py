@@ -5,7 +5,7 @@ Spark job and compare.  Catalogue statements start from the CTE ``cat``,
 the catalogue with NaN read as null.
 """
 
-from orbitlens.operators import cleaning, feed, quality, reports, splits, topic, windows
+from orbitlens.operators import cleaning, feed, quality, reconcile, reports, splits, topic, windows
 from orbitlens.plans.catalogue import COLUMN_PROFILE_SQL
 from orbitlens.plans.topic import APPROACH_RECORD_PROFILE_SQL
 from orbitlens.sources.catalogue import CATALOGUE_NAN_AS_NULL_SQL
@@ -65,4 +65,7 @@ REFERENCE_SQL: dict[str, str] = {
     "object_latest_approach_upsert": topic.OBJECT_LATEST_APPROACH_SQL,
     "hot_object_counts": topic.HOT_OBJECT_COUNTS_SQL,
     "approach_record_profile": APPROACH_RECORD_PROFILE_SQL,
+    "neo_class_consistency": quality.NEO_CLASS_CONSISTENCY_SQL,
+    "feed_topic_reconciliation": (f"WITH {feed._FEED_CTES_SQL}, {topic.DECODED_MESSAGES_SQL}, "
+                                  f"{reconcile.FEED_TOPIC_RECONCILIATION_BODY_SQL}"),
 }

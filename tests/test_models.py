@@ -72,3 +72,12 @@ def test_kmeans_centres_assignment_and_cost(spark, cat):
     for r in assigned[:200]:
         d = [(r["diameter"] - c[0]) ** 2 + (r["e"] - c[1]) ** 2 for c in centres[10]]
         assert r["cluster"] == d.index(min(d))
+
+
+def test_formula_and_assembler_give_the_same_features(spark, cat):
+    rows = clf.classification_rows(cat)
+    by_formula = clf.assemble_formula(rows).select("id", "features", "label")
+    by_columns = clf.assemble(rows).select("id", "features", "label")
+    assert by_formula.exceptAll(by_columns).count() == 0
+    sized = clf.assemble_formula(cleaning.clustering_table(cat), "size_category ~ diameter + e", keep=())
+    assert sized.select("label").distinct().count() == 4
