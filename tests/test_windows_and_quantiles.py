@@ -4,9 +4,7 @@ import math
 import random
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from orbitlens.operators.quantiles import exact_quantiles
 from orbitlens.operators.reports import size_order
@@ -15,8 +13,6 @@ from orbitlens.operators.windows import trailing_stats
 
 def brute_trailing(rows, by_group, k=10):
     """Sort as the catalogue does and compute the frame statistics directly."""
-    key = lambda r: (r[0] if by_group else "", r[0] is not None if by_group else 0, -r[2], r[1],
-                     r[3] is not None, r[3] if r[3] is not None else 0)
     out = []
     groups = {}
     for r in rows:
