@@ -157,7 +157,7 @@ _DECIMAL_SQL = r"'^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$'"
 _APPROACH_TIME_SQL = r"'^[0-9]{4}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{2} [0-9]{2}:[0-9]{2}$'"
 DECODED_MESSAGES_SQL = f"""
 decoded_messages AS (
-  SELECT topic, "partition", "offset", "timestamp", decoded,
+  SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", decoded,
     CASE WHEN decoded AND json_type(txt, '$.asteroid_name') = 'VARCHAR' THEN txt ->> '$.asteroid_name' END
       AS asteroid_name,
     CASE WHEN decoded AND json_type(txt, '$.estimated_diameter') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
@@ -223,5 +223,6 @@ counts AS (SELECT asteroid_name, count(*) AS n_records FROM topic_records
 SELECT asteroid_name, n_records, n_records / (SELECT sum(n_records) FROM counts) AS share
 FROM counts ORDER BY n_records DESC, asteroid_name LIMIT 20"""
 APPROACH_TOPIC_TAIL_SQL = """
-SELECT topic, "partition", "offset", "timestamp", TRY(decode(value)) AS value_text FROM approach_messages
+SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", TRY(decode(value)) AS value_text
+FROM approach_messages
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1"""

@@ -37,5 +37,5 @@ def fetch_window(pages: DataFrame, as_of: dt.date | str = "2024-03-31", days: in
 
 # Reference SQL of the default fetch window (2024-04-01 to 2024-04-10).
 FEED_FETCH_WINDOW_SQL = """
-SELECT page_id, request_date, fetched_at, http_status, body FROM feed_pages
+SELECT page_id, request_date, timezone('UTC', fetched_at) AS fetched_at, http_status, body FROM feed_pages
 WHERE request_date BETWEEN DATE '2024-04-01' AND DATE '2024-04-10'"""

@@ -24,7 +24,8 @@ def job(name):
 
 def duck(folder: str):
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    # A non-UTC session zone: the reference SQL must not depend on it.
+    con.execute("SET TimeZone = 'America/New_York'")
     for t in TABLES:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
