@@ -154,3 +154,21 @@ def test_class_code_coverage_sums_to_row_count(spark):
                                   ORBIT_CLASS_SCHEMA)
     got = {(r["class"], r["class_name"]): r["n_rows"] for r in quality.class_code_coverage(cat, codes).collect()}
     assert got == {("MBA", "Main-belt"): 2, ("APO", "Apollo"): 0, (None, "unmatched"): 2}
+
+
+def test_ingest_keeps_unknown_columns_and_only_doubles_lose_nan(spark, tmp_path):
+    from orbitlens.sources.catalogue import read_catalogue
+
+    base = catalogue_rows(spark, [{"id": " a1", "full_name": "  Zoë ", "H": float("nan"), "neo": "y"},
+                                  {"id": "a1", "H": 3.0}])
+    extended = base.withColumn("note", F.lit("made-up extra column")).withColumn("score", F.lit(float("nan")))
+    path = str(tmp_path / "landing")
+    extended.write.parquet(path)
+    read = read_catalogue(spark, path)
+    assert read.columns == CATALOGUE_SCHEMA.fieldNames() + ["note", "score"]
+    rows = sorted(read.collect(), key=lambda r: r["id"])
+    assert rows[0]["id"] == " a1" and rows[0]["full_name"] == "  Zoë " and rows[0]["neo"] == "y"
+    assert rows[0]["H"] is None and rows[1]["H"] == 3.0
+    assert rows[0]["score"] is None and rows[0]["note"] == "made-up extra column"
+    raw = read_catalogue(spark, path, nan_as_null_values=False)
+    assert any(r["H"] is not None and math.isnan(r["H"]) for r in raw.collect())
