@@ -1,4 +1,7 @@
-"""Boundaries, nulls and empty input of the catalogue operators, on rows built here."""
+"""Boundaries, nulls and empty input of the catalogue operators.
+
+Every catalogue row here is made up for the test.
+"""
 
 import math
 

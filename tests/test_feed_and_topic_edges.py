@@ -1,4 +1,8 @@
-"""Feed flattening and topic decoding on small made-up documents and messages."""
+"""Feed flattening and topic decoding.
+
+All documents and messages here are made up for the test, including the
+deliberately truncated and mistyped ones.
+"""
 
 import datetime as dt
 import json

@@ -11,7 +11,7 @@ from tests.compare import assert_same_rows
 
 TABLES = ("sbdb_catalogue", "orbit_class_codes", "feed_pages", "approach_messages")
 JOB_MODULES = (catalogue, modelling, feed, topic, streams)
-# Queries whose contract leaves the choice among tied rows open: compare these columns only.
+# Queries that may return any one of several tied rows: compare these columns only.
 OPEN_CHOICE = {"catalogue_dedup": ("id", "epoch")}
 
 
