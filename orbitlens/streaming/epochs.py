@@ -3,8 +3,13 @@
 ``foreachBatch`` may run an epoch again after a failure (the epoch's input is
 fixed by the offset log before it runs).  Writing every output of epoch N to
 ``<table>/epoch=N`` with overwrite makes such a re-run replace, not repeat,
-what the failed attempt wrote; readers take every epoch (append tables) or
-the latest (snapshot tables).  Nothing is kept in the driver between epochs.
+what the failed attempt wrote; readers take every epoch.
+
+Aggregates are snapshots instead, kept in two alternating slots: epoch N
+reads the snapshot of epoch N-1 from the other slot and overwrites its own
+slot, which held epoch N-2.  At most two snapshots exist at any time, and a
+re-run of epoch N still finds epoch N-1 intact.  Nothing is kept in the
+driver between epochs.
 """
 
 from __future__ import annotations
@@ -41,17 +46,35 @@ def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: i
     return df.drop(EPOCH)
 
 
-def read_latest(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows of the greatest epoch (below ``before`` if given): the current snapshot."""
-    full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
+SNAPSHOT_EPOCH = "snapshot_epoch"
+
+
+def _slot_path(table: str, epoch_id: int) -> str:
+    return f"{table.rstrip('/')}/slot={int(epoch_id) % 2}"
+
+
+def write_snapshot(df: DataFrame, table: str, epoch_id: int) -> None:
+    """Epoch ``epoch_id``'s snapshot, overwriting the one two epochs older."""
+    (df.withColumn(SNAPSHOT_EPOCH, F.lit(int(epoch_id)).cast("long"))
+     .write.mode("overwrite").parquet(_slot_path(table, epoch_id)))
+
+
+def read_snapshot(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The newest snapshot, or the newest one older than epoch ``before``.
+
+    With ``before`` only the other slot is read, so the caller may overwrite
+    its own slot in the same job.
+    """
+    full = T.StructType(schema.fields + [T.StructField(SNAPSHOT_EPOCH, T.LongType())])
+    path = table if before is None else _slot_path(table, int(before) - 1)
     try:
-        df = spark.read.schema(full).parquet(table)
+        df = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(path)
     except AnalysisException:
         return spark.createDataFrame([], schema)
     if before is not None:
-        df = df.filter(F.col(EPOCH) < F.lit(int(before)))
-    newest = df.agg(F.max(EPOCH)).scalar()
-    return df.filter(F.col(EPOCH) == newest).drop(EPOCH)
+        df = df.filter(F.col(SNAPSHOT_EPOCH) < F.lit(int(before)))
+    newest = df.agg(F.max(SNAPSHOT_EPOCH)).scalar()
+    return df.filter(F.col(SNAPSHOT_EPOCH) == newest).drop(SNAPSHOT_EPOCH)
 
 
 def run_available_now(stream: DataFrame, checkpoint: str, foreach_batch=None, output_mode: str = "append",

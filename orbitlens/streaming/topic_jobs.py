@@ -10,10 +10,10 @@ store:
   Parquet scan turns into row-group skipping;
 * outputs -- written per epoch (``epochs.write_epoch``), so a re-run epoch
   replaces its own output;
-* aggregates -- kept as snapshots: epoch N's snapshot is epoch N-1's merged
-  with the partial aggregate of the new records.  A snapshot holds one row
-  per window or object, not per record, and late records still land in
-  their own window.
+* aggregates -- kept as snapshots in two alternating slots: epoch N's
+  snapshot is epoch N-1's merged with the partial aggregate of the new
+  records.  A snapshot holds one row per window or object, not per record,
+  and late records still land in their own window.
 """
 
 from __future__ import annotations
@@ -27,7 +27,8 @@ from pyspark.sql import types as T
 from orbitlens.operators.topic import (LATEST_FIELDS, RECORD_COLUMNS, RECORD_KEY, decode_messages,
                                        distinct_records, large_objects, latest_per_object, topic_tail)
 from orbitlens.sources.topic import stream_topic_landing
-from orbitlens.streaming.epochs import epoch_path, read_epochs, read_latest, run_available_now, write_epoch
+from orbitlens.streaming.epochs import (epoch_path, read_epochs, read_snapshot, run_available_now, write_epoch,
+                                        write_snapshot)
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -175,10 +176,10 @@ def large_object_stream(spark: SparkSession, topic_path: str, root: str, min_m:
 def _merge_snapshot(spark: SparkSession, table: str, schema: T.StructType, partial: DataFrame,
                     keys: list[str], sums: list[str], epoch_id: int) -> None:
     """Snapshot N = snapshot before N plus ``partial``, summed per key (null keys group)."""
-    prev = read_latest(spark, table, schema, before=epoch_id)
+    prev = read_snapshot(spark, table, schema, before=epoch_id)
     merged = (prev.unionByName(partial.select(*schema.fieldNames()))
               .groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums]))
-    write_epoch(merged.select(*schema.fieldNames()), table, epoch_id)
+    write_snapshot(merged.select(*schema.fieldNames()), table, epoch_id)
 
 
 def windowed_mean_stream(spark: SparkSession, topic_path: str, root: str, time_col: str = "timestamp",
@@ -206,7 +207,7 @@ def windowed_mean_stream(spark: SparkSession, topic_path: str, root: str, time_c
         _merge_snapshot(spark, table, schema, partial, group, ["n_records", "sum_diameter"], epoch_id)
 
     _run(spark, topic_path, root, handle, max_files_per_trigger)
-    snap = read_latest(spark, table, schema)
+    snap = read_snapshot(spark, table, schema)
     return snap.select(*group, "n_records", (F.col("sum_diameter") / F.col("n_records")).alias("avg_diameter"))
 
 
@@ -228,7 +229,7 @@ def hourly_hazard_stream(spark: SparkSession, topic_path: str, root: str,
                         ["n_records", "n_hazardous", "n_unknown"], epoch_id)
 
     _run(spark, topic_path, root, handle, max_files_per_trigger)
-    return read_latest(spark, table, schema)
+    return read_snapshot(spark, table, schema)
 
 
 LATEST_SCHEMA = T.StructType([RECORD_SCHEMA["asteroid_name"], *[RECORD_SCHEMA[c] for c in LATEST_FIELDS],
@@ -241,7 +242,7 @@ def latest_approach_upsert(spark: SparkSession, topic_path: str, root: str,
     table = f"{root}/latest"
 
     def handle(fresh: DataFrame, epoch_id: int) -> None:
-        prev = read_latest(spark, table, LATEST_SCHEMA, before=epoch_id)
+        prev = read_snapshot(spark, table, LATEST_SCHEMA, before=epoch_id)
         batch_latest = latest_per_object(fresh)
         both = prev.unionByName(batch_latest.select(*LATEST_SCHEMA.fieldNames()))
         best = F.max(F.struct(F.col("timestamp").alias("_t"), F.col("partition").alias("_p"),
@@ -249,10 +250,10 @@ def latest_approach_upsert(spark: SparkSession, topic_path: str, root: str,
         merged = (both.groupBy("asteroid_name")
                   .agg(best.alias("_b"), F.sum("n_records").alias("n_records"))
                   .select("asteroid_name", *[F.col(f"_b.{c}").alias(c) for c in LATEST_FIELDS], "n_records"))
-        write_epoch(merged, table, epoch_id)
+        write_snapshot(merged, table, epoch_id)
 
     _run(spark, topic_path, root, handle, max_files_per_trigger)
-    return read_latest(spark, table, LATEST_SCHEMA)
+    return read_snapshot(spark, table, LATEST_SCHEMA)
 
 
 LATE_SCHEMA = T.StructType([*KEY_SCHEMA.fields, T.StructField("timestamp", T.TimestampType()),
@@ -277,7 +278,7 @@ def late_record_report(spark: SparkSession, topic_path: str, root: str, delay: s
                                T.StructField("n_records", T.LongType())])
 
     def handle(fresh: DataFrame, epoch_id: int) -> None:
-        prev = read_latest(spark, maxes, MAX_TIME_SCHEMA, before=epoch_id)
+        prev = read_snapshot(spark, maxes, MAX_TIME_SCHEMA, before=epoch_id)
         prev_max = prev.agg(F.max("max_event_time")).scalar()
         watermark = prev_max - F.expr(f"INTERVAL {delay}")
         marked = fresh.withColumn("watermark", watermark)
@@ -292,7 +293,7 @@ def late_record_report(spark: SparkSession, topic_path: str, root: str, delay: s
                         epoch_id)
         newest = fresh.agg(F.max("timestamp").alias("m")).select(
             F.greatest(F.col("m"), F.lit(prev_max)).alias("max_event_time"))
-        write_epoch(newest, maxes, epoch_id)
+        write_snapshot(newest, maxes, epoch_id)
 
     _run(spark, topic_path, root, handle, max_files_per_trigger)
     return read_epochs(spark, late, LATE_SCHEMA)

@@ -79,6 +79,9 @@ def test_window_job_restart_equals_batch(spark, topic_source):
     records = topic.decoded_records(read_topic_landing(spark, topic_source))
     expected = topic.window_mean(topic.large_objects(records))
     assert_same_rows(rows(got), rows(expected), "windows")
+    # Three micro-batches ran, yet only the two alternating snapshot slots exist.
+    assert sorted(f for f in os.listdir(os.path.join(root, "windows")) if not f.startswith((".", "_"))) == \
+        ["slot=0", "slot=1"]
 
 
 def test_upsert_and_hourly_restart_equal_batch(spark, topic_source):
