@@ -141,8 +141,14 @@ def iteration_sweep(features: DataFrame, max_iters: Sequence[int] = range(1, 6),
     return features.sparkSession.createDataFrame(rows, "i int, wp double, wr double, a double, f1 double")
 
 
+def _fold_accuracy(with_folds: DataFrame, make: Callable, i: int) -> tuple[int, float]:
+    preds = fit_and_score(make(), with_folds.filter(F.col("fold") != i), with_folds.filter(F.col("fold") == i))
+    row = accuracy(preds).first()
+    return row["n_test"], row["accuracy"]
+
+
 def cross_validate(features: DataFrame, models: dict[str, Callable] = STUDY_MODELS,
-                   folds: int = 4, parallelism: int = 4) -> DataFrame:
+                   folds: int = 4, parallelism: int = 8) -> DataFrame:
     """Per model and fold: rows of the fold and accuracy of a model fit on the other folds.
 
     The fold table is cached once; up to ``parallelism`` fits run at the same
@@ -151,17 +157,10 @@ def cross_validate(features: DataFrame, models: dict[str, Callable] = STUDY_MODE
     """
     spark = features.sparkSession
     with_folds = fold_column(features, folds).cache()
-
-    def run(task):
-        name, make, i = task
-        preds = fit_and_score(make(), with_folds.filter(F.col("fold") != i), with_folds.filter(F.col("fold") == i))
-        row = accuracy(preds).first()
-        return name, i, row["n_test"], row["accuracy"]
-
     tasks = [(name, make, i) for name, make in models.items() for i in range(1, folds + 1)]
     try:
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(run, tasks))
+            results = list(pool.map(lambda t: (t[0], t[2], *_fold_accuracy(with_folds, t[1], t[2])), tasks))
     finally:
         with_folds.unpersist()
     return spark.createDataFrame(results, "model string, fold int, n_test bigint, accuracy double")
@@ -174,13 +173,30 @@ def holdout_accuracy(features: DataFrame, make: Callable) -> float:
 
 
 def model_comparison(features: DataFrame, models: dict[str, Callable] = STUDY_MODELS,
-                     folds: int = 4) -> DataFrame:
-    """One row per model: holdout accuracy and the unweighted mean of its fold accuracies."""
+                     folds: int = 4, parallelism: int = 8) -> DataFrame:
+    """One row per model: holdout accuracy and the unweighted mean of its fold accuracies.
+
+    The holdout fits and the fold fits go to one pool, so they overlap.
+    """
     spark = features.sparkSession
-    cv = cross_validate(features, models, folds)
-    cv_mean = cv.groupBy("model").agg(F.avg("accuracy").alias("cv_accuracy"))
-    with ThreadPoolExecutor(max_workers=len(models)) as pool:
-        scores = list(pool.map(lambda item: (item[0], float(holdout_accuracy(features, item[1]))),
-                               models.items()))
-    holdout = spark.createDataFrame(scores, "model string, holdout_accuracy double")
-    return holdout.join(cv_mean, "model").select("model", "holdout_accuracy", "cv_accuracy")
+    with_folds = fold_column(features, folds).cache()
+
+    def run(task):
+        kind, name, make, i = task
+        if kind == "holdout":
+            return kind, name, i, holdout_accuracy(features, make)
+        return kind, name, i, _fold_accuracy(with_folds, make, i)[1]
+
+    tasks = [("holdout", name, make, 0) for name, make in models.items()]
+    tasks += [("fold", name, make, i) for name, make in models.items() for i in range(1, folds + 1)]
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            results = list(pool.map(run, tasks))
+    finally:
+        with_folds.unpersist()
+    rows = []
+    for name in models:
+        holdout = next(acc for kind, n, _, acc in results if kind == "holdout" and n == name)
+        fold_accs = [acc for kind, n, _, acc in results if kind == "fold" and n == name]
+        rows.append((name, float(holdout), float(sum(fold_accs) / len(fold_accs))))
+    return spark.createDataFrame(rows, "model string, holdout_accuracy double, cv_accuracy double")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -97,17 +99,25 @@ def size_kmeans_cost(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def classification_study(spark: SparkSession, source_dir: str, sink=None) -> DataFrame:
     """The modelling job: model comparison, with the cleaning count, the logistic
-    sweep and the k-means centres written alongside."""
+    sweep and the k-means centres written alongside.
+
+    The features are assembled and cached once; the comparison, the sweep and
+    the clustering are independent and run side by side.
+    """
     sink = _sink(spark, sink, "classification_study")
     cat = catalogue(spark, source_dir)
     sink.write(reports.cleaning_loss(cat), "cleaning_loss")
     feats = clf.assemble(clf.classification_rows(cat)).cache()
+    points = cleaning.clustering_table(cat)
     try:
-        sink.write(clf.iteration_sweep(feats), "logistic_iteration_sweep")
-        comparison = clf.model_comparison(feats)
-        sink.write(comparison, "model_comparison")
+        with ThreadPoolExecutor(max_workers=3) as pool:
+            comparison = pool.submit(clf.model_comparison, feats)
+            sweep = pool.submit(clf.iteration_sweep, feats)
+            centres = pool.submit(clustering.fit_all, points)
+            comparison, sweep, centres = comparison.result(), sweep.result(), centres.result()
     finally:
         feats.unpersist()
-    points = cleaning.clustering_table(cat)
-    sink.write(clustering.centres_table(spark, clustering.fit_all(points)), "size_kmeans_centres")
+    sink.write(sweep, "logistic_iteration_sweep")
+    sink.write(comparison, "model_comparison")
+    sink.write(clustering.centres_table(spark, centres), "size_kmeans_centres")
     return sink.read(spark, "model_comparison")
