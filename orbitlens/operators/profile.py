@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbitlens.operators.quantiles import exact_quantiles
+from orbitlens.operators.quantiles import MIN_ACCURACY, accuracy_for, exact_quantiles
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -74,18 +74,38 @@ def to_long(df: DataFrame, columns: Sequence[str], name: str = "column_name",
 
 
 def column_profile(df: DataFrame, columns: Sequence[str] | None = None,
-                   accuracy: int = 10000) -> DataFrame:
-    """One row per column with exact statistics and exact lower quartiles."""
+                   accuracy: int | None = None) -> DataFrame:
+    """One row per column with exact statistics and exact lower quartiles.
+
+    The one-row aggregate of counts and moments is fetched first (one value
+    per column); its counts size the quantile sketch (``accuracy_for``) unless
+    ``accuracy`` is given.
+    """
+    spark = df.sparkSession
     fields = [df.schema[c] for c in (columns or df.columns)]
-    rows = _rows_from_wide(_wide_stats(df, fields, False, accuracy, 0.05), fields, False)
+    wide = _wide_stats(df, fields, False, MIN_ACCURACY, 0.05).first()
+    stats_schema = T.StructType([T.StructField(n, t) for n, t in (
+        ("column_name", T.StringType()), ("data_type", T.StringType()), ("n_rows", T.LongType()),
+        ("n_null", T.LongType()), ("mean", T.DoubleType()), ("stddev", T.DoubleType()),
+        ("min", T.DoubleType()), ("max", T.DoubleType()), ("position", T.IntegerType()))])
+    stats = []
+    for i, f in enumerate(fields):
+        numeric = _is_numeric(f)
+        pick = (lambda key: wide[f"{key}{i}"]) if numeric else (lambda key: None)
+        stats.append((f.name, f.dataType.simpleString(), wide["__rows"], wide[f"n{i}"], pick("mean"), pick("sd"),
+                      pick("min"), pick("max"), i))
+    rows = spark.createDataFrame(stats, stats_schema)
     numeric = [f.name for f in fields if _is_numeric(f)]
     if not numeric:
-        return rows.orderBy("position").select(*PROFILE_COLUMNS)
-    q = exact_quantiles(to_long(df, numeric), "column_name", "value", QUARTILES, accuracy)
+        return rows.withColumns({c: F.lit(None).cast("double") for c in ("q1", "median", "q3")}) \
+            .orderBy("position").select(*PROFILE_COLUMNS)
+    n_max = max(wide["__rows"] - wide[f"n{i}"] for i, f in enumerate(fields) if _is_numeric(f))
+    q = exact_quantiles(to_long(df, numeric), "column_name", "value", QUARTILES,
+                        accuracy or accuracy_for(n_max))
     pivot = q.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
           for p, n in zip(QUARTILES, ("q1", "median", "q3"))])
-    joined = rows.drop("q1", "median", "q3").join(F.broadcast(pivot), "column_name", "left")
+    joined = rows.join(F.broadcast(pivot), "column_name", "left")
     return joined.orderBy("position").select(*PROFILE_COLUMNS)
 
 
@@ -128,7 +148,7 @@ def quantiles_by_group_approx(df: DataFrame, group: str = "class", value: str =
                     F.col("_q")[2].alias("q3")))
 
 
-def field_profile(df: DataFrame, fields: Sequence[str], accuracy: int = 10000) -> DataFrame:
+def field_profile(df: DataFrame, fields: Sequence[str], accuracy: int | None = None) -> DataFrame:
     """Counts, nulls, mean, sample deviation, min, exact median and max per numeric field."""
     prof = column_profile(df, fields, accuracy)
     return prof.select(F.col("column_name").alias("field"), F.col("n_rows").alias("n_records"),

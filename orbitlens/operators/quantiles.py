@@ -15,16 +15,33 @@ Instead:
 
 The per-group table of step 1 is broadcast: it has one row per group, and the
 groups are columns or a handful of fields, a number fixed by the schema.
+``accuracy_for`` picks the sketch accuracy from the largest group's count so
+that the band ranked in one task stays below a fixed number of values.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+MIN_ACCURACY = 10_000
+MAX_ACCURACY = 1_000_000
+
+
+def accuracy_for(n_max: int, max_band_rows: int = 5_000_000, margin_factor: float = 3.0) -> int:
+    """Sketch accuracy that keeps each band near ``max_band_rows`` values at most.
+
+    A band spans about ``2 * margin_factor * n / accuracy`` values; the
+    accuracy is capped where the sketch itself would grow too large.
+    """
+    wanted = math.ceil(2 * margin_factor * max(n_max, 1) / max_band_rows)
+    return int(min(max(wanted, MIN_ACCURACY), MAX_ACCURACY))
+
+
 def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[float],
                     accuracy: int = 10000, margin_factor: float = 3.0) -> DataFrame:
     """Rows ``(group, p, quantile)`` for every group with non-null values and every p."""

@@ -75,3 +75,13 @@ def test_exact_quantiles_match_sorted_rank(spark, accuracy):
     for g, xs in data.items():
         for p in (0.25, 0.5, 0.75):
             assert got[(g, p)] == lower_quantile(xs, p), (g, p)
+
+
+def test_sketch_accuracy_keeps_bands_bounded():
+    from orbitlens.operators.quantiles import MAX_ACCURACY, MIN_ACCURACY, accuracy_for
+
+    assert accuracy_for(1000) == MIN_ACCURACY
+    for n in (10**9, 10**10, 10**11):
+        a = accuracy_for(n, max_band_rows=5_000_000)
+        assert 6 * n / a <= 5_000_000 + 1
+    assert accuracy_for(10**15) == MAX_ACCURACY
