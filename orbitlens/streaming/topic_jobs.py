@@ -1,8 +1,9 @@
 """Structured Streaming jobs over the approach topic.
 
-Every job reads the topic (the Kafka source, or landed records with the same
-columns) and keeps exactly-once semantics without an ever-growing state
-store:
+Every job reads the topic -- landed records by default, or any streaming
+DataFrame with the Kafka source's columns passed as ``source`` (for example
+``sources.topic.kafka_source``) -- and keeps exactly-once semantics without
+an ever-growing state store:
 
 * intake -- each micro-batch is de-duplicated on (topic, partition, offset),
   then anti-joined with the keys the job already accepted in earlier epochs.
@@ -141,7 +142,8 @@ def record_ingest(spark: SparkSession, topic_path: str, root: str,
 
 
 def topic_tail_stream(spark: SparkSession, topic_path: str, root: str,
-                      max_files_per_trigger: int | None = None, console: bool = False) -> DataFrame:
+                      max_files_per_trigger: int | None = None, console: bool = False,
+                      source: DataFrame | None = None) -> DataFrame:
     """Each record's message text once, appended to ``root/tail`` (and printed if ``console``)."""
     tail = f"{root}/tail"
 
@@ -152,8 +154,8 @@ def topic_tail_stream(spark: SparkSession, topic_path: str, root: str,
         if console:
             batch.sparkSession.read.schema(TAIL_SCHEMA).parquet(epoch_path(tail, epoch_id)).show(truncate=False)
 
-    run_available_now(stream_topic_landing(spark, topic_path, max_files_per_trigger),
-                      f"{root}/_checkpoint", foreach_batch=on_batch)
+    stream = source if source is not None else stream_topic_landing(spark, topic_path, max_files_per_trigger)
+    run_available_now(stream, f"{root}/_checkpoint", foreach_batch=on_batch)
     return read_epochs(spark, tail, TAIL_SCHEMA)
 
 
@@ -161,14 +163,15 @@ LARGE_COLUMNS = ("topic", "partition", "offset", "timestamp", "asteroid_name", "
 
 
 def large_object_stream(spark: SparkSession, topic_path: str, root: str, min_m: float = 1000.0,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Records of objects at least ``min_m`` metres across, passed on as they arrive."""
     out = f"{root}/large"
 
     def handle(fresh: DataFrame, epoch_id: int) -> None:
         write_epoch(large_objects(fresh, min_m).select(*LARGE_COLUMNS), out, epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger)
+    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
     schema = T.StructType([RECORD_SCHEMA[c] for c in LARGE_COLUMNS])
     return read_epochs(spark, out, schema)
 
@@ -184,7 +187,8 @@ def _merge_snapshot(spark: SparkSession, table: str, schema: T.StructType, parti
 
 def windowed_mean_stream(spark: SparkSession, topic_path: str, root: str, time_col: str = "timestamp",
                          size: str = "5 minutes", slide: str | None = None, keys=(), min_m: float = 1000.0,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Count and mean diameter of large objects per window of ``time_col``, kept current.
 
     Windows are tumbling unless ``slide`` is given; records with a null time
@@ -206,13 +210,14 @@ def windowed_mean_stream(spark: SparkSession, topic_path: str, root: str, time_c
                            *keys, "n_records", "sum_diameter"))
         _merge_snapshot(spark, table, schema, partial, group, ["n_records", "sum_diameter"], epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger)
+    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
     snap = read_snapshot(spark, table, schema)
     return snap.select(*group, "n_records", (F.col("sum_diameter") / F.col("n_records")).alias("avg_diameter"))
 
 
 def hourly_hazard_stream(spark: SparkSession, topic_path: str, root: str,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+                         max_files_per_trigger: int | None = None,
+                         source: DataFrame | None = None) -> DataFrame:
     """Records, hazardous records and records without a flag per hour of record time."""
     table = f"{root}/hourly"
     schema = T.StructType([T.StructField("window_start", T.TimestampType()),
@@ -228,7 +233,7 @@ def hourly_hazard_stream(spark: SparkSession, topic_path: str, root: str,
         _merge_snapshot(spark, table, schema, partial, ["window_start"],
                         ["n_records", "n_hazardous", "n_unknown"], epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger)
+    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
     return read_snapshot(spark, table, schema)
 
 
@@ -237,7 +242,8 @@ LATEST_SCHEMA = T.StructType([RECORD_SCHEMA["asteroid_name"], *[RECORD_SCHEMA[c]
 
 
 def latest_approach_upsert(spark: SparkSession, topic_path: str, root: str,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+                           max_files_per_trigger: int | None = None,
+                           source: DataFrame | None = None) -> DataFrame:
     """Current-state table: per object its newest record, merged in batch by batch."""
     table = f"{root}/latest"
 
@@ -252,7 +258,7 @@ def latest_approach_upsert(spark: SparkSession, topic_path: str, root: str,
                   .select("asteroid_name", *[F.col(f"_b.{c}").alias(c) for c in LATEST_FIELDS], "n_records"))
         write_snapshot(merged, table, epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger)
+    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
     return read_snapshot(spark, table, LATEST_SCHEMA)
 
 
@@ -262,7 +268,8 @@ MAX_TIME_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampType(
 
 
 def late_record_report(spark: SparkSession, topic_path: str, root: str, delay: str = "10 minutes",
-                       size: str = "5 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+                       size: str = "5 minutes", max_files_per_trigger: int | None = None,
+                       source: DataFrame | None = None) -> DataFrame:
     """Records a ``delay`` watermark would drop, with the watermark that dropped them.
 
     As in Spark's event-time watermark, the watermark of a micro-batch is the
@@ -295,5 +302,5 @@ def late_record_report(spark: SparkSession, topic_path: str, root: str, delay: s
             F.greatest(F.col("m"), F.lit(prev_max)).alias("max_event_time"))
         write_snapshot(newest, maxes, epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger)
+    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
     return read_epochs(spark, late, LATE_SCHEMA)
