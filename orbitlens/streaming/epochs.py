@@ -31,16 +31,17 @@ def write_epoch(df: DataFrame, table: str, epoch_id: int) -> None:
     df.write.mode("overwrite").parquet(epoch_path(table, epoch_id))
 
 
-def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: int | None = None,
+                missing_as_none: bool = False) -> DataFrame | None:
     """All rows of all epochs (or of those before ``before``), without the epoch column.
 
-    A table that does not exist yet reads as empty.
+    A table that does not exist yet reads as empty (or as None if asked).
     """
     full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
     try:
         df = spark.read.schema(full).parquet(table)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return None if missing_as_none else spark.createDataFrame([], schema)
     if before is not None:
         df = df.filter(F.col(EPOCH) < F.lit(int(before)))
     return df.drop(EPOCH)

@@ -77,8 +77,11 @@ def unseen(batch: DataFrame, tables: list[str], epoch_id: int) -> DataFrame:
     spark = batch.sparkSession
     prior = None
     for table in tables:
-        keys = read_epochs(spark, table, KEY_SCHEMA, before=epoch_id)
-        prior = keys if prior is None else prior.unionByName(keys)
+        keys = read_epochs(spark, table, KEY_SCHEMA, before=epoch_id, missing_as_none=True)
+        if keys is not None:
+            prior = keys if prior is None else prior.unionByName(keys)
+    if prior is None:  # nothing accepted yet
+        return batch
     ranges = _offset_ranges(batch)
     if ranges is not None:
         if not ranges:
