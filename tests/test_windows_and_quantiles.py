@@ -51,6 +51,13 @@ def test_trailing_stats_matches_brute_force(spark, by_group, n_ranges):
     assert_same_rows([tuple(r) for r in got], brute_trailing(rows, by_group), "trailing")
 
 
+def test_trailing_stats_frame_of_one_row(spark):
+    df = spark.createDataFrame([("a", 2.0, 0.5), ("b", 1.0, None)], "id string, diameter double, albedo double")
+    got = {r["id"]: (r["avg_albedo"], r["stddev_albedo"])
+           for r in trailing_stats(df, "albedo", size_order(), rows=1, n_ranges=2).collect()}
+    assert got == {"a": (0.5, None), "b": (None, None)}
+
+
 def test_trailing_stats_single_row_and_all_null(spark):
     df = spark.createDataFrame([("A", "x", 1.0, None), ("B", "y", 2.0, 0.5)],
                                "class string, id string, diameter double, albedo double")
