@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitlens.operators import profile, topic
+from orbitlens.session import ensure_checkpoint_dir
 from orbitlens.sources.landing import TOPIC_RECORDS, table_path
 from orbitlens.sources.topic import read_topic_landing
 
@@ -33,7 +34,15 @@ def approach_distinct_objects_approx(spark: SparkSession, source_dir: str) -> Da
 
 
 def approach_record_profile(spark: SparkSession, source_dir: str) -> DataFrame:
-    return profile.field_profile(records(spark, source_dir), PROFILED_FIELDS)
+    """Profile of the three numeric fields of the decoded records.
+
+    The profile reads its input more than once; the three fields are written
+    once to the shared checkpoint folder, so decoding and de-duplication run
+    a single time.
+    """
+    ensure_checkpoint_dir(spark)
+    fields = records(spark, source_dir).select(*PROFILED_FIELDS).checkpoint(eager=True)
+    return profile.field_profile(fields, PROFILED_FIELDS)
 
 
 def _field_profile_sql() -> str:
