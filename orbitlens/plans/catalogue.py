@@ -22,8 +22,16 @@ from orbitlens.sources.sinks import FolderSink
 log = logging.getLogger(__name__)
 
 
-def catalogue(spark: SparkSession, source_dir: str, nan_as_null: bool = True) -> DataFrame:
-    return read_catalogue(spark, table_path(source_dir, CATALOGUE), nan_as_null)
+def catalogue(spark: SparkSession, source_dir: str, nan_as_null: bool = True, prefilter=None) -> DataFrame:
+    return read_catalogue(spark, table_path(source_dir, CATALOGUE), nan_as_null, prefilter=prefilter)
+
+
+def _present(*columns: str):
+    """Null-rejecting scan predicate: every column stored (NaN still passes, then fails later)."""
+    cond = F.col(columns[0]).isNotNull()
+    for c in columns[1:]:
+        cond = cond & F.col(c).isNotNull()
+    return cond
 
 
 def _sink(spark: SparkSession, sink, name: str):
@@ -110,19 +118,21 @@ def catalogue_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def largest_asteroids(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.largest_asteroids(catalogue(spark, source_dir))
+    return reports.largest_asteroids(catalogue(spark, source_dir, prefilter=_present("diameter")))
 
 
 def pha_avg_h(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.pha_avg_h(catalogue(spark, source_dir))
+    return reports.pha_avg_h(catalogue(spark, source_dir, prefilter=_present("H")))
 
 
 def neo_group_set(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.neo_group_set(catalogue(spark, source_dir))
 
 
-def perh_dist(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.perh_dist(catalogue(spark, source_dir))
+def perh_dist(spark: SparkSession, source_dir: str, min_diameter: float = 1000.0,
+              max_q: float = 0.5) -> DataFrame:
+    scan = (F.col("diameter") > min_diameter) & (F.col("q") < max_q)
+    return reports.perh_dist(catalogue(spark, source_dir, prefilter=scan), min_diameter, max_q)
 
 
 def hazardous_asteroids(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -147,14 +157,14 @@ def class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def trailing_albedo_by_class(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per class, mean and deviation of albedo over each body and the nine next larger."""
-    rows = catalogue(spark, source_dir).filter(F.col("diameter").isNotNull())
+    rows = catalogue(spark, source_dir, prefilter=_present("diameter")).filter(F.col("diameter").isNotNull())
     return trailing_stats(rows, "albedo", size_order(), partition_by=["class"],
                           columns=["class", "id", "diameter", "albedo"])
 
 
 def trailing_albedo_global(spark: SparkSession, source_dir: str) -> DataFrame:
     """As by class, over the whole catalogue, without a single-partition window."""
-    rows = catalogue(spark, source_dir).filter(F.col("diameter").isNotNull())
+    rows = catalogue(spark, source_dir, prefilter=_present("diameter")).filter(F.col("diameter").isNotNull())
     return trailing_stats(rows, "albedo", size_order(), columns=["id", "diameter", "albedo"])
 
 

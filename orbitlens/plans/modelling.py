@@ -11,30 +11,39 @@ from orbitlens.models import classifiers as clf
 from orbitlens.models import clustering
 from orbitlens.operators import cleaning, reports
 from orbitlens.operators.splits import fold_column
-from orbitlens.plans.catalogue import _sink, catalogue
+from orbitlens.plans.catalogue import _present, _sink, catalogue
 
 CLASSIFICATION_COLUMNS = list(cleaning.CLASSIFICATION_COLUMNS)
 
 
+def _classification_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue(spark, source_dir, prefilter=_present(*cleaning.CLASSIFICATION_REQUIRED))
+
+
+def _clustering_source(spark: SparkSession, source_dir: str) -> DataFrame:
+    return catalogue(spark, source_dir, prefilter=_present("diameter", "e"))
+
+
 def classification_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.classification_table(catalogue(spark, source_dir))
+    return cleaning.classification_table(_classification_source(spark, source_dir))
 
 
 def clustering_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.clustering_table(catalogue(spark, source_dir))
+    return cleaning.clustering_table(_clustering_source(spark, source_dir))
 
 
 def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clf.classification_rows(catalogue(spark, source_dir)).select("id", *CLASSIFICATION_COLUMNS, "split")
+    return clf.classification_rows(_classification_source(spark, source_dir)).select(
+        "id", *CLASSIFICATION_COLUMNS, "split")
 
 
 def cv_folds(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = cleaning.classification_table(catalogue(spark, source_dir), keep=("id",))
+    rows = cleaning.classification_table(_classification_source(spark, source_dir), keep=("id",))
     return fold_column(rows).select("id", "fold")
 
 
 def _features(spark: SparkSession, source_dir: str) -> DataFrame:
-    return clf.assemble(clf.classification_rows(catalogue(spark, source_dir)))
+    return clf.assemble(clf.classification_rows(_classification_source(spark, source_dir)))
 
 
 def visibility_features(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -78,18 +87,18 @@ def cross_validated_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def size_kmeans_centres(spark: SparkSession, source_dir: str) -> DataFrame:
-    points = cleaning.clustering_table(catalogue(spark, source_dir))
+    points = cleaning.clustering_table(_clustering_source(spark, source_dir))
     return clustering.centres_table(spark, clustering.fit_all(points))
 
 
 def size_kmeans_assign(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
-    points = cleaning.clustering_table(catalogue(spark, source_dir))
+    points = cleaning.clustering_table(_clustering_source(spark, source_dir))
     centres = clustering.fit_all(points, ks=(k,))[k]
     return clustering.assign(points, centres)
 
 
 def size_kmeans_cost(spark: SparkSession, source_dir: str) -> DataFrame:
-    points = cleaning.clustering_table(catalogue(spark, source_dir))
+    points = cleaning.clustering_table(_clustering_source(spark, source_dir))
     out = None
     for k, centres in clustering.fit_all(points).items():
         c = clustering.cost(points, centres, k)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,15 +27,23 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def read_catalogue(spark: SparkSession, path: str, nan_as_null_values: bool = True,
-                   fmt: str = "parquet") -> DataFrame:
+                   fmt: str = "parquet", prefilter: Column | None = None) -> DataFrame:
     """Read the catalogue extract with the declared schema.
 
     Every row is kept, repeats included.  With ``nan_as_null_values`` (the
     default) every NaN in a double column becomes null, which is what all
     reports expect; validation reads with it off so it can see the NaNs.
+
+    ``prefilter`` is applied to the stored values, before the NaN
+    conversion, so it reaches the Parquet scan (row-group skipping).  It must
+    keep every row the job's own filter keeps: a comparison or null test
+    that rejects nulls qualifies, since a NaN it lets through becomes null
+    and fails the job's filter afterwards.
     """
     schema = _declared_plus_extras(spark, path, fmt)
     df = spark.read.schema(schema).format(fmt).load(path)
+    if prefilter is not None:
+        df = df.filter(prefilter)
     return nan_as_null(df) if nan_as_null_values else df
 
 

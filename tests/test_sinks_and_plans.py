@@ -68,3 +68,10 @@ def test_fetch_window_reaches_the_scan(spark, data_dir):
     pages = read_feed_pages(spark, os.path.join(data_dir, "sf0.01", "feed_pages.parquet"))
     p = plan(fetch_window(pages, dt.date(2024, 3, 31), 10))
     assert "PushedFilters: [IsNotNull(request_date), GreaterThanOrEqual(request_date,2024-04-01)" in p
+
+
+def test_numeric_filters_reach_the_scan(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    p = plan(jobs.perh_dist(spark, folder))
+    assert "GreaterThan(diameter,1000.0)" in p and "LessThan(q,0.5)" in p
+    assert "IsNotNull(diameter)" in plan(jobs.largest_asteroids(spark, folder))
