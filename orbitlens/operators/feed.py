@@ -13,8 +13,6 @@ from pyspark.sql import functions as F
 from orbitlens.functions.values import approach_time, decimal_or_null, round_half_even, utc_date
 from orbitlens.schemas import APPROACH_RECORD_FIELDS, FEED_DOCUMENT_SCHEMA
 
-OBJECT_COLUMNS = ("page_id", "date_key", "position", "object_id", "name", "diameter_min_m",
-                  "diameter_max_m", "is_potentially_hazardous_asteroid", "n_approaches")
 RECORD_COLUMNS = ("page_id", "date_key", "position", *APPROACH_RECORD_FIELDS)
 
 
