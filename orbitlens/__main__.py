@@ -1,7 +1,7 @@
 """Run one job over a landing folder.
 
     python -m orbitlens JOB LANDING [--output PATH] [--format parquet] [--show N]
-    spark-submit --py-files orbitlens.zip -m orbitlens ...
+    spark-submit --py-files orbitlens.zip orbitlens/__main__.py JOB LANDING ...
 
 JOB is a function name from ``orbitlens.plans`` (for example ``neo_group_set``
 or ``large_approach_window_job``).  With ``--output`` the result is written
