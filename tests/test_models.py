@@ -81,3 +81,25 @@ def test_formula_and_assembler_give_the_same_features(spark, cat):
     assert by_formula.exceptAll(by_columns).count() == 0
     sized = clf.assemble_formula(cleaning.clustering_table(cat), "size_category ~ diameter + e", keep=())
     assert sized.select("label").distinct().count() == 4
+
+
+def test_study_agrees_with_per_fold_accuracies(spark, data_dir, tmp_path):
+    from orbitlens.plans import modelling
+    from orbitlens.sources.sinks import FolderSink
+
+    folder = os.path.join(data_dir, "sf0.01")
+    folds = modelling.cross_validated_accuracy(spark, folder).collect()
+    n_rows = modelling.classification_table(spark, folder).count()
+    study = {r["model"]: r for r in modelling.classification_study(spark, folder, FolderSink(str(tmp_path))).collect()}
+    assert set(study) == {"Bayes", "SVC", "Decision Tree"}
+    for model in study:
+        mine = [r for r in folds if r["model"] == model]
+        assert sorted(r["fold"] for r in mine) == [1, 2, 3, 4]
+        assert sum(r["n_test"] for r in mine) == n_rows
+        assert study[model]["cv_accuracy"] == pytest.approx(sum(r["accuracy"] for r in mine) / 4, abs=1e-12)
+        assert 0.0 <= study[model]["holdout_accuracy"] <= 1.0
+    for model in ("SVC", "Decision Tree"):
+        assert study[model]["holdout_accuracy"] >= 0.95 and study[model]["cv_accuracy"] >= 0.95
+    assert study["Decision Tree"]["cv_accuracy"] != study["Decision Tree"]["holdout_accuracy"]
+    written = {p.name for p in tmp_path.iterdir()}
+    assert {"cleaning_loss", "logistic_iteration_sweep", "model_comparison", "size_kmeans_centres"} <= written
