@@ -148,3 +148,19 @@ def test_a_mistyped_field_nulls_only_itself(spark):
     assert parsed.filter("reason IS NOT NULL").count() == 0
     recs = {r["asteroid_name"]: r["estimated_diameter"] for r in feed.approach_records(feed.usable_pages(parsed)).collect()}
     assert recs == {"a": None, "b": 5.0}
+
+
+def test_messages_of_the_landed_feed_parse_back_to_their_records(spark, data_dir):
+    import os
+
+    from orbitlens.plans import feed as feed_jobs
+    from orbitlens.schemas import APPROACH_RECORD_FIELDS
+
+    folder = os.path.join(data_dir, "sf0.01")
+    records = feed_jobs.approach_records(spark, folder)
+    schema = records.select(*APPROACH_RECORD_FIELDS).schema
+    parsed = (feed_jobs.approach_message_encode(spark, folder)
+              .select("page_id", "date_key", "position", F.from_json("message", schema).alias("m"))
+              .select("page_id", "date_key", "position", "m.*"))
+    assert parsed.count() == records.count()
+    assert parsed.exceptAll(records).count() == 0 and records.exceptAll(parsed).count() == 0

@@ -69,7 +69,8 @@ def test_kmeans_centres_assignment_and_cost(spark, cat):
         mean = points.agg(F.avg("diameter"), F.avg("e")).first()
         assert cost <= clustering.cost(points, [tuple(mean)] * k, k).first()["cost"]
     assigned = clustering.assign(points, centres[10]).collect()
-    for r in assigned[:200]:
+    assert len(assigned) == points.count()
+    for r in assigned:
         d = [(r["diameter"] - c[0]) ** 2 + (r["e"] - c[1]) ** 2 for c in centres[10]]
         assert r["cluster"] == d.index(min(d))
 
@@ -103,3 +104,15 @@ def test_study_agrees_with_per_fold_accuracies(spark, data_dir, tmp_path):
     assert study["Decision Tree"]["cv_accuracy"] != study["Decision Tree"]["holdout_accuracy"]
     written = {p.name for p in tmp_path.iterdir()}
     assert {"cleaning_loss", "logistic_iteration_sweep", "model_comparison", "size_kmeans_centres"} <= written
+
+
+def test_logistic_scores_follow_the_threshold(spark, data_dir):
+    from orbitlens.plans import modelling
+
+    scored = modelling.visibility_logistic(spark, os.path.join(data_dir, "sf0.01")).collect()
+    assert scored and all(0.0 <= r["probability"] <= 1.0 for r in scored)
+    assert all(r["prediction"] == (1.0 if r["probability"] > 0.5 else 0.0) for r in scored)
+    labels = [r["label"] for r in scored]
+    majority = max(labels.count(0.0), labels.count(1.0)) / len(labels)
+    accuracy = sum(r["label"] == r["prediction"] for r in scored) / len(scored)
+    assert accuracy >= majority - 0.01
