@@ -8,6 +8,7 @@ each to its epoch folder, so a re-run epoch replaces its own output.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -35,6 +36,15 @@ MESSAGE_SCHEMA = T.StructType([
 ])
 
 
+def _published(spark: SparkSession, root: str, epoch_id: int) -> bool:
+    """Whether this epoch's messages already reached the broker."""
+    try:
+        spark.read.schema("epoch long").parquet(f"{root}/published/epoch={epoch_id}")
+        return True
+    except AnalysisException:
+        return False
+
+
 def _flatten_batch(batch: DataFrame, root: str, epoch_id: int, publish: bool,
                    kafka_servers: str | None, topic: str) -> None:
     parsed = parse_pages(batch).persist()
@@ -48,10 +58,13 @@ def _flatten_batch(batch: DataFrame, root: str, epoch_id: int, publish: bool,
         written = batch.sparkSession.read.schema(RECORD_SCHEMA).parquet(f"{root}/records/epoch={epoch_id}")
         messages = encode_messages(written)
         write_epoch(messages, f"{root}/messages", epoch_id)
-        if kafka_servers:
-            # The broker sees a re-run epoch twice; the folder copy does not.
+        if kafka_servers and not _published(batch.sparkSession, root, epoch_id):
             (messages.selectExpr("CAST(message AS BINARY) AS value")
              .write.format("kafka").options(**kafka_options(kafka_servers, topic)).save())
+            # A re-run of this epoch finds the marker and does not publish again;
+            # only a failure between the send and this write can repeat messages.
+            marker = batch.sparkSession.createDataFrame([(int(epoch_id),)], "epoch long")
+            marker.write.mode("overwrite").parquet(f"{root}/published/epoch={epoch_id}")
 
 
 def feed_records_stream(spark: SparkSession, pages_path: str, root: str,
