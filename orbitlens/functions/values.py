@@ -41,3 +41,10 @@ def utc_date(ts: Column | str) -> Column:
     """The UTC calendar day of an instant, whatever the session time zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
     return F.date_from_unix_date(F.floor(F.unix_micros(t) / F.lit(86_400_000_000)).cast("int"))
+
+
+def midpoint_diameter(lo: Column | str, hi: Column | str) -> Column:
+    """(min + max) / 2 rounded to a whole number, halves to the even neighbour; null if either is."""
+    a = F.col(lo) if isinstance(lo, str) else lo
+    b = F.col(hi) if isinstance(hi, str) else hi
+    return round_half_even((a + b) / F.lit(2.0), 0)

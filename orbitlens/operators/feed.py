@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitlens.functions.values import approach_time, decimal_or_null, round_half_even, utc_date
+from orbitlens.functions.values import approach_time, decimal_or_null, midpoint_diameter, utc_date
 from orbitlens.schemas import APPROACH_RECORD_FIELDS, FEED_DOCUMENT_SCHEMA
 
 RECORD_COLUMNS = ("page_id", "date_key", "position", *APPROACH_RECORD_FIELDS)
@@ -76,10 +76,10 @@ def record_fields(obj: str = "obj") -> list:
     """The six approach-record fields of a listed object, from its first approach."""
     meters = F.col(f"{obj}.estimated_diameter.meters")
     first = F.get(F.col(f"{obj}.close_approach_data"), 0)
-    midpoint = (meters["estimated_diameter_min"] + meters["estimated_diameter_max"]) / F.lit(2.0)
     return [
         F.col(f"{obj}.name").alias("asteroid_name"),
-        round_half_even(midpoint, 0).alias("estimated_diameter"),
+        midpoint_diameter(meters["estimated_diameter_min"], meters["estimated_diameter_max"])
+        .alias("estimated_diameter"),
         first["close_approach_date_full"].alias("close_approach_date_time"),
         first["relative_velocity"]["kilometers_per_hour"].alias("velocity_km_h"),
         first["miss_distance"]["kilometers"].alias("distance_to_earth_km"),

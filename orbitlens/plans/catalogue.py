@@ -45,24 +45,31 @@ def catalogue_ingest(spark: SparkSession, source_dir: str, sink=None) -> DataFra
     return sink.read(spark, "catalogue")
 
 
-def catalogue_report_run(spark: SparkSession, source_dir: str, sink=None) -> DataFrame:
-    """The batch job: the labelled table ``neo``, six reports, and the NEO share.
+REPORTS = (("largest_asteroids", reports.largest_asteroids), ("pha_avg_h", reports.pha_avg_h),
+           ("neo_group_set", reports.neo_group_set), ("perh_dist", reports.perh_dist),
+           ("hazardous_asteroids", reports.hazardous_asteroids),
+           ("close_hazardous_asteroids", reports.close_hazardous_asteroids))
+
+
+def publish_reports(cat: DataFrame, sink) -> DataFrame:
+    """Write the labelled catalogue as ``neo``, then the six reports; returns the labelled table.
 
     Each report re-reads only the columns it needs from the columnar source
     instead of caching the full labelled table.  A table that already exists
     fails the run unless the sink's mode says otherwise.
     """
-    sink = _sink(spark, sink, "catalogue_report_run")
-    cat = catalogue(spark, source_dir)
     labelled = cleaning.label_catalogue(cat)
     sink.write(labelled, "neo")
-    for name, report in (("largest_asteroids", reports.largest_asteroids),
-                         ("pha_avg_h", reports.pha_avg_h),
-                         ("neo_group_set", reports.neo_group_set),
-                         ("perh_dist", reports.perh_dist),
-                         ("hazardous_asteroids", reports.hazardous_asteroids),
-                         ("close_hazardous_asteroids", reports.close_hazardous_asteroids)):
+    for name, report in REPORTS:
         sink.write(report(cat), name)
+    return labelled
+
+
+def catalogue_report_run(spark: SparkSession, source_dir: str, sink=None) -> DataFrame:
+    """The batch job: the labelled table ``neo``, six reports, and the NEO share."""
+    sink = _sink(spark, sink, "catalogue_report_run")
+    cat = catalogue(spark, source_dir)
+    labelled = publish_reports(cat, sink)
     share = reports.neo_share(cat).first()
     log.info("NEO share: %s%%; non-NEO share: %s%%", share["neo_percent"], share["non_neo_percent"])
     return labelled

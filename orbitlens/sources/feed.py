@@ -22,6 +22,13 @@ def stream_feed_pages(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
+def feed_scan(spark: SparkSession, path: str, as_of: dt.date | str = "2024-03-31", days: int = 10,
+              streaming: bool = False) -> DataFrame:
+    """Landed responses requested for the ``days`` days after ``as_of``, in batch or as a stream."""
+    pages = stream_feed_pages(spark, path) if streaming else read_feed_pages(spark, path)
+    return fetch_window(pages, as_of, days)
+
+
 def fetch_window(pages: DataFrame, as_of: dt.date | str = "2024-03-31", days: int = 10) -> DataFrame:
     """Pages requested for ``as_of + 1`` to ``as_of + days`` inclusive.
 

@@ -164,3 +164,20 @@ def test_messages_of_the_landed_feed_parse_back_to_their_records(spark, data_dir
               .select("page_id", "date_key", "position", "m.*"))
     assert parsed.count() == records.count()
     assert parsed.exceptAll(records).count() == 0 and records.exceptAll(parsed).count() == 0
+
+
+def test_midpoint_rounds_halves_to_even(spark):
+    from orbitlens.functions.values import midpoint_diameter
+
+    df = spark.createDataFrame([(2.0, 3.0), (3.0, 4.0), (999.0, 1000.0), (None, 4.0)], "lo double, hi double")
+    assert [r[0] for r in df.select(midpoint_diameter("lo", "hi")).collect()] == [2.0, 4.0, 1000.0, None]
+
+
+def test_feed_scan_reads_only_the_requested_days(spark, data_dir):
+    import os
+
+    from orbitlens.sources.feed import feed_scan
+
+    pages = feed_scan(spark, os.path.join(data_dir, "sf0.01", "feed_pages.parquet"), "2024-03-31", 10)
+    days = {r["request_date"] for r in pages.select("request_date").collect()}
+    assert days and all(dt.date(2024, 4, 1) <= d <= dt.date(2024, 4, 10) for d in days)
