@@ -7,8 +7,8 @@ an ever-growing state store:
 
 * intake -- each micro-batch is de-duplicated on (topic, partition, offset),
   then anti-joined with the keys the job already accepted in earlier epochs.
-  The lookup is narrowed to the offset blocks the batch touches, which the
-  Parquet scan turns into row-group skipping;
+  Accepted keys are stored by offset block, and the lookup reads only the
+  blocks the batch touches, so it does not grow with the number of batches;
 * outputs -- written per epoch (``epochs.write_epoch``), so a re-run epoch
   replaces its own output;
 * aggregates -- kept as snapshots in two alternating slots: epoch N's
@@ -21,6 +21,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,7 +29,7 @@ from pyspark.sql import types as T
 from orbitlens.operators.topic import (LATEST_FIELDS, RECORD_COLUMNS, RECORD_KEY, decode_messages,
                                        distinct_records, large_objects, latest_per_object, topic_tail)
 from orbitlens.sources.topic import stream_topic_landing
-from orbitlens.streaming.epochs import (epoch_path, read_epochs, read_snapshot, run_available_now, write_epoch,
+from orbitlens.streaming.epochs import (EPOCH, read_epochs, read_snapshot, run_available_now, write_epoch,
                                         write_snapshot)
 
 RECORD_SCHEMA = T.StructType([
@@ -51,47 +52,63 @@ TAIL_SCHEMA = T.StructType([
 ])
 KEY_SCHEMA = T.StructType([RECORD_SCHEMA["topic"], RECORD_SCHEMA["partition"], RECORD_SCHEMA["offset"]])
 
-# Offsets are looked up in blocks of this size; more distinct blocks than
-# MAX_LOOKUP_RANGES in one batch fall back to an unnarrowed anti-join.
+# Intake tables are laid out by offset block, then epoch: <table>/kb=<block>/epoch=<N>.
+# A batch's key lookup lists only the blocks it touches, so its cost does not
+# grow with the number of earlier micro-batches; more distinct blocks than
+# MAX_LOOKUP_BLOCKS in one batch fall back to reading the whole table.
 OFFSET_BLOCK = 1 << 20
-MAX_LOOKUP_RANGES = 512
+MAX_LOOKUP_BLOCKS = 512
+BLOCK = "kb"
 
 
-def _offset_ranges(batch: DataFrame) -> list[tuple[str, int, int, int]] | None:
-    """(topic, partition, first, last) offset ranges the batch touches, or None if too many."""
-    blocks = (batch.select("topic", "partition", F.floor(F.col("offset") / OFFSET_BLOCK).alias("b"))
-              .distinct().limit(MAX_LOOKUP_RANGES + 1).collect())
-    if len(blocks) > MAX_LOOKUP_RANGES:
+def _block():
+    return F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("long")
+
+
+def write_blocks(df: DataFrame, table: str, epoch_id: int) -> None:
+    """Append epoch ``epoch_id``'s rows; a re-run replaces only that epoch's folders."""
+    (df.withColumn(BLOCK, _block()).withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(BLOCK, EPOCH).parquet(table))
+
+
+def read_blocks(spark: SparkSession, table: str, schema: T.StructType, blocks: list[int] | None = None,
+                before: int | None = None) -> DataFrame | None:
+    """Rows of the given offset blocks (all when None) from epochs before ``before``; None if absent."""
+    full = T.StructType(schema.fields + [T.StructField(BLOCK, T.LongType()), T.StructField(EPOCH, T.LongType())])
+    path = table if blocks is None else f"{table}/{BLOCK}={{{','.join(str(b) for b in blocks)}}}"
+    try:
+        df = spark.read.schema(full).option("basePath", table).parquet(path)
+    except AnalysisException:
         return None
-    ranges: list[tuple[str, int, int, int]] = []
-    for t, p, b in sorted((r["topic"], r["partition"], int(r["b"])) for r in blocks):
-        if ranges and ranges[-1][0] == t and ranges[-1][1] == p and ranges[-1][3] == b - 1:
-            ranges[-1] = (t, p, ranges[-1][2], b)
-        else:
-            ranges.append((t, p, b, b))
-    return [(t, p, lo * OFFSET_BLOCK, (hi + 1) * OFFSET_BLOCK - 1) for t, p, lo, hi in ranges]
+    if before is not None:
+        df = df.filter(F.col(EPOCH) < F.lit(int(before)))
+    return df.drop(BLOCK, EPOCH)
+
+
+def _read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
+    df = read_blocks(spark, table, schema)
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
+def _touched_blocks(batch: DataFrame) -> list[int] | None:
+    rows = batch.select(_block().alias("b")).distinct().limit(MAX_LOOKUP_BLOCKS + 1).collect()
+    return None if len(rows) > MAX_LOOKUP_BLOCKS else sorted(int(r["b"]) for r in rows)
 
 
 def unseen(batch: DataFrame, tables: list[str], epoch_id: int) -> DataFrame:
     """Rows of ``batch`` whose key is in none of ``tables``' epochs before ``epoch_id``."""
     spark = batch.sparkSession
+    blocks = _touched_blocks(batch)
+    if blocks == []:
+        return batch
     prior = None
     for table in tables:
-        keys = read_epochs(spark, table, KEY_SCHEMA, before=epoch_id, missing_as_none=True)
+        keys = read_blocks(spark, table, KEY_SCHEMA, blocks, before=epoch_id)
         if keys is not None:
             prior = keys if prior is None else prior.unionByName(keys)
-    if prior is None:  # nothing accepted yet
+    if prior is None:  # nothing accepted yet in these blocks
         return batch
-    ranges = _offset_ranges(batch)
-    if ranges is not None:
-        if not ranges:
-            return batch
-        cond = None
-        for t, p, lo, hi in ranges:
-            c = ((F.col("topic") == t) & (F.col("partition") == p)
-                 & (F.col("offset") >= lo) & (F.col("offset") <= hi))
-            cond = c if cond is None else cond | c
-        prior = prior.filter(cond)
     return batch.join(prior, list(RECORD_KEY), "left_anti")
 
 
@@ -101,27 +118,34 @@ class RecordIntake:
     def __init__(self, root: str):
         self.records = f"{root}/records"
         self.quarantine = f"{root}/quarantine"
+        self._held: list[DataFrame] = []
 
     def accept(self, batch: DataFrame, epoch_id: int) -> DataFrame:
-        """Write the batch's new records; returns them, read back from this epoch's output."""
-        spark = batch.sparkSession
+        """Write the batch's new records and return them (cached until ``release``).
+
+        The key lookup reads only epochs before this one, through a file
+        listing taken before the writes, so the returned rows do not change
+        if they are computed again.
+        """
         deduped = distinct_records(batch).persist()
-        try:
-            fresh = unseen(deduped, [self.records, self.quarantine], epoch_id)
-            decoded = decode_messages(fresh, keep=("value",)).persist()
-            write_epoch(decoded.filter("decoded").select(*RECORD_COLUMNS), self.records, epoch_id)
-            write_epoch(decoded.filter(~F.col("decoded")).select(*RECORD_KEY, "timestamp", "value"),
-                        self.quarantine, epoch_id)
-            decoded.unpersist()
-        finally:
-            deduped.unpersist()
-        return spark.read.schema(RECORD_SCHEMA).parquet(epoch_path(self.records, epoch_id))
+        fresh = unseen(deduped, [self.records, self.quarantine], epoch_id)
+        decoded = decode_messages(fresh, keep=("value",)).persist()
+        self._held = [deduped, decoded]
+        write_blocks(decoded.filter("decoded").select(*RECORD_COLUMNS), self.records, epoch_id)
+        write_blocks(decoded.filter(~F.col("decoded")).select(*RECORD_KEY, "timestamp", "value"),
+                     self.quarantine, epoch_id)
+        return decoded.filter("decoded").select(*RECORD_COLUMNS)
+
+    def release(self) -> None:
+        for df in self._held:
+            df.unpersist()
+        self._held = []
 
     def table(self, spark: SparkSession) -> DataFrame:
-        return read_epochs(spark, self.records, RECORD_SCHEMA)
+        return _read_all(spark, self.records, RECORD_SCHEMA)
 
     def quarantined(self, spark: SparkSession) -> DataFrame:
-        return read_epochs(spark, self.quarantine, QUARANTINE_SCHEMA)
+        return _read_all(spark, self.quarantine, QUARANTINE_SCHEMA)
 
 
 def _run(spark: SparkSession, topic_path: str, root: str, handle: Callable[[DataFrame, int], None] | None,
@@ -129,9 +153,12 @@ def _run(spark: SparkSession, topic_path: str, root: str, handle: Callable[[Data
     intake = RecordIntake(root)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        fresh = intake.accept(batch, epoch_id)
-        if handle is not None:
-            handle(fresh, epoch_id)
+        try:
+            fresh = intake.accept(batch, epoch_id)
+            if handle is not None:
+                handle(fresh, epoch_id)
+        finally:
+            intake.release()
 
     stream = source if source is not None else stream_topic_landing(spark, topic_path, max_files_per_trigger)
     run_available_now(stream, f"{root}/_checkpoint", foreach_batch=on_batch)
@@ -151,15 +178,17 @@ def topic_tail_stream(spark: SparkSession, topic_path: str, root: str,
     tail = f"{root}/tail"
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
-        fresh = unseen(distinct_records(batch), [tail], epoch_id)
-        rows = topic_tail(fresh)
-        write_epoch(rows, tail, epoch_id)
-        if console:
-            batch.sparkSession.read.schema(TAIL_SCHEMA).parquet(epoch_path(tail, epoch_id)).show(truncate=False)
+        rows = topic_tail(unseen(distinct_records(batch), [tail], epoch_id)).persist()
+        try:
+            write_blocks(rows, tail, epoch_id)
+            if console:
+                rows.show(truncate=False)
+        finally:
+            rows.unpersist()
 
     stream = source if source is not None else stream_topic_landing(spark, topic_path, max_files_per_trigger)
     run_available_now(stream, f"{root}/_checkpoint", foreach_batch=on_batch)
-    return read_epochs(spark, tail, TAIL_SCHEMA)
+    return _read_all(spark, tail, TAIL_SCHEMA)
 
 
 LARGE_COLUMNS = ("topic", "partition", "offset", "timestamp", "asteroid_name", "estimated_diameter")

@@ -145,3 +145,23 @@ def test_rerun_of_an_uncommitted_epoch_replaces_its_output(spark, topic_source):
     assert_same_rows(rows(again), first, "rerun")
     records = topic_jobs.RecordIntake(root).table(spark)
     assert records.count() == records.select(*topic.RECORD_KEY).distinct().count()
+
+
+def test_intake_lookup_reads_only_touched_blocks(spark, tmp_path):
+    # Made-up records in two offset blocks of one partition.
+    import datetime as dt
+    import json
+
+    from orbitlens.schemas import TOPIC_RECORD_SCHEMA
+
+    block = topic_jobs.OFFSET_BLOCK
+    msg = json.dumps({"asteroid_name": "a", "estimated_diameter": 5.0}).encode()
+    rows = [("t", 0, off, dt.datetime(2024, 1, 1), 0, None, msg) for off in (1, 2, block + 1)]
+    batch = spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)
+    table = str(tmp_path / "records")
+    topic_jobs.write_blocks(topic.decoded_records(batch), table, 0)
+    assert sorted(f for f in os.listdir(table) if f.startswith("kb=")) == ["kb=0", "kb=1"]
+    only_first = topic_jobs.read_blocks(spark, table, topic_jobs.KEY_SCHEMA, [0], before=1)
+    assert sorted(r["offset"] for r in only_first.collect()) == [1, 2]
+    again = spark.createDataFrame([rows[0], ("t", 0, 3, dt.datetime(2024, 1, 1), 0, None, msg)], TOPIC_RECORD_SCHEMA)
+    assert [r["offset"] for r in topic_jobs.unseen(again, [table], 1).collect()] == [3]
