@@ -64,11 +64,21 @@ def perh_dist(df: DataFrame, min_diameter: float = 1000.0, max_q: float = 0.5) -
             .groupBy("class").count())
 
 
+def sorted_with_ties_split(df: DataFrame, *order) -> DataFrame:
+    """Sort by ``order``; rows tied on it may come in any order.
+
+    A per-row tiebreaker joins the sort key, so the range partitioning of a
+    global sort can split a run of equal keys (a common value, a null, or
+    copies of one row) over many tasks instead of one.
+    """
+    cols = df.columns
+    return df.withColumn("_tie", F.monotonically_increasing_id()).orderBy(*order, "_tie").select(*cols)
+
+
 def hazardous_asteroids(df: DataFrame) -> DataFrame:
     """Potentially hazardous bodies, smallest orbit intersection distance first (nulls first)."""
-    return (df.filter(F.col("pha") == "Y")
-            .select("full_name", "diameter", "albedo", "epoch", "per", "moid")
-            .orderBy(F.col("moid").asc_nulls_first()))
+    rows = df.filter(F.col("pha") == "Y").select("full_name", "diameter", "albedo", "epoch", "per", "moid")
+    return sorted_with_ties_split(rows, F.col("moid").asc_nulls_first())
 
 
 def close_hazardous_asteroids(df: DataFrame, reference_mjd: float = 58484.0) -> DataFrame:
@@ -79,9 +89,9 @@ def close_hazardous_asteroids(df: DataFrame, reference_mjd: float = 58484.0) ->
     selection is by the NEO flag, not the hazard flag.
     """
     gap = F.abs(F.col("epoch_mjd").cast("double") - F.lit(float(reference_mjd)))
-    return (df.filter(F.col("neo") == "Y")
-            .select(gap.alias("time_to_closest_approach"), "full_name", "diameter", "albedo")
-            .orderBy(F.col("time_to_closest_approach").asc_nulls_first()))
+    rows = (df.filter(F.col("neo") == "Y")
+            .select(gap.alias("time_to_closest_approach"), "full_name", "diameter", "albedo"))
+    return sorted_with_ties_split(rows, F.col("time_to_closest_approach").asc_nulls_first())
 
 
 def neo_share(df: DataFrame) -> DataFrame:

@@ -140,12 +140,15 @@ def trailing_stats(df: DataFrame, value: str, order: Sequence, partition_by: Seq
            else F.lit(""))
     needed = list(dict.fromkeys(columns + [value] + list(partition_by)))
     group_order = [F.col(c).asc_nulls_first() for c in partition_by]
-    keyed = df.select(*needed, key.alias(GROUP_KEY))
+    # Rows tied on the whole order may come in any order; a per-row tiebreaker
+    # lets the range partitioning split a run of ties (or of copies of one row).
+    keyed = df.select(*needed, key.alias(GROUP_KEY), F.monotonically_increasing_id().alias("_tie"))
+    full_order = [*group_order, *order, F.col("_tie")]
     # Without an explicit count, adaptive execution sizes the ranges from the
     # data; coalesced ranges stay contiguous, which is all the carry needs.
-    ranged = (keyed.repartitionByRange(n_ranges, *group_order, *order) if n_ranges
-              else keyed.repartitionByRange(*group_order, *order))
-    ranged = ranged.sortWithinPartitions(*group_order, *order).checkpoint(eager=True)
+    ranged = (keyed.repartitionByRange(n_ranges, *full_order) if n_ranges
+              else keyed.repartitionByRange(*full_order))
+    ranged = ranged.sortWithinPartitions(*full_order).checkpoint(eager=True)
 
     in_schema = ranged.schema
     tail_schema = T.StructType(in_schema.fields + [T.StructField("_part", T.IntegerType()),

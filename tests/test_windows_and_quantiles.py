@@ -92,3 +92,15 @@ def test_sketch_accuracy_keeps_bands_bounded():
         a = accuracy_for(n, max_band_rows=5_000_000)
         assert 6 * n / a <= 5_000_000 + 1
     assert accuracy_for(10**15) == MAX_ACCURACY
+
+
+def test_copies_of_one_row_spread_over_ranges(spark):
+    # Made-up rows: one body copied 600 times next to 60 distinct ones.
+    rows = [("A", "hot", 5.0, 0.25)] * 600 + [("A", f"id{i:03d}", float(i), 0.5) for i in range(60)]
+    df = spark.createDataFrame(rows, "class string, id string, diameter double, albedo double")
+    got = trailing_stats(df, "albedo", size_order(), ["class"], columns=["class", "id", "diameter", "albedo"],
+                         n_ranges=6)
+    from tests.compare import assert_same_rows
+    assert_same_rows([tuple(r) for r in got.collect()], brute_trailing(rows, True), "copies")
+    sizes = [len(p) for p in got.rdd.glom().collect()]
+    assert max(sizes) < 600
