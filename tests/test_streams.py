@@ -100,13 +100,14 @@ def test_upsert_and_hourly_restart_equal_batch(spark, topic_source):
     assert_same_rows(rows(hourly), rows(topic.hourly_hazard_counts(records)), "hourly")
 
 
-def test_late_records_are_reported_against_the_previous_watermark(spark, topic_source):
-    files = split_landing(topic_source, 4)
+def test_late_records_are_reported_against_the_previous_watermark(spark, data_dir):
+    files = split_landing(os.path.join(data_dir, "sf0.01", "approach_messages.parquet"), 8)
     folder = os.path.dirname(files[0])
     root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     land(files)
-    late = topic_jobs.late_record_report(spark, folder, root, max_files_per_trigger=1)
-    for r in late.collect():
+    late = topic_jobs.late_record_report(spark, folder, root, max_files_per_trigger=1).collect()
+    assert late, "records days behind their batch should be reported"
+    for r in late:
         assert r["timestamp"] < r["watermark"]
 
 
