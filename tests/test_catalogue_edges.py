@@ -175,3 +175,21 @@ def test_ingest_keeps_unknown_columns_and_only_doubles_lose_nan(spark, tmp_path)
     assert rows[0]["score"] is None and rows[0]["note"] == "made-up extra column"
     raw = read_catalogue(spark, path, nan_as_null_values=False)
     assert any(r["H"] is not None and math.isnan(r["H"]) for r in raw.collect())
+
+
+def test_small_helpers(spark):
+    from orbitlens.operators.splits import union_all, weighted_split
+    from orbitlens.sources.catalogue import named_table
+
+    cat = catalogue_rows(spark, [{"id": f"a{i}", "neo": ["Y", "N", None][i % 3], "H": float(i)} for i in range(300)])
+    assert named_table(cat, "bodies").count() == 300
+    assert spark.sql("SELECT count(*) FROM bodies WHERE neo = 'Y'").first()[0] == 100
+    assert cleaning.flagged(cat, "neo").count() == 100
+    assert union_all(cat, cat, cat).count() == 900
+    small = spark.createDataFrame([(1.0, "x"), (None, "y"), (float("nan"), "z")], "v double, s string")
+    assert [r["s"] for r in cleaning.drop_incomplete(small).collect()] == ["x"]
+    parts = weighted_split(cat, [0.25] * 4, ["f1", "f2", "f3", "f4"], key="id", seed=1, column="part")
+    counts = {r["part"]: r["count"] for r in parts.groupBy("part").count().collect()}
+    assert sum(counts.values()) == 300 and set(counts) == {"f1", "f2", "f3", "f4"}
+    assert weighted_split(cat.repartition(7), [0.25] * 4, ["f1", "f2", "f3", "f4"], column="part") \
+        .select("id", "part").exceptAll(parts.select("id", "part")).count() == 0
