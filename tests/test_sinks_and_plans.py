@@ -75,3 +75,20 @@ def test_numeric_filters_reach_the_scan(spark, data_dir):
     p = plan(jobs.perh_dist(spark, folder))
     assert "GreaterThan(diameter,1000.0)" in p and "LessThan(q,0.5)" in p
     assert "IsNotNull(diameter)" in plan(jobs.largest_asteroids(spark, folder))
+
+
+def test_jdbc_sink_creates_then_refuses_an_existing_table(spark):
+    from orbitlens.sources.sinks import jdbc_sink
+
+    url = f"jdbc:derby:memory:sink{uuid.uuid4().hex[:8]};create=true"
+    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    df = spark.createDataFrame([(1, "a"), (2, None)], "k int, v string")
+    jdbc_sink(df, url, "t", props)
+    assert sorted(tuple(r) for r in spark.read.jdbc(url, "t", properties=props).collect()) == [(1, "a"), (2, None)]
+    try:
+        jdbc_sink(df, url, "t", props)
+        raise AssertionError("an existing table must fail by default")
+    except Exception as err:  # the writer refuses to replace the table
+        assert "already exists" in str(err).lower()
+    jdbc_sink(df, url, "t", props, mode="append")
+    assert spark.read.jdbc(url, "t", properties=props).count() == 4
