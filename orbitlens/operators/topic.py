@@ -226,3 +226,21 @@ APPROACH_TOPIC_TAIL_SQL = """
 SELECT topic, "partition", "offset", timezone('UTC', "timestamp") AS "timestamp", TRY(decode(value)) AS value_text
 FROM approach_messages
 QUALIFY row_number() OVER (PARTITION BY topic, "partition", "offset" ORDER BY "timestamp") = 1"""
+
+
+def stream_window_avg(records: DataFrame, time_col: str = "timestamp", size: str = "5 minutes",
+                      slide: str | None = None, watermark: str = "10 minutes", keys=(),
+                      dedup_keys=RECORD_KEY) -> DataFrame:
+    """Spark's own event-time windowing for a streaming DataFrame, in append mode.
+
+    The watermark bounds the state: replays of a record within the watermark
+    delay are dropped (``dropDuplicatesWithinWatermark`` on ``dedup_keys``), a
+    window is emitted once the watermark passes its end, and records older
+    than the watermark are dropped.  Use it where dropping late records is
+    acceptable (for example a console tail); the snapshot jobs in
+    ``streaming.topic_jobs`` keep every record exactly once.
+    """
+    timed = records.withWatermark(time_col, watermark)
+    if dedup_keys:
+        timed = timed.dropDuplicatesWithinWatermark(list(dedup_keys))
+    return window_mean(timed, time_col, size, slide, keys)

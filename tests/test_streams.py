@@ -166,3 +166,23 @@ def test_intake_lookup_reads_only_touched_blocks(spark, tmp_path):
     assert sorted(r["offset"] for r in only_first.collect()) == [1, 2]
     again = spark.createDataFrame([rows[0], ("t", 0, 3, dt.datetime(2024, 1, 1), 0, None, msg)], TOPIC_RECORD_SCHEMA)
     assert [r["offset"] for r in topic_jobs.unseen(again, [table], 1).collect()] == [3]
+
+
+def test_watermarked_window_stream_emits_closed_windows(spark, topic_source):
+    files = split_landing(topic_source, 3)
+    folder = os.path.dirname(files[0])
+    land(files)
+    from orbitlens.sources.topic import stream_topic_landing
+
+    records = topic.large_objects(topic.decode_messages(stream_topic_landing(spark, folder, 1))
+                                  .filter("decoded"))
+    query = (topic.stream_window_avg(records).writeStream.outputMode("append").format("memory")
+             .queryName("closed_windows").option("checkpointLocation", tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
+    emitted = rows(spark.table("closed_windows"))
+    batch = topic.window_mean(topic.large_objects(topic.decoded_records(read_topic_landing(spark, topic_source))))
+    expected = {r[0]: r for r in rows(batch)}
+    assert emitted
+    for r in emitted:  # every emitted window is final: late records were dropped, none added
+        assert r[0] in expected and r[2] <= expected[r[0]][2]
