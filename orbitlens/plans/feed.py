@@ -68,16 +68,19 @@ def approach_feed_publish(spark: SparkSession, source_dir: str, as_of: dt.date =
                           sink=None) -> DataFrame:
     """The feed job: records of the ten days after ``as_of``, one message each.
 
-    Messages go to Kafka when ``kafka_servers`` is given, else to the folder
-    ``messages`` of the sink.  Returns the published records.
+    The records are written once (table ``published_records``); the messages
+    are encoded from that table and go to Kafka when ``kafka_servers`` is
+    given, else to the folder ``messages`` of the sink.  Returns the written
+    records, so the feed is parsed a single time.
     """
+    sink = _sink(spark, sink, "approach_feed_publish")
     window = fetch_window(pages(spark, source_dir), as_of, days)
-    records = feed.publish_records(window, days)
+    sink.write(feed.publish_records(window, days), "published_records")
+    records = sink.read(spark, "published_records")
     messages = feed.encode_messages(records, keys=())
     if kafka_servers:
         kafka_sink(messages, kafka_servers, topic)
     else:
-        sink = _sink(spark, sink, "approach_feed_publish")
         message_folder_sink(messages, sink.path("messages"), mode=sink.mode)
     return records
 
