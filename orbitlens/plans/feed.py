@@ -10,7 +10,7 @@ from orbitlens.operators import feed
 from orbitlens.plans.catalogue import _sink
 from orbitlens.sources.feed import fetch_window, read_feed_pages
 from orbitlens.sources.landing import FEED_PAGES, table_path
-from orbitlens.sources.sinks import kafka_sink, message_folder_sink
+from orbitlens.sources.sinks import FolderSink, kafka_sink, message_folder_sink
 from orbitlens.sources.topic import DEFAULT_TOPIC
 
 DEFAULT_AS_OF = dt.date(2024, 3, 31)
@@ -80,8 +80,10 @@ def approach_feed_publish(spark: SparkSession, source_dir: str, as_of: dt.date =
     messages = feed.encode_messages(records, keys=())
     if kafka_servers:
         kafka_sink(messages, kafka_servers, topic)
-    else:
+    elif isinstance(sink, FolderSink):
         message_folder_sink(messages, sink.path("messages"), mode=sink.mode)
+    else:
+        sink.write(messages, "messages")
     return records
 
 

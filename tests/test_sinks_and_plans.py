@@ -92,3 +92,12 @@ def test_jdbc_sink_creates_then_refuses_an_existing_table(spark):
         assert "already exists" in str(err).lower()
     jdbc_sink(df, url, "t", props, mode="append")
     assert spark.read.jdbc(url, "t", properties=props).count() == 4
+
+
+def test_feed_publish_to_a_database(spark, data_dir):
+    from orbitlens.plans import feed as feed_jobs
+
+    url = f"jdbc:derby:memory:feed{uuid.uuid4().hex[:8]};create=true"
+    sink = JdbcSink(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
+    records = feed_jobs.approach_feed_publish(spark, os.path.join(data_dir, "sf0.01"), sink=sink)
+    assert sink.read(spark, "messages").count() == records.count() > 0
