@@ -23,34 +23,41 @@ def _topic(source_dir: str) -> str:
 
 
 def feed_records_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Approach records of every usable landed page; unusable pages go to the quarantine."""
     return feed_jobs.feed_records_stream(spark, table_path(source_dir, FEED_PAGES),
                                          _root(spark, work_dir, "feed_records_stream"))
 
 
 def feed_to_topic_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None,
                          kafka_servers: str | None = None) -> DataFrame:
+    """One JSON message per approach record, to Kafka when servers are given, else a folder."""
     return feed_jobs.feed_to_topic_stream(spark, table_path(source_dir, FEED_PAGES),
                                           _root(spark, work_dir, "feed_to_topic_stream"), kafka_servers)
 
 
 def approach_topic_tail(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every record's message text, each record once."""
     return topic_jobs.topic_tail_stream(spark, _topic(source_dir), _root(spark, work_dir, "approach_topic_tail"))
 
 
 def approach_record_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """The typed record table, each record once; undecodable values quarantined."""
     return topic_jobs.record_ingest(spark, _topic(source_dir), _root(spark, work_dir, "approach_record_ingest"))
 
 
 def large_approach_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Records of objects at least 1000 m across, as they arrive."""
     return topic_jobs.large_object_stream(spark, _topic(source_dir), _root(spark, work_dir, "large_approach_stream"))
 
 
 def large_approach_window_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Count and mean diameter of large objects per 5-minute window of record time."""
     return topic_jobs.windowed_mean_stream(spark, _topic(source_dir),
                                            _root(spark, work_dir, "large_approach_window_job"))
 
 
 def large_approach_sliding_avg(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """As the window job, over 5-minute windows starting every minute."""
     return topic_jobs.windowed_mean_stream(spark, _topic(source_dir),
                                            _root(spark, work_dir, "large_approach_sliding_avg"),
                                            slide="1 minute")
@@ -58,26 +65,31 @@ def large_approach_sliding_avg(spark: SparkSession, source_dir: str, work_dir: s
 
 def large_approach_window_by_approach_time(spark: SparkSession, source_dir: str,
                                            work_dir: str | None = None) -> DataFrame:
+    """As the window job, by the predicted close-approach time."""
     return topic_jobs.windowed_mean_stream(spark, _topic(source_dir),
                                            _root(spark, work_dir, "large_approach_window_by_approach_time"),
                                            time_col="close_approach_ts")
 
 
 def large_approach_window_by_hazard(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """As the window job, separately per hazard flag (null included)."""
     return topic_jobs.windowed_mean_stream(spark, _topic(source_dir),
                                            _root(spark, work_dir, "large_approach_window_by_hazard"),
                                            keys=("is_potentially_hazardous_asteroid",))
 
 
 def hazardous_approach_hourly(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Records, hazardous records and records without a flag per hour."""
     return topic_jobs.hourly_hazard_stream(spark, _topic(source_dir),
                                            _root(spark, work_dir, "hazardous_approach_hourly"))
 
 
 def object_latest_approach_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Each object's newest record and its record count, merged batch by batch."""
     return topic_jobs.latest_approach_upsert(spark, _topic(source_dir),
                                              _root(spark, work_dir, "object_latest_approach_upsert"))
 
 
 def late_record_drop(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Records a 10-minute watermark drops, with the watermark in force for their batch."""
     return topic_jobs.late_record_report(spark, _topic(source_dir), _root(spark, work_dir, "late_record_drop"))
