@@ -101,3 +101,12 @@ def test_feed_publish_to_a_database(spark, data_dir):
     sink = JdbcSink(url, {"driver": "org.apache.derby.jdbc.EmbeddedDriver"})
     records = feed_jobs.approach_feed_publish(spark, os.path.join(data_dir, "sf0.01"), sink=sink)
     assert sink.read(spark, "messages").count() == records.count() > 0
+
+
+def test_command_line_runner_writes_a_job_result(spark, data_dir, tmp_path):
+    from orbitlens.__main__ import main
+
+    out = str(tmp_path / "share")
+    main(["neo_share", os.path.join(data_dir, "sf0.01"), "--output", out])
+    row = spark.read.parquet(out).first()
+    assert 0 < row["neo_percent"] < 100 and abs(row["neo_percent"] + row["non_neo_percent"] - 100) < 1e-9
