@@ -103,62 +103,76 @@ def catalogue_validation(spark: SparkSession, source_dir: str, sink=None) -> Dat
 
 
 def class_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows per class code of the lookup, plus one row for classes matching no code."""
     classes = read_orbit_classes(spark, table_path(source_dir, ORBIT_CLASSES))
     return quality.class_code_coverage(catalogue(spark, source_dir), classes)
 
 
 def column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact profile of every catalogue column."""
     return profile.column_profile(catalogue(spark, source_dir))
 
 
 def column_profile_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Profile of every column with sketch quartiles and approximate distinct counts."""
     return profile.column_profile_approx(catalogue(spark, source_dir))
 
 
 def diameter_quantiles_by_class_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact count and sketch quartiles of diameter per orbit class."""
     return (profile.quantiles_by_group_approx(catalogue(spark, source_dir), "class", "diameter")
             .withColumnRenamed("n_values", "n_diameters"))
 
 
 def catalogue_preview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first twenty rows in id order."""
     return reports.preview(catalogue(spark, source_dir))
 
 
 def largest_asteroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten largest bodies with running albedo statistics."""
     return reports.largest_asteroids(catalogue(spark, source_dir, prefilter=_present("diameter")))
 
 
 def pha_avg_h(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean H per hazard flag and ten-day epoch bucket."""
     return reports.pha_avg_h(catalogue(spark, source_dir, prefilter=_present("H")))
 
 
 def neo_group_set(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NEO means of diameter, albedo and q per label combination."""
     return reports.neo_group_set(catalogue(spark, source_dir))
 
 
 def perh_dist(spark: SparkSession, source_dir: str, min_diameter: float = 1000.0,
               max_q: float = 0.5) -> DataFrame:
+    """Large bodies close to the Sun, counted per class."""
     scan = (F.col("diameter") > min_diameter) & (F.col("q") < max_q)
     return reports.perh_dist(catalogue(spark, source_dir, prefilter=scan), min_diameter, max_q)
 
 
 def hazardous_asteroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Potentially hazardous bodies, closest orbit first."""
     return reports.hazardous_asteroids(catalogue(spark, source_dir))
 
 
 def close_hazardous_asteroids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NEOs by days between orbit epoch and the reference day."""
     return reports.close_hazardous_asteroids(catalogue(spark, source_dir))
 
 
 def neo_share(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Percentages of NEO and other rows."""
     return reports.neo_share(catalogue(spark, source_dir))
 
 
 def cleaning_loss(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Total rows next to the rows the classification cleaning keeps."""
     return reports.cleaning_loss(catalogue(spark, source_dir))
 
 
 def class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Mean H and largest diameter per class."""
     return reports.class_summary(catalogue(spark, source_dir))
 
 
@@ -209,5 +223,6 @@ COLUMN_PROFILE_SQL = _profile_sql()
 
 
 def neo_class_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per class code, rows whose NEO flag contradicts the class."""
     classes = read_orbit_classes(spark, table_path(source_dir, ORBIT_CLASSES))
     return quality.neo_class_consistency(catalogue(spark, source_dir), classes)

@@ -26,18 +26,22 @@ def _usable(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def feed_fetch_window(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF,
                       days: int = 10) -> DataFrame:
+    """Landed responses requested for the days after ``as_of``."""
     return fetch_window(pages(spark, source_dir), as_of, days)
 
 
 def feed_objects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per listed object of every usable response."""
     return feed.feed_objects(_usable(spark, source_dir))
 
 
 def approach_records(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The six-field approach record of every listed object."""
     return feed.approach_records(_usable(spark, source_dir))
 
 
 def approach_message_encode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The topic's JSON message for every approach record."""
     return feed.encode_messages(feed.approach_records(_usable(spark, source_dir)))
 
 
@@ -52,14 +56,17 @@ def _records_with_fetch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approach_record_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per distinct approach, with the values of the latest fetch."""
     return feed.approach_record_dedup(_records_with_fetch(spark, source_dir))
 
 
 def daily_approach_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day of close approach: counts, diameters and the least miss distance."""
     return feed.daily_approach_summary(approach_record_dedup(spark, source_dir))
 
 
 def closest_approaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten closest distinct approaches."""
     return feed.closest_approaches(approach_record_dedup(spark, source_dir))
 
 

@@ -25,19 +25,23 @@ def _clustering_source(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def classification_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The cleaned classification rows."""
     return cleaning.classification_table(_classification_source(spark, source_dir))
 
 
 def clustering_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bodies with diameter and eccentricity, with the four-band size label."""
     return cleaning.clustering_table(_clustering_source(spark, source_dir))
 
 
 def holdout_split(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Classification rows tagged 'training' (about 70%) or 'test'."""
     return clf.classification_rows(_classification_source(spark, source_dir)).select(
         "id", *CLASSIFICATION_COLUMNS, "split")
 
 
 def cv_folds(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fold 1 to 4 of every classification row."""
     rows = cleaning.classification_table(_classification_source(spark, source_dir), keep=("id",))
     return fold_column(rows).select("id", "fold")
 
@@ -47,6 +51,7 @@ def _features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def visibility_features(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Feature list and label of every classification row."""
     return clf.feature_table(_features(spark, source_dir))
 
 
@@ -58,18 +63,22 @@ def _holdout_predictions(spark: SparkSession, source_dir: str, estimator) -> Dat
 
 
 def visibility_logistic(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Logistic regression scores of the test rows."""
     return clf.scored_rows(_holdout_predictions(spark, source_dir, clf.logistic(5)), with_probability=True)
 
 
 def visibility_naive_bayes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Multinomial naive Bayes predictions for the test rows."""
     return clf.scored_rows(_holdout_predictions(spark, source_dir, clf.naive_bayes()))
 
 
 def visibility_linear_svc(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Linear SVC predictions for the test rows."""
     return clf.scored_rows(_holdout_predictions(spark, source_dir, clf.linear_svc()))
 
 
 def visibility_decision_tree(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Decision-tree predictions for the test rows."""
     return clf.scored_rows(_holdout_predictions(spark, source_dir, clf.decision_tree()))
 
 
@@ -83,21 +92,25 @@ def logistic_iteration_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cross_validated_accuracy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per model and fold, test rows and accuracy."""
     return clf.cross_validate(_features(spark, source_dir))
 
 
 def size_kmeans_centres(spark: SparkSession, source_dir: str) -> DataFrame:
+    """k-means centres for k = 5, 10 and 20."""
     points = cleaning.clustering_table(_clustering_source(spark, source_dir))
     return clustering.centres_table(spark, clustering.fit_all(points))
 
 
 def size_kmeans_assign(spark: SparkSession, source_dir: str, k: int = 10) -> DataFrame:
+    """Nearest k = 10 centre of every clustering row."""
     points = cleaning.clustering_table(_clustering_source(spark, source_dir))
     centres = clustering.fit_all(points, ks=(k,))[k]
     return clustering.assign(points, centres)
 
 
 def size_kmeans_cost(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Within-cluster sum of squares for each k."""
     points = cleaning.clustering_table(_clustering_source(spark, source_dir))
     out = None
     for k, centres in clustering.fit_all(points).items():

@@ -22,14 +22,17 @@ def records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approach_message_decode(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Typed fields of every landed record, replays included, with ``decoded``."""
     return topic.decode_messages(landed(spark, source_dir))
 
 
 def hot_object_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty objects with the most records and their share."""
     return topic.hot_objects(records(spark, source_dir))
 
 
 def approach_distinct_objects_approx(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC day, records and an approximate count of distinct objects."""
     return topic.daily_distinct_objects(records(spark, source_dir))
 
 
