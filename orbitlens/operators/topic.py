@@ -43,9 +43,11 @@ def decode_messages(records: DataFrame, keep=()) -> DataFrame:
     """
     text = value_text("value")
     json = F.try_parse_json(text)
+    # Valid JSON whose first non-blank character is '{' is an object; the
+    # text test is cheaper than describing the parsed value's type.
     decoded = (F.coalesce(F.is_valid_utf8(text), F.lit(False))
                & json.isNotNull()
-               & F.coalesce(F.schema_of_variant(json).startswith("OBJECT"), F.lit(False)))
+               & F.coalesce(text.rlike(r"^[ \t\r\n]*\{"), F.lit(False)))
 
     def typed(name: str, json_type: str, as_type: str) -> Column:
         t, v = _field(F.col("_json"), name)
