@@ -181,3 +181,12 @@ def test_feed_scan_reads_only_the_requested_days(spark, data_dir):
     pages = feed_scan(spark, os.path.join(data_dir, "sf0.01", "feed_pages.parquet"), "2024-03-31", 10)
     days = {r["request_date"] for r in pages.select("request_date").collect()}
     assert days and all(dt.date(2024, 4, 1) <= d <= dt.date(2024, 4, 10) for d in days)
+
+
+def test_invalid_utf8_and_blank_prefixed_values(spark):
+    # Made-up raw message bytes: invalid UTF-8, and valid JSON after blank characters.
+    rows = [("near_earth_objects", 0, 0, dt.datetime(2024, 1, 1), 0, None, b'\xff{"asteroid_name": "a"}'),
+            ("near_earth_objects", 0, 1, dt.datetime(2024, 1, 1), 0, None, b' \n {"asteroid_name": "b"}')]
+    got = topic.decode_messages(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).orderBy("offset").collect()
+    assert [r["decoded"] for r in got] == [False, True]
+    assert got[1]["asteroid_name"] == "b"
