@@ -251,3 +251,27 @@ chosen AS (SELECT page_id FROM pages
 SELECT request_date, asteroid_name, estimated_diameter, close_approach_date_time, velocity_km_h,
        distance_to_earth_km, is_potentially_hazardous_asteroid
 FROM records WHERE page_id IN (SELECT page_id FROM chosen)"""
+
+
+def fetch_lag(parsed: DataFrame) -> DataFrame:
+    """Per requested day: fetches, usable fetches, the first usable fetch and its lag in hours.
+
+    The lag runs from the start of the requested day (UTC) to the first usable
+    fetch; a negative lag means the day was fetched ahead of time.
+    """
+    usable = F.col("reason").isNull()
+    first = F.min(F.when(usable, F.col("fetched_at")))
+    day_start = F.unix_date("request_date").cast("long") * F.lit(86_400_000_000)
+    return (parsed.groupBy("request_date")
+            .agg(F.count(F.lit(1)).alias("n_fetches"), F.count_if(usable).alias("n_usable"),
+                 first.alias("first_usable_fetch"))
+            .select("request_date", "n_fetches", "n_usable", "first_usable_fetch",
+                    ((F.unix_micros("first_usable_fetch") - day_start) / F.lit(3_600_000_000.0)).alias("lag_hours")))
+
+
+FEED_FETCH_LAG_SQL = f"""WITH {_FEED_CTES_SQL}
+SELECT request_date, count(*) AS n_fetches, count(*) FILTER (WHERE reason IS NULL) AS n_usable,
+       min(timezone('UTC', fetched_at)) FILTER (WHERE reason IS NULL) AS first_usable_fetch,
+       (epoch_us(min(timezone('UTC', fetched_at)) FILTER (WHERE reason IS NULL))
+        - epoch_us(CAST(request_date AS TIMESTAMP))) / 3600000000.0 AS lag_hours
+FROM pages GROUP BY 1"""

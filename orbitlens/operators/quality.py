@@ -127,3 +127,26 @@ NEO_CLASS_CONSISTENCY_SQL = """
 SELECT s."class", k.is_neo_class, count(*) AS n_rows, count(*) FILTER (WHERE neo = 'Y') AS n_flagged_neo,
        count(*) FILTER (WHERE (neo = 'Y' AND NOT k.is_neo_class) OR (neo = 'N' AND k.is_neo_class)) AS n_disagree
 FROM sbdb_catalogue s JOIN orbit_class_codes k ON s."class" = k."class" GROUP BY 1, 2"""
+
+
+def orbit_class_summary(df: DataFrame, classes: DataFrame, max_codes: int = 10000) -> DataFrame:
+    """Per class code of the lookup: rows, distinct bodies, NEO and PHA rows, mean a, e and i.
+
+    The catalogue is aggregated per class first (map-side partial
+    aggregation), then joined with the checked lookup; rows whose class is not
+    a code are left out.
+    """
+    per_class = df.groupBy("class").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id").alias("n_bodies"),
+        F.count_if(F.col("neo") == "Y").alias("n_neo"), F.count_if(F.col("pha") == "Y").alias("n_pha"),
+        F.avg("a").alias("mean_a"), F.avg("e").alias("mean_e"), F.avg("i").alias("mean_i"))
+    codes = small_side(classes.select("class", "class_name"), max_codes)
+    return per_class.join(codes, "class").select("class", "class_name", "n_rows", "n_bodies", "n_neo", "n_pha",
+                                                 "mean_a", "mean_e", "mean_i")
+
+
+ORBIT_CLASS_SUMMARY_SQL = """
+SELECT c."class", k.class_name, count(*) AS n_rows, count(DISTINCT id) AS n_bodies,
+       count(*) FILTER (WHERE neo = 'Y') AS n_neo, count(*) FILTER (WHERE pha = 'Y') AS n_pha,
+       avg(a) AS mean_a, avg(e) AS mean_e, avg(i) AS mean_i
+FROM cat c JOIN orbit_class_codes k ON c."class" = k."class" GROUP BY 1, 2"""

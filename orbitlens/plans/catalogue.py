@@ -226,3 +226,9 @@ def neo_class_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per class code, rows whose NEO flag contradicts the class."""
     classes = read_orbit_classes(spark, table_path(source_dir, ORBIT_CLASSES))
     return quality.neo_class_consistency(catalogue(spark, source_dir), classes)
+
+
+def orbit_class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per class code: rows, bodies, NEOs, PHAs and mean orbital elements."""
+    classes = read_orbit_classes(spark, table_path(source_dir, ORBIT_CLASSES))
+    return quality.orbit_class_summary(catalogue(spark, source_dir), classes)

@@ -99,3 +99,8 @@ def feed_topic_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
     from orbitlens.operators.reconcile import feed_topic_reconciliation as reconcile
     from orbitlens.plans.topic import records
     return reconcile(approach_record_dedup(spark, source_dir), records(spark, source_dir))
+
+
+def feed_fetch_lag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per requested day, how often and how late the feed was landed."""
+    return feed.fetch_lag(feed.parse_pages(pages(spark, source_dir)))

@@ -66,6 +66,8 @@ REFERENCE_SQL: dict[str, str] = {
     "hot_object_counts": topic.HOT_OBJECT_COUNTS_SQL,
     "approach_record_profile": APPROACH_RECORD_PROFILE_SQL,
     "neo_class_consistency": quality.NEO_CLASS_CONSISTENCY_SQL,
+    "orbit_class_summary": _over_catalogue(quality.ORBIT_CLASS_SUMMARY_SQL),
+    "feed_fetch_lag": feed.FEED_FETCH_LAG_SQL,
     "feed_topic_reconciliation": (f"WITH {feed._FEED_CTES_SQL}, {topic.DECODED_MESSAGES_SQL}, "
                                   f"{reconcile.FEED_TOPIC_RECONCILIATION_BODY_SQL}"),
 }
