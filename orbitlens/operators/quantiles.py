@@ -8,8 +8,8 @@ Instead:
 1. one aggregation gives, per group, n and approximate quantiles just below
    and just above each p (a Greenwald-Khanna sketch with a guaranteed rank
    error of ``1 / accuracy``), so the exact value lies in a narrow band;
-2. a second aggregation counts the values below each band and the
-   multiplicity of each distinct value inside it;
+2. a second aggregation counts, in one pass, the values below each band and
+   the multiplicity of each distinct value inside it;
 3. a window over the band's distinct values (about ``2 * margin * n`` rows
    per group and p) finds the value where the running count reaches the rank.
 
@@ -63,14 +63,19 @@ def exact_quantiles(long_df: DataFrame, group: str, value: str, probs: Sequence[
                 F.ceil(F.col("_b.p") * F.col("_n")).cast("long").alias("_rank")))
     banded = values.join(F.broadcast(bands), group)
 
-    below = (banded.groupBy(group, "p")
-             .agg(F.count_if(F.col(value) < F.col("lo")).alias("_below"),
-                  F.first("_rank").alias("_rank")))
-    inside = (banded.filter((F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi")))
-              .groupBy(group, "p", value).agg(F.count(F.lit(1)).alias("_m")))
-    running = Window.partitionBy(group, "p").orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
-    ranked = (inside.join(F.broadcast(below), [group, "p"])
-              .select(group, "p", value, (F.col("_below") + F.sum("_m").over(running)).alias("_cum"),
+    # One aggregation for both needs: each in-band distinct value with its
+    # multiplicity, plus one row counting the values below the band.
+    in_band = (F.col(value) >= F.col("lo")) & (F.col(value) <= F.col("hi"))
+    counted = (banded.filter(in_band | (F.col(value) < F.col("lo")))
+               .groupBy(group, "p", F.when(in_band, F.col(value)).alias("_v"), "_rank")
+               .agg(F.count(F.lit(1)).alias("_m")))
+    below = (counted.filter(F.col("_v").isNull())
+             .select(group, "p", F.col("_m").alias("_below")))
+    inside = counted.filter(F.col("_v").isNotNull())
+    running = Window.partitionBy(group, "p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = (inside.join(F.broadcast(below), [group, "p"], "left")
+              .select(group, "p", F.col("_v"),
+                      (F.coalesce(F.col("_below"), F.lit(0)) + F.sum("_m").over(running)).alias("_cum"),
                       F.greatest(F.col("_rank"), F.lit(1)).alias("_rank")))
     return (ranked.filter(F.col("_cum") >= F.col("_rank"))
-            .groupBy(group, "p").agg(F.min(value).alias("quantile")))
+            .groupBy(group, "p").agg(F.min("_v").alias("quantile")))
