@@ -17,7 +17,7 @@ WORK_DIR_CONF = "spark.checkpoint.dir"
 
 def build_session(app_name: str = "orbitlens", master: str | None = None,
                   shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume: UTC session time and AQE on."""
+    """A session with the settings the jobs assume: UTC session time, AQE on, checkpoints cleaned."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -27,6 +27,8 @@ def build_session(app_name: str = "orbitlens", master: str | None = None,
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Remove reliable checkpoints (trailing windows, profiles) once unreferenced.
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
