@@ -7,6 +7,7 @@ only what they need, so every scan is pruned to a few columns.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ REPORTS = (("largest_asteroids", reports.largest_asteroids), ("pha_avg_h", repor
            ("close_hazardous_asteroids", reports.close_hazardous_asteroids))
 
 
-def publish_reports(cat: DataFrame, sink) -> DataFrame:
+def publish_reports(cat: DataFrame, sink, parallelism: int = 4) -> DataFrame:
     """Write the labelled catalogue as ``neo``, then the six reports; returns the labelled table.
 
     Each report re-reads only the columns it needs from the columnar source
@@ -59,9 +60,10 @@ def publish_reports(cat: DataFrame, sink) -> DataFrame:
     fails the run unless the sink's mode says otherwise.
     """
     labelled = cleaning.label_catalogue(cat)
-    sink.write(labelled, "neo")
-    for name, report in REPORTS:
-        sink.write(report(cat), name)
+    tables = [("neo", labelled)] + [(name, report(cat)) for name, report in REPORTS]
+    # The seven writes are independent jobs; up to ``parallelism`` run at once.
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        list(pool.map(lambda item: sink.write(item[1], item[0]), tables))
     return labelled
 
 
