@@ -81,8 +81,11 @@ def catalogue_exploration(spark: SparkSession, source_dir: str, sink=None) -> Da
     """Profile and class summary written alongside; returns id, name, H and diameter of every row."""
     sink = _sink(spark, sink, "catalogue_exploration")
     cat = catalogue(spark, source_dir)
-    sink.write(profile.column_profile(cat), "column_profile")
-    sink.write(reports.class_summary(cat), "class_summary")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        done = [pool.submit(lambda: sink.write(profile.column_profile(cat), "column_profile")),
+                pool.submit(lambda: sink.write(reports.class_summary(cat), "class_summary"))]
+        for f in done:
+            f.result()
     return reports.select_columns(cat, ["id", "full_name", "H", "diameter"])
 
 
