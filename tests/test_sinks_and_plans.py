@@ -110,3 +110,12 @@ def test_command_line_runner_writes_a_job_result(spark, data_dir, tmp_path):
     main(["neo_share", os.path.join(data_dir, "sf0.01"), "--output", out])
     row = spark.read.parquet(out).first()
     assert 0 < row["neo_percent"] < 100 and abs(row["neo_percent"] + row["non_neo_percent"] - 100) < 1e-9
+
+
+def test_exploration_writes_its_side_tables(spark, data_dir, tmp_path):
+    folder = os.path.join(data_dir, "sf0.001")
+    sink = FolderSink(str(tmp_path / "explore"))
+    selection = jobs.catalogue_exploration(spark, folder, sink=sink)
+    assert selection.columns == ["id", "full_name", "H", "diameter"]
+    assert sink.read(spark, "column_profile").count() == 32
+    assert sink.read(spark, "class_summary").count() == jobs.class_summary(spark, folder).count()
