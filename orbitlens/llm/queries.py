@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlens.llm import packing, quality, token_files
+from orbitlens.llm import decontamination, packing, quality, simhash, token_files
 from orbitlens.session import ensure_checkpoint_dir, fresh_dir
 
 
@@ -45,6 +45,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
         "sequence_id", "offset")
 
 
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of the benchmark, and of which items."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return decontamination.find_passages(docs, table(spark, folder, "benchmark")).select(
+        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("found.items", ","), 256).alias("items_sha256"), (F.col("found.n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprint of each document and the group of near duplicates it belongs to."""
+    return simhash.group_near_duplicates(table(spark, folder, "documents")).select(
+        F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: documents that the quality model rejects go."""
     return quality.keep_good(docs)
@@ -53,3 +67,13 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def pack_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: what is left, as pieces of training sequences with their token ids."""
     return packing.pack(docs, tokenizer_file("byte_bpe_50k.json"), end_id=0).withColumnRenamed("key", "doc_id")
+
+
+def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: documents with a benchmark passage go."""
+    return decontamination.remove_contaminated(docs, table(spark, folder, "benchmark"))
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: one document of each group of near duplicates stays."""
+    return simhash.keep_one_of_each_group(docs)
