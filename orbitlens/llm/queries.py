@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlens.llm import decontamination, packing, quality, simhash, token_files
+from orbitlens.llm import decontamination, packing, quality, repeats, simhash, token_files
 from orbitlens.session import ensure_checkpoint_dir, fresh_dir
 
 
@@ -59,6 +59,15 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
         F.col("key").alias("doc_id"), F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document repeats passages of 100 bytes from earlier in the corpus, and what is left."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return repeats.find_repeats(docs).select(
+        "row.doc_id", F.length("text").cast("long").alias("n_bytes"),
+        (F.length("text") - F.length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: documents that the quality model rejects go."""
     return quality.keep_good(docs)
@@ -77,3 +86,8 @@ def remove_benchmark_documents(spark: SparkSession, docs: DataFrame, folder: str
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: one document of each group of near duplicates stays."""
     return simhash.keep_one_of_each_group(docs)
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Pipeline stage: passages that the corpus holds earlier are cut out of the texts."""
+    return repeats.remove_repeats(docs)
