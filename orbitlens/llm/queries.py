@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlens.llm import decontamination, packing, quality, repeats, simhash, token_files
+from orbitlens.llm import decontamination, language, packing, quality, repeats, simhash, token_files, warc
 from orbitlens.session import ensure_checkpoint_dir, fresh_dir
 
 
@@ -68,6 +68,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from four fifths of the labelled ones."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+    languages = language.learn_languages(docs.filter(~held_out))
+    return language.identify(docs.select("doc_id", "text"), languages).select(
+        "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.reliable")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the pages as web archives and report each capture as it reads back."""
+    files = warc.write_captures(table(spark, folder, "pages"), fresh_dir(spark, "web-archives"))
+    notes = F.col("metadata")[0]["fields"]
+    return warc.assemble(warc.read_records(files)).select(
+        notes["page-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), notes["refers-to-page"].cast("long").alias("refers_to"))
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Pipeline stage: documents that the quality model rejects go."""
     return quality.keep_good(docs)
