@@ -9,6 +9,9 @@ from orbitlens.session import fresh_dir
 
 STAGES = [
     ("quality rules", queries.keep_good_documents),
+    ("SimHash near-duplicates", queries.drop_near_duplicates),
+    ("repeated passages", queries.cut_repeated_passages),
+    ("benchmark decontamination", queries.remove_benchmark_documents),
     ("packing", queries.pack_documents),
 ]
 

@@ -26,8 +26,8 @@ _PIECE = 4096
 _LETTER = regex.compile(r"\p{L}")
 
 
-def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_texts: int = 300,
-                    sample_chars: int = 400) -> dict[str, bytes]:
+def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_texts: int = 150,
+                    sample_chars: int = 300) -> dict[str, bytes]:
     """Dictionary content per language, from the start of up to ``sample_texts`` of its texts.
 
     Rows without text or language are left out.  The texts are picked by a hash of
@@ -58,7 +58,7 @@ def identify(docs: DataFrame, languages: dict[str, bytes], text: str = "text", n
         coders = []
         for name, content in sorted(known.value.items()):
             dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            dictionary.precompute_compress(level=1)
+            dictionary.precompute_compress(level=6)
             coders.append((name, zstandard.ZstdCompressor(dict_data=dictionary, write_content_size=False)))
 
         def answer(body: str | None) -> tuple[str, float, bool]:

@@ -65,25 +65,21 @@ def _repeated_words(w: Column) -> Column:
              .otherwise(covered(h))))
 
 
-def measure(docs: DataFrame, text: str = "text", into: str = "measures") -> DataFrame:
-    """Adds one struct column with the measures that the rules look at."""
-    body = F.coalesce(F.col(text), F.lit(""))
-    held = "_words_of_text"
+def measures(text: Column) -> Column:
+    """One struct with all that the rules look at, from a single pass over the words."""
+    body = F.coalesce(text, F.lit(""))
     lines = F.filter(F.split(body, "\n"), lambda x: F.btrim(x, F.lit(SPACE)) != "")
-    w = F.col(held)
-    measures = F.struct(
+    return bind(words(text), lambda w: bind(lines, lambda ls: F.struct(
         F.size(w).cast("long").alias("n_words"),
         F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _removed_length(body, r"[#*$%&|<>]+").alias("n_symbols"),
-        bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+        (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
         _repeated_words(w).alias("n_repeat_words"),
-        F.size(F.array_distinct(w)).cast("long").alias("n_distinct_words"),
         _removed_length(body, r"\p{Lu}+").alias("n_upper"),
         _removed_length(body, r"\p{L}+").alias("n_letters"),
         _removed_length(body, r"!+").alias("n_exclamations"),
-        F.size(lines).cast("long").alias("n_lines"),
-    )
-    return docs.withColumn(held, words(F.col(text))).withColumn(into, measures).drop(held)
+        F.size(ls).cast("long").alias("n_lines"),
+    )))
 
 
 @dataclass(frozen=True)
@@ -108,12 +104,12 @@ class Rule:
         return vote
 
 
-def _share(part: str, whole: str, m: str) -> Column:
-    return F.try_divide(F.col(f"{m}.{part}").cast("double"), F.col(f"{m}.{whole}").cast("double"))
+def _share(part: str, whole: str, m: Column) -> Column:
+    return F.try_divide(m[part].cast("double"), m[whole].cast("double"))
 
 
-def default_rules(m: str = "measures") -> list[Rule]:
-    """Rules for prose.  Each kind of junk shows in two or more measures, so votes can confirm each other."""
+def default_rules(m: Column) -> list[Rule]:
+    """Rules for prose over a struct of measures.  Each kind of junk shows in two or more measures, so votes can confirm each other."""
     other = 1 - _share("n_letters", "word_chars", m)
     return [
         Rule("symbols_per_word", _share("n_symbols", "n_words", m), bad=0.15),
@@ -124,7 +120,7 @@ def default_rules(m: str = "measures") -> list[Rule]:
         Rule("repeated_lines", _share("n_dup_lines", "n_lines", m), bad=0.3),
         Rule("repeated_words", _share("n_repeat_words", "n_words", m), bad=0.15),
         Rule("mostly_letters", other, good=0.08, trust=0.6),
-        Rule("full_length", -F.col(f"{m}.n_words").cast("double"), good=-50.0, trust=0.6),
+        Rule("full_length", -m["n_words"].cast("double"), good=-50.0, trust=0.6),
     ]
 
 
@@ -134,8 +130,8 @@ class LabelModel:
 
     accuracy: dict[str, float]
 
-    def posterior(self, votes: dict[str, Column]) -> Column:
-        """Probability that a document with these votes is good; one half if every rule abstains."""
+    def posterior(self, votes: Column) -> Column:
+        """Probability that a document with this struct of votes is good; one half if every rule abstains."""
         odds = F.lit(0.0)
         for name, right in self.accuracy.items():
             weight = math.log(right / (1 - right))
@@ -143,24 +139,26 @@ class LabelModel:
         return 1 / (1 + F.exp(-odds))
 
 
-def fit_label_model(measured: DataFrame, rules: list[Rule], rounds: int = 30, tolerance: float = 1e-4,
+def vote(rules: list[Rule]) -> Column:
+    return F.struct(*[r.vote().alias(r.name) for r in rules])
+
+
+def fit_label_model(votes: DataFrame, rules: list[Rule], rounds: int = 30, tolerance: float = 1e-4,
                     prior_weight: float = 0.1) -> LabelModel:
-    """Estimate the accuracy of each rule from the votes on all rows of ``measured``.
+    """Estimate the accuracy of each rule from a table with one column ``votes``, a row per document.
 
     Good and bad start out equally likely, and the trust in a rule counts as
     ``prior_weight`` times its votes, so the model is the same at any size.
     """
-    ensure_checkpoint_dir(measured.sparkSession)
+    ensure_checkpoint_dir(votes.sparkSession)
     names = [r.name for r in rules]
-    patterns = (measured.select(*[r.vote().alias(r.name) for r in rules])
-                .groupBy(*names).agg(F.count("*").alias("n")).coalesce(1).checkpoint())
+    patterns = votes.groupBy("votes").agg(F.count("*").alias("n")).coalesce(1).checkpoint()
     model = LabelModel({r.name: r.trust for r in rules})
-    votes = {n: F.col(n) for n in names}
     for _ in range(rounds):
-        right = [F.try_divide(F.sum(F.when(F.col(n) == 1, F.col("n") * F.col("p"))
-                                    .when(F.col(n) == 0, F.col("n") * (1 - F.col("p")))),
-                              F.sum(F.when(F.col(n).isNotNull(), F.col("n")))).alias(n) for n in names]
-        got = patterns.withColumn("p", model.posterior(votes)).agg(*right).first()
+        right = [F.try_divide(F.sum(F.when(F.col(f"votes.{n}") == 1, F.col("n") * F.col("p"))
+                                    .when(F.col(f"votes.{n}") == 0, F.col("n") * (1 - F.col("p")))),
+                              F.sum(F.when(F.col(f"votes.{n}").isNotNull(), F.col("n")))).alias(n) for n in names]
+        got = patterns.withColumn("p", model.posterior(F.col("votes"))).agg(*right).first()
         new = LabelModel({r.name: r.trust if got[r.name] is None else
                           (got[r.name] + prior_weight * r.trust) / (1 + prior_weight) for r in rules})
         moved = max(abs(new.accuracy[n] - model.accuracy[n]) for n in names)
@@ -170,24 +168,23 @@ def fit_label_model(measured: DataFrame, rules: list[Rule], rounds: int = 30, to
     return model
 
 
-def base_failed(m: str = "measures", min_words: int = 10, max_repeated_percent: int = 20) -> Column:
+def base_failed(m: Column, min_words: int = 10, max_repeated_percent: int = 20) -> Column:
     """Too short, or too many words in repeated five-word windows."""
-    return ((F.col(f"{m}.n_words") < min_words)
-            | (100 * F.col(f"{m}.n_repeat_words") > max_repeated_percent * F.col(f"{m}.n_words")))
+    return (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeated_percent * m["n_words"])
 
 
-def judge(measured: DataFrame, rules: list[Rule] | None = None, m: str = "measures",
-          threshold: float = 0.5) -> DataFrame:
-    """Adds ``base_failed``, ``quality`` (posterior) and ``kept`` to measured documents."""
-    rules = rules or default_rules(m)
-    model = fit_label_model(measured, rules)
-    posterior = model.posterior({r.name: r.vote() for r in rules})
-    return (measured.withColumn("base_failed", base_failed(m)).withColumn("quality", posterior)
+def judge(measured: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Adds ``base_failed``, ``quality`` (posterior) and ``kept`` to rows with a column ``measures``."""
+    m = F.col("measures")
+    rules = default_rules(m)
+    model = fit_label_model(measured.select(vote(rules).alias("votes")), rules)
+    return (measured.withColumn("base_failed", base_failed(m)).withColumn("quality", model.posterior(vote(rules)))
             .withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold)))
 
 
-def keep_good(docs: DataFrame, text: str = "text") -> DataFrame:
+def keep_good(docs: DataFrame, text: str = "text", threshold: float = 0.5) -> DataFrame:
     """The rows of ``docs`` that the quality model keeps, with their columns as they were."""
-    bare = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))
-    measured = measure(bare, f"row.{text}")
-    return judge(measured).filter("kept").select("row.*")
+    found = measures(F.col(f"`{text}`"))
+    votes = docs.select(bind(found, lambda m: vote(default_rules(m))).alias("votes"))
+    model = fit_label_model(votes, default_rules(F.col("measures")))
+    return docs.filter(bind(found, lambda m: ~base_failed(m) & (model.posterior(vote(default_rules(m))) >= threshold)))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlens.llm import decontamination, language, packing, quality, repeats, simhash, token_files, warc
+from orbitlens.llm import decontamination, language, licenses, packing, quality, repeats, simhash, token_files, warc
 from orbitlens.session import ensure_checkpoint_dir, fresh_dir
 
 
@@ -24,7 +24,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of the weakly supervised quality model, per document."""
     ensure_checkpoint_dir(spark)
     docs = table(spark, folder, "documents").select("doc_id", "text")
-    measured = quality.measure(docs).select("doc_id", "measures").checkpoint()
+    measured = docs.select("doc_id", quality.measures(F.col("text")).alias("measures")).checkpoint()
     return quality.judge(measured).select(
         "doc_id", *[f"measures.{c}" for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")],
         "base_failed", "kept", "quality")
@@ -77,6 +77,14 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.reliable")
 
 
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, with the likeness to the closest template."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    return licenses.find_licenses(docs).select(
+        "doc_id", F.array_distinct("licenses.license").alias("licenses"), F.array_max("licenses.score").alias("score"),
+        F.size("licenses").cast("long").alias("n_notices"))
+
+
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages as web archives and report each capture as it reads back."""
     files = warc.write_captures(table(spark, folder, "pages"), fresh_dir(spark, "web-archives"))
