@@ -323,7 +323,7 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
 
     wanted = (settled.filter("not copy").distinct().groupBy("key", "content")
               .agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("parts")))
-    texts = (joined(source.dropDuplicates(["key", "content"]), wanted, "inner")
+    texts = (joined(source, wanted, "inner")
              .select("key", "content", "text", F.explode("parts").alias("p"))
              .select("p.anchor", "key", "content", "p.start",
                      F.expr(f"substring(text, cast(p.start + 1 as int), cast(p.strings + {length - 1} as int))").alias("text")))
