@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed, with an optional exponent.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 # 'yyyy-MMM-dd HH:mm' with English month abbreviations in title case.
-APPROACH_TIME_PATTERN = r"^[0-9]{4}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{2} [0-9]{2}:[0-9]{2}$"
+APPROACH_TIME_PATTERN = r"^[0-9]{4}-(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{2} [0-9]{2}:[0-9]{2}\z"
 APPROACH_TIME_FORMAT = "yyyy-MMM-dd HH:mm"
 
 
@@ -31,6 +31,18 @@ def approach_time(text: Column | str) -> Column:
     return F.when(t.rlike(APPROACH_TIME_PATTERN), parsed)
 
 
+def strict_json(text: Column | str) -> Column:
+    """The text as a variant if it is one JSON value and nothing else, otherwise null.
+
+    The parser stops after a first value, so the text is also parsed inside an
+    object and inside an array: whatever follows a value breaks one of the two.
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    inside = F.try_parse_json(F.concat(F.lit('{"v":'), t, F.lit("}")))
+    listed = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))
+    return F.when(listed.isNotNull(), F.variant_get(inside, "$.v", "variant"))
+
+
 def round_half_even(value: Column | str, scale: int = 0) -> Column:
     """Banker's rounding, as Python's round() does."""
     v = F.col(value) if isinstance(value, str) else value

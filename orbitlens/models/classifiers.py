@@ -60,9 +60,8 @@ def naive_bayes():
     return NaiveBayes(modelType="multinomial", smoothing=1.0)
 
 
-def linear_svc(max_iter: int = 30):
-    """Hinge loss without regularisation.  Each iteration is one pass over the
-    training rows; on the visibility rule accuracy is flat after about 20."""
+def linear_svc(max_iter: int = 100):
+    """Hinge loss without regularisation.  Each iteration is one pass over the training rows."""
     return LinearSVC(maxIter=max_iter, regParam=0.0)
 
 

@@ -10,15 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orbitlens.functions.values import approach_time, decimal_or_null, midpoint_diameter, utc_date
-from orbitlens.schemas import APPROACH_RECORD_FIELDS, FEED_DOCUMENT_SCHEMA
+from orbitlens.functions.values import approach_time, decimal_or_null, midpoint_diameter, strict_json, utc_date
+from orbitlens.schemas import APPROACH_RECORD_FIELDS, FEED_DOCUMENT_SCHEMA, FEED_OBJECTS_SCHEMA
 
 RECORD_COLUMNS = ("page_id", "date_key", "position", *APPROACH_RECORD_FIELDS)
 
 
 def _object_with_feed_map(body: str = "body"):
     """True when the text is a JSON object whose near_earth_objects is an object."""
-    v = F.try_parse_json(F.col(body))
+    v = strict_json(body)
     inner = F.variant_get(v, "$.near_earth_objects", "variant")
     return F.coalesce(F.schema_of_variant(v).startswith("OBJECT")
                       & F.schema_of_variant(inner).startswith("OBJECT"), F.lit(False))
@@ -28,18 +28,14 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``reason`` (null for a usable page).
 
     Reasons, first match wins: 'status' (not HTTP 200), 'empty' (no body or
-    white space only), 'malformed' (not a JSON object whose
-    near_earth_objects is an object).  A body that fits the declared schema
-    is usable at once; one the schema rejects (a truncated body, or a value of
-    another type somewhere inside) is checked for its structure alone, so a
-    stray mistyped field nulls that field instead of the whole page.
+    white space only), 'malformed' (not exactly one JSON object whose
+    near_earth_objects is an object).  The lists under the date keys stay text
+    here and are parsed one by one, so a broken one loses only itself.
     """
     doc = F.from_json("body", FEED_DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    fits = F.col("doc._corrupt_record").isNull() & F.col("doc.near_earth_objects").isNotNull()
-    shaped = F.when(fits, F.lit(True)).otherwise(_object_with_feed_map("body"))
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
               .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("empty"))
-              .when(~shaped, F.lit("malformed")))
+              .when(~_object_with_feed_map(), F.lit("malformed")))
     return pages.withColumn("doc", doc).withColumn("reason", reason)
 
 
@@ -53,7 +49,10 @@ def page_quarantine(parsed: DataFrame) -> DataFrame:
 
 def explode_objects(usable: DataFrame, keep=()) -> DataFrame:
     """One row per array element under each date key, with ``obj`` the element."""
-    by_key = usable.select("page_id", *keep, F.explode("doc.near_earth_objects").alias("_key", "_objs"))
+    listed = usable.select("page_id", *keep, F.explode("doc.near_earth_objects").alias("_key", "_text"))
+    # The parser would take a single object for a list of one.
+    objects = F.when(F.ltrim("_text").startswith("["), F.from_json("_text", FEED_OBJECTS_SCHEMA))
+    by_key = listed.withColumn("_objs", objects)
     return by_key.select(
         "page_id", *keep,
         F.to_date(F.try_to_timestamp(F.col("_key"), F.lit("yyyy-MM-dd"))).alias("date_key"),
@@ -69,7 +68,7 @@ def feed_objects(usable: DataFrame) -> DataFrame:
         meters["estimated_diameter_min"].alias("diameter_min_m"),
         meters["estimated_diameter_max"].alias("diameter_max_m"),
         F.col("obj.is_potentially_hazardous_asteroid").alias("is_potentially_hazardous_asteroid"),
-        F.size("obj.close_approach_data").alias("n_approaches"))
+        F.array_size("obj.close_approach_data").alias("n_approaches"))
 
 
 def record_fields(obj: str = "obj") -> list:

@@ -16,8 +16,7 @@ FLAG_VALUES = ("Y", "N")
 def latest_per_key(df: DataFrame, key: str, order: list[Column], columns) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` (nulls lose).
 
-    ``max`` over a struct is a plain hash aggregate with a map-side partial
-    step, so a key holding a large share of the rows is reduced to one row
+    ``max`` over a struct sorts, but has a map-side partial step, so a key holding a large share of the rows is reduced to one row
     per map task before the shuffle.
     """
     ranked = [F.struct(o.isNotNull().alias(f"_h{i}"), o.alias(f"_o{i}")) for i, o in enumerate(order)]
@@ -56,10 +55,10 @@ def validation_reasons(df: DataFrame, classes: DataFrame, max_codes: int = 10000
 
 
 def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(valid rows without ``reasons``, quarantined rows with ``id`` and ``reasons``)."""
+    """(valid rows without ``reasons``, quarantined rows whole, with ``reasons``)."""
     failing = F.size("reasons") > 0
     valid = checked.filter(~failing).drop("reasons")
-    quarantine = checked.filter(failing).select("id", "reasons")
+    quarantine = checked.filter(failing)
     return valid, quarantine
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitlens.functions.values import approach_time, decimal_or_null, utc_date
+from orbitlens.functions.values import approach_time, decimal_or_null, strict_json, utc_date
 
 RECORD_KEY = ("topic", "partition", "offset")
 DECODED_COLUMNS = ("topic", "partition", "offset", "timestamp", "decoded", "asteroid_name",
@@ -42,7 +42,7 @@ def decode_messages(records: DataFrame, keep=()) -> DataFrame:
     missing, or its JSON type differs from the expected one.
     """
     text = value_text("value")
-    json = F.try_parse_json(text)
+    json = strict_json(text)
     # Valid JSON whose first non-blank character is '{' is an object; the
     # text test is cheaper than describing the parsed value's type.
     decoded = (F.coalesce(F.is_valid_utf8(text), F.lit(False))

@@ -6,7 +6,6 @@ only what they need, so every scan is pruned to a few columns.
 
 from __future__ import annotations
 
-import logging
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +19,6 @@ from orbitlens.sources.catalogue import read_catalogue, read_orbit_classes
 from orbitlens.sources.landing import CATALOGUE, ORBIT_CLASSES, table_path
 from orbitlens.sources.sinks import FolderSink
 
-log = logging.getLogger(__name__)
 
 
 def catalogue(spark: SparkSession, source_dir: str, nan_as_null: bool = True, prefilter=None) -> DataFrame:
@@ -68,12 +66,11 @@ def publish_reports(cat: DataFrame, sink, parallelism: int = 4) -> DataFrame:
 
 
 def catalogue_report_run(spark: SparkSession, source_dir: str, sink=None) -> DataFrame:
-    """The batch job: the labelled table ``neo``, six reports, and the NEO share."""
+    """The batch job: the labelled table ``neo``, six reports, and the table ``neo_share``."""
     sink = _sink(spark, sink, "catalogue_report_run")
     cat = catalogue(spark, source_dir)
     labelled = publish_reports(cat, sink)
-    share = reports.neo_share(cat).first()
-    log.info("NEO share: %s%%; non-NEO share: %s%%", share["neo_percent"], share["non_neo_percent"])
+    sink.write(reports.neo_share(cat), "neo_share")
     return labelled
 
 
@@ -104,7 +101,7 @@ def catalogue_validation(spark: SparkSession, source_dir: str, sink=None) -> Dat
     valid, quarantine = quality.split_valid(checked)
     sink.write(valid, "catalogue_valid")
     sink.write(quarantine, "catalogue_quarantine")
-    return sink.read(spark, "catalogue_quarantine")
+    return sink.read(spark, "catalogue_quarantine").select("id", "reasons")
 
 
 def class_code_coverage(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -46,10 +46,11 @@ FEED_OBJECT_SCHEMA = T.StructType([
     T.StructField("is_potentially_hazardous_asteroid", T.BooleanType()),
     T.StructField("close_approach_data", T.ArrayType(_APPROACH)),
 ])
-# Only the parts of a feed response the jobs read; the corrupt-record column
+FEED_OBJECTS_SCHEMA = T.ArrayType(FEED_OBJECT_SCHEMA)
+# A feed response with the list under each date key as text; the corrupt-record column
 # receives the text of bodies that are not JSON objects of this shape.
 FEED_DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("near_earth_objects", T.MapType(T.StringType(), T.ArrayType(FEED_OBJECT_SCHEMA))),
+    T.StructField("near_earth_objects", T.MapType(T.StringType(), T.StringType())),
     T.StructField("_corrupt_record", T.StringType()),
 ])
 

@@ -13,7 +13,8 @@ from orbitlens.schemas import CATALOGUE_SCHEMA, ORBIT_CLASS_SCHEMA
 def _declared_plus_extras(spark: SparkSession, path: str, fmt: str) -> T.StructType:
     """The declared catalogue schema followed by any further columns the files hold."""
     known = set(CATALOGUE_SCHEMA.fieldNames())
-    footer = spark.read.format(fmt).load(path).schema  # file metadata only, no data pass
+    # File metadata only, no data pass; every file counts, since a later one may have a new column.
+    footer = spark.read.format(fmt).option("mergeSchema", True).load(path).schema
     extras = [f for f in footer.fields if f.name not in known]
     return T.StructType(CATALOGUE_SCHEMA.fields + extras)
 

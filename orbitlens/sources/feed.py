@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orbitlens.schemas import FEED_PAGE_SCHEMA
+from orbitlens.sources.landing import BATCH_BYTES
 
 
 def read_feed_pages(spark: SparkSession, path: str) -> DataFrame:
@@ -19,6 +20,8 @@ def stream_feed_pages(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(FEED_PAGE_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(path)
 
 

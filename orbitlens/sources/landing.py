@@ -10,6 +10,9 @@ ORBIT_CLASSES = "orbit_class_codes"
 FEED_PAGES = "feed_pages"
 TOPIC_RECORDS = "approach_messages"
 
+# Landed bytes that one micro-batch takes; a backlog is worked off in several.
+BATCH_BYTES = 16 << 30
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"

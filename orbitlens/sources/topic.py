@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitlens.schemas import TOPIC_RECORD_SCHEMA
+from orbitlens.sources.landing import BATCH_BYTES
 
 DEFAULT_TOPIC = "near_earth_objects"
 
@@ -18,6 +19,8 @@ def stream_topic_landing(spark: SparkSession, path: str, max_files_per_trigger:
     reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(path)
 
 

@@ -193,3 +193,12 @@ def test_small_helpers(spark):
     assert sum(counts.values()) == 300 and set(counts) == {"f1", "f2", "f3", "f4"}
     assert weighted_split(cat.repartition(7), [0.25] * 4, ["f1", "f2", "f3", "f4"], column="part") \
         .select("id", "part").exceptAll(parts.select("id", "part")).count() == 0
+
+
+def test_a_column_that_only_a_later_file_has_is_kept(spark, tmp_path):
+    from orbitlens.sources.catalogue import read_catalogue
+
+    path = str(tmp_path / "catalogue")
+    spark.createDataFrame([("a1",)], "id string").write.parquet(path)
+    spark.createDataFrame([("b1", 7)], "id string, survey int").write.mode("append").parquet(path)
+    assert {r.id: r.survey for r in read_catalogue(spark, path).collect()} == {"a1": None, "b1": 7}

@@ -190,3 +190,23 @@ def test_invalid_utf8_and_blank_prefixed_values(spark):
     got = topic.decode_messages(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA)).orderBy("offset").collect()
     assert [r["decoded"] for r in got] == [False, True]
     assert got[1]["asteroid_name"] == "b"
+
+
+def test_broken_date_keys_and_trailing_text(spark):
+    """Made-up responses: one key that is no list beside a good one, and documents followed by other text."""
+    from pyspark.sql import functions as F
+
+    from orbitlens.functions.values import decimal_or_null, strict_json
+    from orbitlens.operators import feed
+
+    good = '{"near_earth_objects": {"2024-01-01": [{"name": "A"}], "2024-01-02": {"name": "B"}, "2024-01-03": 5}}'
+    pages = spark.createDataFrame([(1, 200, good), (2, 200, good + " x"), (3, 200, good + good)],
+                                  "page_id long, http_status int, body string")
+    parsed = feed.parse_pages(pages)
+    assert {r.page_id: r.reason for r in parsed.collect()} == {1: None, 2: "malformed", 3: "malformed"}
+    assert [r.obj.name for r in feed.explode_objects(feed.usable_pages(parsed)).collect()] == ["A"]
+    texts = ['{"a":1}', ' {"a":1} ', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}}', '{"a":1}] [', '{"a":']
+    read = spark.createDataFrame([(t,) for t in texts], "t string").select(strict_json("t").isNotNull().alias("ok")).collect()
+    assert [r.ok for r in read] == [True, True] + [False] * 6
+    row = spark.createDataFrame([("12.5\n", "12.5")], "a string, b string").select(decimal_or_null("a"), decimal_or_null(F.col("b"))).first()
+    assert tuple(row) == (None, 12.5)
