@@ -154,5 +154,6 @@ def read_token_files(shards: DataFrame, key_type: T.DataType | str = "long") ->
                         [index["key"].slice(a, b - a).combine_chunks(), pa.array(start[a:b]), pa.array(count[a:b]),
                          pa.array(ids, pa.binary())], ["key", "start", "n_tokens", "ids"])
 
-    # One shard a task, as far as hashing spreads them.
-    return shards.repartition(F.col("shard")).mapInArrow(read, f"key {kind}, start long, n_tokens long, ids binary")
+    # A given number of tasks, since the few bytes of this table would else all go to one.
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return shards.repartition(tasks, "shard").mapInArrow(read, f"key {kind}, start long, n_tokens long, ids binary")

@@ -176,7 +176,9 @@ def read_records(files: DataFrame) -> DataFrame:
             if rows:
                 yield packed(rows)
 
-    return files.select("path").repartition("path").mapInArrow(read, SCHEMA)
+    # A given number of tasks, since the few bytes of this table would else all go to one.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path").repartition(tasks, "path").mapInArrow(read, SCHEMA)
 
 
 def assemble(found: DataFrame) -> DataFrame:
