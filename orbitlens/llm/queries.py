@@ -89,7 +89,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write the pages as web archives and report each capture as it reads back."""
     files = warc.write_captures(table(spark, folder, "pages"), fresh_dir(spark, "web-archives"))
     notes = F.col("metadata")[0]["fields"]
-    return warc.assemble(warc.read_records(files)).select(
+    return warc.assemble(warc.read_records(files).drop("payload")).select(
         notes["page-id"].cast("long").alias("page_id"), "response.payload_bytes", "response.payload_digest",
         F.col("response.type").alias("record_type"), notes["refers-to-page"].cast("long").alias("refers_to"))
 

@@ -185,12 +185,13 @@ def assemble(found: DataFrame) -> DataFrame:
     """One row per capture: ``capture_id``, ``response``, ``requests`` and ``metadata``.
 
     The response may be a revisit.  It is null if only its companions are there.
+    A response that is there twice counts once.  Columns that are dropped from
+    ``found`` before, such as the payload, are not shuffled.
     """
-    row = F.struct(*[c for c in found.columns if c != "type"])
-    kind = F.col("type")
-    companions = (found.filter(kind.isin("request", "metadata")).groupBy(F.coalesce("concurrent_to", "record_id").alias("capture_id"))
-                  .agg(F.collect_list(F.when(kind == "request", row)).alias("requests"),
-                       F.collect_list(F.when(kind == "metadata", row)).alias("metadata")))
-    responses = found.filter(kind.isin("response", "revisit")).select(
-        F.col("record_id").alias("capture_id"), F.struct(*found.columns).alias("response"))
-    return responses.join(companions, "capture_id", "full")
+    kind, row = F.col("type"), F.struct(*found.columns)
+    companion = kind.isin("request", "metadata")
+    capture = F.when(companion, F.coalesce("concurrent_to", "record_id")).otherwise(F.col("record_id"))
+    return (found.filter(companion | kind.isin("response", "revisit")).groupBy(capture.alias("capture_id"))
+            .agg(F.get(F.collect_list(F.when(~companion, row)), F.lit(0)).alias("response"),
+                 F.collect_list(F.when(kind == "request", row)).alias("requests"),
+                 F.collect_list(F.when(kind == "metadata", row)).alias("metadata")))
