@@ -332,10 +332,12 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     ranges = (settled.filter("copy").select("key", "content", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
               .union(matched).groupBy("key", "content").agg(F.collect_list(F.struct("start", "end")).alias("removed")))
 
-    others = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    rows = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), F.col(f"`{key}`").alias("key"),
-                       F.xxhash64(body).alias("content"), body.alias("text"))
-    out = joined(rows, ranges, "left").select("row", "text", "removed")
+    # Key, hash and text first: without further columns this is the shuffle that ``texts`` used, and Spark reuses it.
+    others = {c: f"_{n}" for n, c in enumerate(docs.columns) if c not in (key, text)}
+    rows = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(body).alias("content"), body.alias("text"),
+                       *[F.col(f"`{c}`").alias(name) for c, name in others.items()])
+    row = [F.col(others.get(c, "key")).alias(c) for c in docs.columns if c != text]
+    out = joined(rows, ranges, "left").select(F.struct(F.lit(0).alias("_"), *row).alias("row"), "text", "removed")
     return out.mapInArrow(_cut, f"row {out.schema['row'].dataType.simpleString()}, text binary, "
                                 "removed array<struct<start:bigint,end:bigint>>, kept binary")
 
