@@ -39,6 +39,7 @@ ANCHOR = 24
 _LONGEST = 256
 _SLICE_BYTES = 2 << 20
 _BLOCK_BYTES = 1 << 20
+_PACKED = 7
 _ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xBF58476D1CE4E5B9], np.uint64)
 
 
@@ -165,9 +166,12 @@ class RunLengthIndex:
         inside[ends] = False
         symbols[inside] = data.astype(np.int64) + 1
         left = np.repeat(ends, sizes) - np.arange(len(symbols))
-        rank, known, reached = symbols, 1, None
+        # Sorting starts from several bytes in one integer and doubles the bytes compared each time.
+        rank, known, reached = symbols, min(_PACKED, length), None
+        for step in range(1, known):
+            rank = rank * 257 + np.where(left >= step, np.roll(symbols, -step), 0)
         while True:
-            order = np.argsort(rank, kind="stable")
+            order = np.argsort(rank)
             ordered = rank[order]
             rank = np.empty_like(rank)
             rank[order] = np.concatenate([[0], np.cumsum(ordered[1:] != ordered[:-1])])
@@ -178,17 +182,20 @@ class RunLengthIndex:
             ahead = np.where(left >= known, np.roll(rank, -known) + 1, 0)
             rank, known = rank * (len(rank) + 1) + ahead, 2 * known
         # Equal suffixes stay in the order of their texts, as if the end marks differed.
-        rows = np.argsort(rank, kind="stable")
+        rows = np.sort(rank << 32 | np.arange(len(rank))) & 0xFFFFFFFF
         before = np.where(np.concatenate([[True], ~inside[:-1]]), 0, np.roll(symbols, 1))[rows]
         self.run_start = np.flatnonzero(np.concatenate([[True], before[1:] != before[:-1]]))
         run_size = np.diff(np.append(self.run_start, len(rows)))
         by_symbol = np.argsort(before[self.run_start], kind="stable")
         self.run_target = np.empty(len(run_size), np.int64)
         self.run_target[by_symbol] = np.cumsum(run_size[by_symbol]) - run_size[by_symbol]
+        # Row numbers of half the width make the many lookups of a walk faster.
+        if len(rows) < 1 << 31:
+            self.run_start, self.run_target = self.run_start.astype(np.int32), self.run_target.astype(np.int32)
         whole = left[rows] >= length
         tail = np.minimum(rows + length - width, len(rows) - 1)
         alike = whole[1:] & whole[:-1] & (reached[rows][1:] == reached[rows][:-1]) & (reached[tail][1:] == reached[tail][:-1])
-        self.group_start = np.flatnonzero(np.concatenate([[True], ~alike]))
+        self.group_start = np.flatnonzero(np.concatenate([[True], ~alike])).astype(self.run_start.dtype)
         full = np.full(len(symbols), np.iinfo(np.int64).max)
         full[inside] = place
         self.group_first = np.minimum.reduceat(full[rows], self.group_start)
@@ -198,7 +205,7 @@ class RunLengthIndex:
 
         Send the numbers of the texts to go on with.
         """
-        row = np.arange(self.count)
+        row = np.arange(self.count, dtype=self.run_start.dtype)
         for _ in range(steps):
             run = np.searchsorted(self.run_start, row, side="right") - 1
             row = self.run_target[run] + row - self.run_start[run]
