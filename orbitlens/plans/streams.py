@@ -3,6 +3,8 @@
 Each call runs the stream until the landed data is processed (a restart
 resumes from ``work_dir``'s checkpoint) and returns the job's output table.
 Without ``work_dir`` a new folder under the session's work root is used.
+Topic jobs follow the landed records, or ``source`` if given: any stream with
+the same columns, such as ``sources.topic.kafka_source(spark, servers)``.
 """
 
 from __future__ import annotations
@@ -35,61 +37,69 @@ def feed_to_topic_stream(spark: SparkSession, source_dir: str, work_dir: str | N
                                           _root(spark, work_dir, "feed_to_topic_stream"), kafka_servers)
 
 
-def approach_topic_tail(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def approach_topic_tail(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                        source: DataFrame | None = None) -> DataFrame:
     """Every record's message text, each record once."""
-    return topic_jobs.topic_tail_stream(spark, _topic(source_dir), _root(spark, work_dir, "approach_topic_tail"))
+    return topic_jobs.topic_tail_stream(spark, _topic(source_dir), _root(spark, work_dir, "approach_topic_tail"), source=source)
 
 
-def approach_record_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def approach_record_ingest(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                           source: DataFrame | None = None) -> DataFrame:
     """The typed record table, each record once; undecodable values quarantined."""
-    return topic_jobs.record_ingest(spark, _topic(source_dir), _root(spark, work_dir, "approach_record_ingest"))
+    return topic_jobs.record_ingest(spark, _topic(source_dir), _root(spark, work_dir, "approach_record_ingest"), source=source)
 
 
-def large_approach_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def large_approach_stream(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                          source: DataFrame | None = None) -> DataFrame:
     """Records of objects at least 1000 m across, as they arrive."""
-    return topic_jobs.large_object_stream(spark, _topic(source_dir), _root(spark, work_dir, "large_approach_stream"))
+    return topic_jobs.large_object_stream(spark, _topic(source_dir), _root(spark, work_dir, "large_approach_stream"), source=source)
 
 
-def large_approach_window_job(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def large_approach_window_job(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Count and mean diameter of large objects per 5-minute window of record time."""
     return topic_jobs.windowed_mean_stream(spark, _topic(source_dir),
-                                           _root(spark, work_dir, "large_approach_window_job"))
+                                           _root(spark, work_dir, "large_approach_window_job"), source=source)
 
 
-def large_approach_sliding_avg(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def large_approach_sliding_avg(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                               source: DataFrame | None = None) -> DataFrame:
     """As the window job, over 5-minute windows starting every minute."""
     return topic_jobs.windowed_mean_stream(spark, _topic(source_dir),
-                                           _root(spark, work_dir, "large_approach_sliding_avg"),
+                                           _root(spark, work_dir, "large_approach_sliding_avg"), source=source,
                                            slide="1 minute")
 
 
-def large_approach_window_by_approach_time(spark: SparkSession, source_dir: str,
-                                           work_dir: str | None = None) -> DataFrame:
+def large_approach_window_by_approach_time(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                                           source: DataFrame | None = None) -> DataFrame:
     """As the window job, by the predicted close-approach time."""
     return topic_jobs.windowed_mean_stream(spark, _topic(source_dir),
-                                           _root(spark, work_dir, "large_approach_window_by_approach_time"),
+                                           _root(spark, work_dir, "large_approach_window_by_approach_time"), source=source,
                                            time_col="close_approach_ts")
 
 
-def large_approach_window_by_hazard(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def large_approach_window_by_hazard(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                                    source: DataFrame | None = None) -> DataFrame:
     """As the window job, separately per hazard flag (null included)."""
     return topic_jobs.windowed_mean_stream(spark, _topic(source_dir),
-                                           _root(spark, work_dir, "large_approach_window_by_hazard"),
+                                           _root(spark, work_dir, "large_approach_window_by_hazard"), source=source,
                                            keys=("is_potentially_hazardous_asteroid",))
 
 
-def hazardous_approach_hourly(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def hazardous_approach_hourly(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                              source: DataFrame | None = None) -> DataFrame:
     """Records, hazardous records and records without a flag per hour."""
     return topic_jobs.hourly_hazard_stream(spark, _topic(source_dir),
-                                           _root(spark, work_dir, "hazardous_approach_hourly"))
+                                           _root(spark, work_dir, "hazardous_approach_hourly"), source=source)
 
 
-def object_latest_approach_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+def object_latest_approach_upsert(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                                  source: DataFrame | None = None) -> DataFrame:
     """Each object's newest record and its record count, merged batch by batch."""
     return topic_jobs.latest_approach_upsert(spark, _topic(source_dir),
-                                             _root(spark, work_dir, "object_latest_approach_upsert"))
+                                             _root(spark, work_dir, "object_latest_approach_upsert"), source=source)
 
 
 def late_record_drop(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Records a 10-minute watermark drops, with the watermark in force for their batch."""
+    """Records that a 10-minute watermark drops because their five-minute window was closed."""
     return topic_jobs.late_record_report(spark, _topic(source_dir), _root(spark, work_dir, "late_record_drop"))

@@ -2,8 +2,7 @@
 
 Jobs that need durable scratch space (stream checkpoints, written tables that
 cut lineage, report sinks) take it from the folder the cluster names in
-``spark.checkpoint.dir``.  Nothing here ever falls back to a machine-local
-temporary folder.
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -41,13 +40,16 @@ def build_session(app_name: str = "orbitlens", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    Order: ``spark.checkpoint.dir``; the SparkContext checkpoint folder; a
-    folder inside the session's warehouse (shared storage on a cluster).
+    Order: ``spark.checkpoint.dir``; the SparkContext checkpoint folder.  A
+    local session may do without and uses a folder in its warehouse; on a
+    cluster that is an error, since executors may not share the warehouse.
     """
     root = spark.conf.get(WORK_DIR_CONF, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {WORK_DIR_CONF} to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_orbitlens_work"
     return root.rstrip("/")

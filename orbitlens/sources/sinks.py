@@ -67,10 +67,14 @@ def kafka_options(servers: str, topic: str = DEFAULT_TOPIC) -> dict:
     }
 
 
+def kafka_payload(messages: DataFrame) -> DataFrame:
+    """The ``message`` column as record values in UTF-8, without keys."""
+    return messages.selectExpr("CAST(message AS BINARY) AS value")
+
+
 def kafka_sink(messages: DataFrame, servers: str, topic: str = DEFAULT_TOPIC) -> None:
     """Publish one unkeyed record per row of a ``message`` column (batch)."""
-    (messages.selectExpr("CAST(message AS BINARY) AS value")
-     .write.format("kafka").options(**kafka_options(servers, topic)).save())
+    kafka_payload(messages).write.format("kafka").options(**kafka_options(servers, topic)).save()
 
 
 def message_folder_sink(messages: DataFrame, path: str, mode: str = "append") -> None:

@@ -11,7 +11,7 @@ DEFAULT_TOPIC = "near_earth_objects"
 
 
 def read_topic_landing(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(path)
+    return spark.read.schema(TOPIC_RECORD_SCHEMA).option("recursiveFileLookup", "true").parquet(path)
 
 
 def stream_topic_landing(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -15,7 +15,7 @@ driver between epochs.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,6 +23,16 @@ from pyspark.sql.streaming import StreamingQuery
 EPOCH = "epoch"
 
 
+def read_if_present(reader: DataFrameReader, path: str) -> DataFrame | None:
+    """The table, or None where nothing has been written yet; any other error is raised."""
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def epoch_path(table: str, epoch_id: int) -> str:
     return f"{table.rstrip('/')}/{EPOCH}={int(epoch_id)}"
 
@@ -38,9 +48,8 @@ def read_epochs(spark: SparkSession, table: str, schema: T.StructType, before: i
     A table that does not exist yet reads as empty (or as None if asked).
     """
     full = T.StructType(schema.fields + [T.StructField(EPOCH, T.LongType())])
-    try:
-        df = spark.read.schema(full).parquet(table)
-    except AnalysisException:
+    df = read_if_present(spark.read.schema(full), table)
+    if df is None:
         return None if missing_as_none else spark.createDataFrame([], schema)
     if before is not None:
         df = df.filter(F.col(EPOCH) < F.lit(int(before)))
@@ -68,9 +77,8 @@ def read_snapshot(spark: SparkSession, table: str, schema: T.StructType, before:
     """
     full = T.StructType(schema.fields + [T.StructField(SNAPSHOT_EPOCH, T.LongType())])
     path = table if before is None else _slot_path(table, int(before) - 1)
-    try:
-        df = spark.read.schema(full).option("recursiveFileLookup", "true").parquet(path)
-    except AnalysisException:
+    df = read_if_present(spark.read.schema(full).option("recursiveFileLookup", "true"), path)
+    if df is None:
         return spark.createDataFrame([], schema)
     if before is not None:
         df = df.filter(F.col(SNAPSHOT_EPOCH) < F.lit(int(before)))

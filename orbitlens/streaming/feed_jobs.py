@@ -8,16 +8,15 @@ each to its epoch folder, so a re-run epoch replaces its own output.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from orbitlens.operators.feed import (RECORD_COLUMNS, approach_records, encode_messages, page_quarantine,
                                       parse_pages, usable_pages)
 from orbitlens.sources.feed import stream_feed_pages
-from orbitlens.sources.sinks import kafka_options
+from orbitlens.sources.sinks import kafka_sink
 from orbitlens.sources.topic import DEFAULT_TOPIC
-from orbitlens.streaming.epochs import read_epochs, run_available_now, write_epoch
+from orbitlens.streaming.epochs import read_epochs, read_if_present, run_available_now, write_epoch
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("page_id", T.LongType()), T.StructField("date_key", T.DateType()),
@@ -38,11 +37,7 @@ MESSAGE_SCHEMA = T.StructType([
 
 def _published(spark: SparkSession, root: str, epoch_id: int) -> bool:
     """Whether this epoch's messages already reached the broker."""
-    try:
-        spark.read.schema("epoch long").parquet(f"{root}/published/epoch={epoch_id}")
-        return True
-    except AnalysisException:
-        return False
+    return read_if_present(spark.read.schema("epoch long"), f"{root}/published/epoch={epoch_id}") is not None
 
 
 def _flatten_batch(batch: DataFrame, root: str, epoch_id: int, publish: bool,
@@ -59,8 +54,7 @@ def _flatten_batch(batch: DataFrame, root: str, epoch_id: int, publish: bool,
         messages = encode_messages(written)
         write_epoch(messages, f"{root}/messages", epoch_id)
         if kafka_servers and not _published(batch.sparkSession, root, epoch_id):
-            (messages.selectExpr("CAST(message AS BINARY) AS value")
-             .write.format("kafka").options(**kafka_options(kafka_servers, topic)).save())
+            kafka_sink(messages, kafka_servers, topic)
             # A re-run of this epoch finds the marker and does not publish again;
             # only a failure between the send and this write can repeat messages.
             marker = batch.sparkSession.createDataFrame([(int(epoch_id),)], "epoch long")

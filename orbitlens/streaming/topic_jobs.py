@@ -21,16 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from orbitlens.operators.topic import (LATEST_FIELDS, RECORD_COLUMNS, RECORD_KEY, decode_messages,
-                                       distinct_records, large_objects, latest_per_object, topic_tail)
-from orbitlens.sources.topic import stream_topic_landing
-from orbitlens.streaming.epochs import (EPOCH, read_epochs, read_snapshot, run_available_now, write_epoch,
-                                        write_snapshot)
+                                       decoded_records, distinct_records, large_objects, latest_per_object, topic_tail)
+from orbitlens.sources.topic import read_topic_landing, stream_topic_landing
+from orbitlens.streaming.epochs import (EPOCH, read_epochs, read_if_present, read_snapshot, run_available_now,
+                                        write_epoch, write_snapshot)
 
 RECORD_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()), T.StructField("partition", T.IntegerType()),
@@ -54,10 +53,8 @@ KEY_SCHEMA = T.StructType([RECORD_SCHEMA["topic"], RECORD_SCHEMA["partition"], R
 
 # Intake tables are laid out by offset block, then epoch: <table>/kb=<block>/epoch=<N>.
 # A batch's key lookup lists only the blocks it touches, so its cost does not
-# grow with the number of earlier micro-batches; more distinct blocks than
-# MAX_LOOKUP_BLOCKS in one batch fall back to reading the whole table.
+# grow with the number of earlier micro-batches.
 OFFSET_BLOCK = 1 << 20
-MAX_LOOKUP_BLOCKS = 512
 BLOCK = "kb"
 
 
@@ -66,8 +63,12 @@ def _block():
 
 
 def write_blocks(df: DataFrame, table: str, epoch_id: int) -> None:
-    """Append epoch ``epoch_id``'s rows; a re-run replaces only that epoch's folders."""
-    (df.withColumn(BLOCK, _block()).withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
+    """Append epoch ``epoch_id``'s rows; a re-run replaces only that epoch's folders.
+
+    Rows are brought together by block, so a block gets few files per epoch;
+    Spark splits a block that is too large for one task.
+    """
+    (df.withColumn(BLOCK, _block()).withColumn(EPOCH, F.lit(int(epoch_id)).cast("long")).hint("rebalance", BLOCK)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK, EPOCH).parquet(table))
 
@@ -77,9 +78,8 @@ def read_blocks(spark: SparkSession, table: str, schema: T.StructType, blocks: l
     """Rows of the given offset blocks (all when None) from epochs before ``before``; None if absent."""
     full = T.StructType(schema.fields + [T.StructField(BLOCK, T.LongType()), T.StructField(EPOCH, T.LongType())])
     path = table if blocks is None else f"{table}/{BLOCK}={{{','.join(str(b) for b in blocks)}}}"
-    try:
-        df = spark.read.schema(full).option("basePath", table).parquet(path)
-    except AnalysisException:
+    df = read_if_present(spark.read.schema(full).option("basePath", table), path)
+    if df is None:
         return None
     if before is not None:
         df = df.filter(F.col(EPOCH) < F.lit(int(before)))
@@ -91,16 +91,16 @@ def _read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFram
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def _touched_blocks(batch: DataFrame) -> list[int] | None:
-    rows = batch.select(_block().alias("b")).distinct().limit(MAX_LOOKUP_BLOCKS + 1).collect()
-    return None if len(rows) > MAX_LOOKUP_BLOCKS else sorted(int(r["b"]) for r in rows)
+def _touched_blocks(batch: DataFrame) -> list[int]:
+    """Numbers of the offset blocks in the batch: a few per million records."""
+    return sorted(int(r["b"]) for r in batch.select(_block().alias("b")).distinct().collect())
 
 
 def unseen(batch: DataFrame, tables: list[str], epoch_id: int) -> DataFrame:
     """Rows of ``batch`` whose key is in none of ``tables``' epochs before ``epoch_id``."""
     spark = batch.sparkSession
     blocks = _touched_blocks(batch)
-    if blocks == []:
+    if not blocks:
         return batch
     prior = None
     for table in tables:
@@ -113,9 +113,14 @@ def unseen(batch: DataFrame, tables: list[str], epoch_id: int) -> DataFrame:
 
 
 class RecordIntake:
-    """Exactly-once intake: typed records and a quarantine of undecodable values."""
+    """Exactly-once intake: typed records and a quarantine of undecodable values.
+
+    Jobs that only need to know which records they have taken store the keys
+    alone (``whole=False``).
+    """
 
-    def __init__(self, root: str):
+    def __init__(self, root: str, whole: bool = True):
+        self.stored = RECORD_COLUMNS if whole else RECORD_KEY
         self.records = f"{root}/records"
         self.quarantine = f"{root}/quarantine"
         self._held: list[DataFrame] = []
@@ -131,7 +136,7 @@ class RecordIntake:
         fresh = unseen(deduped, [self.records, self.quarantine], epoch_id)
         decoded = decode_messages(fresh, keep=("value",)).persist()
         self._held = [deduped, decoded]
-        write_blocks(decoded.filter("decoded").select(*RECORD_COLUMNS), self.records, epoch_id)
+        write_blocks(decoded.filter("decoded").select(*self.stored), self.records, epoch_id)
         write_blocks(decoded.filter(~F.col("decoded")).select(*RECORD_KEY, "timestamp", "value"),
                      self.quarantine, epoch_id)
         return decoded.filter("decoded").select(*RECORD_COLUMNS)
@@ -150,7 +155,7 @@ class RecordIntake:
 
 def _run(spark: SparkSession, topic_path: str, root: str, handle: Callable[[DataFrame, int], None] | None,
          max_files_per_trigger: int | None, source: DataFrame | None = None) -> RecordIntake:
-    intake = RecordIntake(root)
+    intake = RecordIntake(root, whole=handle is None)
 
     def on_batch(batch: DataFrame, epoch_id: int) -> None:
         try:
@@ -294,45 +299,33 @@ def latest_approach_upsert(spark: SparkSession, topic_path: str, root: str,
     return read_snapshot(spark, table, LATEST_SCHEMA)
 
 
-LATE_SCHEMA = T.StructType([*KEY_SCHEMA.fields, T.StructField("timestamp", T.TimestampType()),
-                            T.StructField("watermark", T.TimestampType())])
-MAX_TIME_SCHEMA = T.StructType([T.StructField("max_event_time", T.TimestampType())])
+ON_TIME_SCHEMA = T.StructType([*KEY_SCHEMA.fields, T.StructField("window", T.StructType([
+    T.StructField("start", T.TimestampType()), T.StructField("end", T.TimestampType())]))])
 
 
-def late_record_report(spark: SparkSession, topic_path: str, root: str, delay: str = "10 minutes",
-                       size: str = "5 minutes", max_files_per_trigger: int | None = None,
-                       source: DataFrame | None = None) -> DataFrame:
-    """Records a ``delay`` watermark would drop, with the watermark that dropped them.
-
-    As in Spark's event-time watermark, the watermark of a micro-batch is the
-    greatest record time of all earlier batches minus ``delay``; a record
-    older than it is late.  On-time records are windowed into
-    ``root/windows``; a window is final once the watermark passes its end.
-    """
-    late = f"{root}/late"
-    maxes = f"{root}/max_event_time"
-    windows = f"{root}/windows"
-    win_schema = T.StructType([T.StructField("window_start", T.TimestampType()),
-                               T.StructField("window_end", T.TimestampType()),
-                               T.StructField("n_records", T.LongType())])
+def on_time_records(spark: SparkSession, root: str) -> DataFrame:
+    """Key and window of each record that ``late_record_report`` found on time."""
+    return spark.read.schema(ON_TIME_SCHEMA).parquet(f"{root}/on_time")
 
-    def handle(fresh: DataFrame, epoch_id: int) -> None:
-        prev = read_snapshot(spark, maxes, MAX_TIME_SCHEMA, before=epoch_id)
-        prev_max = prev.agg(F.max("max_event_time")).scalar()
-        watermark = prev_max - F.expr(f"INTERVAL {delay}")
-        marked = fresh.withColumn("watermark", watermark)
-        write_epoch(marked.filter(F.col("timestamp") < F.col("watermark")).select(*LATE_SCHEMA.fieldNames()),
-                    late, epoch_id)
-        on_time = marked.filter(F.col("watermark").isNull() | (F.col("timestamp") >= F.col("watermark")))
-        partial = (on_time.groupBy(F.window("timestamp", size).alias("w"))
-                   .agg(F.count(F.lit(1)).alias("n_records"))
-                   .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                           "n_records"))
-        _merge_snapshot(spark, windows, win_schema, partial, ["window_start", "window_end"], ["n_records"],
-                        epoch_id)
-        newest = fresh.agg(F.max("timestamp").alias("m")).select(
-            F.greatest(F.col("m"), F.lit(prev_max)).alias("max_event_time"))
-        write_snapshot(newest, maxes, epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
-    return read_epochs(spark, late, LATE_SCHEMA)
+def on_time_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Records per window, without those that came after their window was closed."""
+    return (on_time_records(spark, root).groupBy("window").agg(F.count(F.lit(1)).alias("n_records"))
+            .select("window.start", "window.end", "n_records"))
+
+
+def late_record_report(spark: SparkSession, topic_path: str, root: str, delay: str = "10 minutes",
+                       size: str = "5 minutes", max_files_per_trigger: int | None = None) -> DataFrame:
+    """The records that Spark drops as late when it windows the topic with a ``delay`` watermark.
+
+    The stream assigns each record to its window and appends it to
+    ``root/on_time``; Spark leaves out records whose window the watermark has
+    closed.  Landed records that are missing there are the late ones.
+    """
+    # The landing is listed before the stream starts, so the stream sees every file of it.
+    landed = decoded_records(read_topic_landing(spark, topic_path)).select(*RECORD_KEY, "timestamp")
+    stream = decode_messages(stream_topic_landing(spark, topic_path, max_files_per_trigger)).filter("decoded")
+    windowed = (stream.withWatermark("timestamp", delay).select(*RECORD_KEY, F.window("timestamp", size).alias("window"))
+                .dropDuplicates([*RECORD_KEY, "window"]))
+    run_available_now(windowed, f"{root}/_checkpoint", sink_format="parquet", sink_path=f"{root}/on_time")
+    return landed.join(on_time_records(spark, root), list(RECORD_KEY), "left_anti")

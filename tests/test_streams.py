@@ -1,15 +1,20 @@
 """Streams: a run split by stops and restarts equals one run and the batch result."""
 
+import datetime as dt
 import os
 import tempfile
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from orbitlens.operators import feed, topic
+from orbitlens.schemas import TOPIC_RECORD_SCHEMA
 from orbitlens.sources.feed import read_feed_pages
+from orbitlens.sources.sinks import kafka_options, kafka_payload
 from orbitlens.sources.topic import read_topic_landing
 from orbitlens.streaming import feed_jobs, topic_jobs
+from orbitlens.streaming.epochs import read_if_present
 from tests.compare import assert_same_rows
 
 
@@ -100,15 +105,36 @@ def test_upsert_and_hourly_restart_equal_batch(spark, topic_source):
     assert_same_rows(rows(hourly), rows(topic.hourly_hazard_counts(records)), "hourly")
 
 
-def test_late_records_are_reported_against_the_previous_watermark(spark, data_dir):
-    files = split_landing(os.path.join(data_dir, "sf0.01", "approach_messages.parquet"), 8)
-    folder = os.path.dirname(files[0])
-    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    land(files)
+def test_records_of_closed_windows_are_reported_late(spark):
+    # Made-up records in three landings; the watermark follows the newest record by ten minutes.
+    folder, root = (tempfile.mkdtemp(prefix="run-", dir="/tmp") for _ in range(2))
+    landings = [["12:03"], ["11:51", "11:40"], ["11:52", "11:41"]]
+    offset = 0
+    for number, times in enumerate(landings):
+        made = []
+        for text in times:
+            made.append(("t", 0, offset, dt.datetime.fromisoformat(f"2024-01-01 {text}"), 0, None, b'{"asteroid_name": "a"}'))
+            offset += 1
+        spark.createDataFrame(made, TOPIC_RECORD_SCHEMA).coalesce(1).write.parquet(f"{folder}/landing-{number}")
     late = topic_jobs.late_record_report(spark, folder, root, max_files_per_trigger=1).collect()
-    assert late, "records days behind their batch should be reported"
-    for r in late:
-        assert r["timestamp"] < r["watermark"]
+    assert [r["timestamp"].strftime("%H:%M") for r in late] == ["11:41"]
+    counts = {r["start"].strftime("%H:%M"): r["n_records"] for r in topic_jobs.on_time_windows(spark, root).collect()}
+    assert counts == {"12:00": 1, "11:50": 2, "11:40": 1}
+
+
+def test_kafka_options_and_unkeyed_payload(spark):
+    options = kafka_options("broker:9092", "some_topic")
+    assert options["kafka.bootstrap.servers"] == "broker:9092" and options["topic"] == "some_topic"
+    assert options["kafka.buffer.memory"] == "33554432" and options["kafka.request.timeout.ms"] == "10000"
+    payload = kafka_payload(spark.createDataFrame([("é",)], "message string"))
+    assert payload.columns == ["value"] and bytes(payload.first()["value"]) == "é".encode()
+
+
+def test_only_a_missing_table_reads_as_absent(spark, tmp_path):
+    assert read_if_present(spark.read, str(tmp_path / "none")) is None
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(AnalysisException):  # no schema can be read from an empty folder
+        read_if_present(spark.read, str(tmp_path / "empty"))
 
 
 def test_feed_stream_restart_equals_batch(spark, data_dir):
@@ -150,11 +176,8 @@ def test_rerun_of_an_uncommitted_epoch_replaces_its_output(spark, topic_source):
 
 def test_intake_lookup_reads_only_touched_blocks(spark, tmp_path):
     # Made-up records in two offset blocks of one partition.
-    import datetime as dt
     import json
 
-    from orbitlens.schemas import TOPIC_RECORD_SCHEMA
-
     block = topic_jobs.OFFSET_BLOCK
     msg = json.dumps({"asteroid_name": "a", "estimated_diameter": 5.0}).encode()
     rows = [("t", 0, off, dt.datetime(2024, 1, 1), 0, None, msg) for off in (1, 2, block + 1)]
