@@ -7,7 +7,7 @@ DataFrames.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitlens.functions.values import approach_time, decimal_or_null, midpoint_diameter, strict_json, utc_date
@@ -97,6 +97,38 @@ def encode_messages(records: DataFrame, keys=("page_id", "date_key", "position")
     return records.select(*keys, body.alias("message"))
 
 
+def return_visits(usable: DataFrame) -> DataFrame:
+    """All close approaches of each object in time order, with the days since the one before.
+
+    Approaches listed on many pages are one before objects meet, so a window
+    holds an object's distinct approaches only.
+    """
+    listed = explode_objects(usable).select(F.col("obj.id").alias("object_id"), F.explode("obj.close_approach_data").alias("a"))
+    approaches = listed.select("object_id", F.timestamp_millis("a.epoch_date_close_approach").alias("approach_ts"),
+                               decimal_or_null("a.miss_distance.kilometers").alias("km")).dropna(subset=["object_id", "approach_ts"])
+    in_time = Window.partitionBy("object_id").orderBy("approach_ts")
+    elapsed = F.unix_micros("approach_ts") - F.unix_micros(F.lag("approach_ts").over(in_time))
+    return (approaches.groupBy("object_id", "approach_ts").agg(F.min("km").alias("miss_distance_km"))
+            .select("object_id", "approach_ts", F.row_number().over(in_time).cast("long").alias("visit"),
+                    (elapsed / F.lit(86_400_000_000.0)).alias("days_since_previous"), "miss_distance_km"))
+
+
+def forecast_drift(usable: DataFrame) -> DataFrame:
+    """Per object and day on two pages or more, the miss distance first and last fetched, and its change."""
+    first_approach = F.get("obj.close_approach_data", F.lit(0))
+    rows = explode_objects(usable, ("fetched_at",)).select(
+        F.col("obj.id").alias("object_id"), "date_key", "page_id", "fetched_at", "position",
+        decimal_or_null(first_approach["miss_distance"]["kilometers"]).alias("km")).dropna(subset=["object_id", "km"])
+    # On one page the smallest position counts, whether the page is the first or the last.
+    first = F.min(F.struct("fetched_at", "page_id", "position", "km"))
+    latest = F.max(F.struct("fetched_at", "page_id", (-F.col("position")).alias("position"), "km"))
+    return (rows.groupBy("object_id", "date_key")
+            .agg(F.count_distinct("page_id").alias("n_pages"), first.alias("f"), latest.alias("l")).filter("n_pages > 1")
+            .select("object_id", "date_key", "n_pages", F.col("f.fetched_at").alias("first_fetched_at"),
+                    F.col("l.fetched_at").alias("latest_fetched_at"), F.col("f.km").alias("first_distance_km"),
+                    F.col("l.km").alias("latest_distance_km"), (F.col("l.km") - F.col("f.km")).alias("change_km")))
+
+
 def latest_page_per_day(usable: DataFrame) -> DataFrame:
     """(request_date, page_id) of the usable page fetched last each day (then greatest page_id).
 

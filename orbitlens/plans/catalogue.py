@@ -44,6 +44,14 @@ def catalogue_ingest(spark: SparkSession, source_dir: str, sink=None) -> DataFra
     return sink.read(spark, "catalogue")
 
 
+def catalogue_csv_load(spark: SparkSession, csv_path: str, sink=None) -> DataFrame:
+    """Headed CSV files as the typed table that the other jobs read from the sink's folder."""
+    sink = _sink(spark, sink, "catalogue_csv_load")
+    name = f"{CATALOGUE}.parquet"
+    sink.write(read_catalogue(spark, csv_path, fmt="csv"), name)
+    return sink.read(spark, name)
+
+
 REPORTS = (("largest_asteroids", reports.largest_asteroids), ("pha_avg_h", reports.pha_avg_h),
            ("neo_group_set", reports.neo_group_set), ("perh_dist", reports.perh_dist),
            ("hazardous_asteroids", reports.hazardous_asteroids),

@@ -104,3 +104,13 @@ def feed_topic_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
 def feed_fetch_lag(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per requested day, how often and how late the feed was landed."""
     return feed.fetch_lag(feed.parse_pages(pages(spark, source_dir)))
+
+
+def object_return_visits(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every close approach of each object in time order, with the days since the one before."""
+    return feed.return_visits(_usable(spark, source_dir))
+
+
+def approach_forecast_drift(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the predicted miss distance of each object and day moved between fetches."""
+    return feed.forecast_drift(_usable(spark, source_dir))

@@ -7,6 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orbitlens.models import bodies
 from orbitlens.models import classifiers as clf
 from orbitlens.models import clustering
 from orbitlens.operators import cleaning, reports
@@ -143,3 +144,26 @@ def classification_study(spark: SparkSession, source_dir: str, sink=None) -> Dat
     sink.write(comparison, "model_comparison")
     sink.write(clustering.centres_table(spark, centres), "size_kmeans_centres")
     return sink.read(spark, "model_comparison")
+
+
+def missing_diameter_model(spark: SparkSession, source_dir: str, sink=None) -> DataFrame:
+    """A size for every body with a magnitude; the error on held-out bodies goes to ``diameter_error``."""
+    sink = _sink(spark, sink, "missing_diameter_model")
+    sink.write(bodies.complete_diameters(catalogue(spark, source_dir)), "completed_diameters")
+    sizes = sink.read(spark, "completed_diameters")
+    sink.write(bodies.diameter_error(sizes), "diameter_error")
+    return sizes
+
+
+def hazard_flag_model(spark: SparkSession, source_dir: str, sink=None) -> DataFrame:
+    """Hazard flags learned from orbit and magnitude.
+
+    Precision and recall on held-out bodies go to ``hazard_flag_metrics``, the flags of
+    bodies that have none to ``proposed_hazard_flags``.
+    """
+    sink = _sink(spark, sink, "hazard_flag_model")
+    sink.write(bodies.propose_hazard_flags(catalogue(spark, source_dir)), "hazard_flags")
+    flags = sink.read(spark, "hazard_flags")
+    sink.write(bodies.flag_metrics(flags), "hazard_flag_metrics")
+    sink.write(flags.filter("role = 'unlabelled'").select("id", "prediction"), "proposed_hazard_flags")
+    return flags

@@ -32,6 +32,7 @@ FEED_PAGE_SCHEMA = T.StructType([
 _APPROACH = T.StructType([
     T.StructField("close_approach_date", T.StringType()),
     T.StructField("close_approach_date_full", T.StringType()),
+    T.StructField("epoch_date_close_approach", T.LongType()),
     T.StructField("relative_velocity", T.StructType([T.StructField("kilometers_per_hour", T.StringType())])),
     T.StructField("miss_distance", T.StructType([T.StructField("kilometers", T.StringType())])),
 ])

@@ -41,8 +41,8 @@ def read_catalogue(spark: SparkSession, path: str, nan_as_null_values: bool = Tr
     that rejects nulls qualifies, since a NaN it lets through becomes null
     and fails the job's filter afterwards.
     """
-    schema = _declared_plus_extras(spark, path, fmt)
-    df = spark.read.schema(schema).format(fmt).load(path)
+    df = csv_scan(spark, path) if fmt == "csv" else \
+        spark.read.schema(_declared_plus_extras(spark, path, fmt)).format(fmt).load(path)
     if prefilter is not None:
         df = df.filter(prefilter)
     return nan_as_null(df) if nan_as_null_values else df
@@ -50,12 +50,20 @@ def read_catalogue(spark: SparkSession, path: str, nan_as_null_values: bool = Tr
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = CATALOGUE_SCHEMA,
              header: bool = True) -> DataFrame:
-    """Read a headed CSV extract; with ``schema=None`` types are inferred (one extra pass)."""
-    reader = spark.read.option("header", header)
+    """Read a headed CSV extract; with ``schema=None`` types are inferred (one extra pass).
+
+    Columns are found by their header; those that ``schema`` doesn't know come as text.
+    Quoted text may hold commas, doubled quotes and line breaks, so each file is read
+    by one task: deliver large extracts in many files.
+    """
+    reader = spark.read.option("header", header).option("multiLine", True).option("escape", '"')
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:
-        reader = reader.schema(schema).option("enforceSchema", False)
+        types = {f.name: f.dataType for f in schema.fields}
+        names = reader.csv(path).columns if header else schema.fieldNames()
+        reader = reader.schema(T.StructType([T.StructField(n, types.get(n, T.StringType())) for n in names]))
+        reader = reader.option("enforceSchema", not header)
     return reader.csv(path)
 
 
