@@ -65,18 +65,18 @@ def split_valid(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
 def class_code_coverage(df: DataFrame, classes: DataFrame) -> DataFrame:
     """Rows per code of the lookup, plus one 'unmatched' row (class null or unknown).
 
-    The catalogue is reduced to one row per class value before any join, so
-    the join sees distinct class values only.
+    The catalogue is read once and reduced to one row per class value before any join.
     """
-    counts = df.groupBy("class").agg(F.count(F.lit(1)).alias("n"))
     codes = classes.select("class", "class_name")
-    matched = (codes.join(counts, "class", "left")
-               .select("class", "class_name", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n_rows")))
-    unmatched = (counts.join(codes, "class", "left_anti")
-                 .agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"))
-                 .select(F.lit(None).cast("string").alias("class"),
-                         F.lit("unmatched").alias("class_name"), "n_rows"))
-    return matched.unionByName(unmatched)
+    known = codes.select("class", F.col("class").alias("code")).distinct()
+    counts = (df.groupBy("class").agg(F.count(F.lit(1)).alias("n")).join(known, "class", "left")
+              .groupBy("code", F.col("code").isNull().alias("other")).agg(F.sum("n").alias("n")))
+    rest = df.sparkSession.range(1).select(F.lit(None).cast("string").alias("class"), F.lit("unmatched").alias("class_name"),
+                                           F.lit(True).alias("listed_other"))
+    listed = codes.withColumn("listed_other", F.lit(False)).unionByName(rest)
+    same = (F.col("listed_other") == F.col("other")) & F.col("class").eqNullSafe(F.col("code"))
+    return listed.join(counts, same, "left").select(
+        "class", "class_name", F.coalesce("n", F.lit(0)).cast("long").alias("n_rows"))
 
 
 # Reference SQL.  Dedup reads the CTE ``cat`` (NaN as null); validation reads the raw table.

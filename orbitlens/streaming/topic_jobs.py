@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from orbitlens.operators.topic import (LATEST_FIELDS, RECORD_COLUMNS, RECORD_KEY, decode_messages,
                                        decoded_records, distinct_records, large_objects, latest_per_object, topic_tail)
 from orbitlens.sources.topic import read_topic_landing, stream_topic_landing
+from orbitlens.streaming.compaction import DAY, files_by_day, newest_copy, write_copy
 from orbitlens.streaming.epochs import (EPOCH, read_epochs, read_if_present, read_snapshot, run_available_now,
                                         write_epoch, write_snapshot)
 
@@ -75,15 +76,23 @@ def write_blocks(df: DataFrame, table: str, epoch_id: int) -> None:
 
 def read_blocks(spark: SparkSession, table: str, schema: T.StructType, blocks: list[int] | None = None,
                 before: int | None = None) -> DataFrame | None:
-    """Rows of the given offset blocks (all when None) from epochs before ``before``; None if absent."""
+    """Rows of the given offset blocks (all when None) from epochs before ``before``; None if absent.
+
+    What a compacted copy holds is read from there, unless ``before`` lies inside it.
+    """
     full = T.StructType(schema.fields + [T.StructField(BLOCK, T.LongType()), T.StructField(EPOCH, T.LongType())])
     path = table if blocks is None else f"{table}/{BLOCK}={{{','.join(str(b) for b in blocks)}}}"
     df = read_if_present(spark.read.schema(full).option("basePath", table), path)
-    if df is None:
-        return None
-    if before is not None:
+    if df is not None and before is not None:
         df = df.filter(F.col(EPOCH) < F.lit(int(before)))
-    return df.drop(BLOCK, EPOCH)
+    copy = newest_copy(spark, table)
+    if copy is None or (before is not None and before <= copy.through):
+        return None if df is None else df.drop(BLOCK, EPOCH)
+    held = spark.read.schema(T.StructType(schema.fields + [T.StructField(DAY, T.DateType())])).parquet(copy.path).drop(DAY)
+    if blocks:
+        held = held.filter(F.col("offset").between(min(blocks) * OFFSET_BLOCK, (max(blocks) + 1) * OFFSET_BLOCK - 1))
+        held = held.filter(_block().isin(blocks))
+    return held if df is None else held.unionByName(df.filter(F.col(EPOCH) > copy.through).drop(BLOCK, EPOCH))
 
 
 def _read_all(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -176,6 +185,23 @@ def record_ingest(spark: SparkSession, topic_path: str, root: str,
     return _run(spark, topic_path, root, None, max_files_per_trigger, source).table(spark)
 
 
+def compact_records(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
+    """Rewrite the record table of ``record_ingest`` in few files; per UTC day, its records and files before and after.
+
+    Takes all epochs up to ``through``, by default the newest.  While the stream
+    runs, name an epoch that it has finished.
+    """
+    table = f"{root}/records"
+    before = files_by_day(_read_all(spark, table, RECORD_SCHEMA)).select(DAY, F.col("n_files").alias("files_before")).collect()
+    epochs = spark.read.schema(f"{BLOCK} long, {EPOCH} long").parquet(table)
+    through = epochs.agg(F.max(EPOCH)).first()[0] if through is None else through
+    if through is not None:
+        write_copy(read_blocks(spark, table, RECORD_SCHEMA, before=through + 1), table, through, RECORD_KEY)
+    after = files_by_day(_read_all(spark, table, RECORD_SCHEMA)).withColumnRenamed("n_files", "files_after")
+    earlier = spark.createDataFrame(before, f"{DAY} date, files_before long").withColumnRenamed(DAY, "_day")
+    return after.join(earlier, F.col(DAY).eqNullSafe(F.col("_day"))).select(DAY, "n_records", "files_before", "files_after")
+
+
 def topic_tail_stream(spark: SparkSession, topic_path: str, root: str,
                       max_files_per_trigger: int | None = None, console: bool = False,
                       source: DataFrame | None = None) -> DataFrame:

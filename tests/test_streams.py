@@ -73,6 +73,30 @@ def test_ingest_restart_equals_batch_and_drops_replays(spark, topic_source):
     assert quarantined.select(*topic.RECORD_KEY).distinct().count() == undecodable
 
 
+def test_compaction_keeps_records_and_lets_the_stream_go_on(spark, topic_source):
+    files = split_landing(topic_source, 6, repeat_first=True)
+    folder = os.path.dirname(files[0])
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    land(files[:4])
+    old = topic_jobs.record_ingest(spark, folder, root, max_files_per_trigger=1)
+    before = rows(old)
+    report = topic_jobs.compact_records(spark, root).collect()
+    assert sum(r["n_records"] for r in report) == len(before)
+    assert all(r["files_after"] == 1 <= r["files_before"] for r in report)
+    assert max(r["files_before"] for r in report) > 1
+    assert_same_rows(rows(topic_jobs.RecordIntake(root).table(spark)), before, "compacted")
+    assert_same_rows(rows(old), before, "readers of the old table")
+    # The last file repeats records that only the copy is now read for.
+    land(files[4:])
+    got = topic_jobs.record_ingest(spark, folder, root, max_files_per_trigger=1)
+    expected = rows(topic.decoded_records(read_topic_landing(spark, topic_source)))
+    assert_same_rows(rows(got.select(*topic.RECORD_COLUMNS)), expected, "after compaction")
+    topic_jobs.compact_records(spark, root)
+    again = topic_jobs.compact_records(spark, root).collect()
+    assert all(r["files_before"] == r["files_after"] == 1 for r in again)
+    assert_same_rows(rows(topic_jobs.RecordIntake(root).table(spark).select(*topic.RECORD_COLUMNS)), expected, "again")
+
+
 def test_window_job_restart_equals_batch(spark, topic_source):
     files = split_landing(topic_source, 3, repeat_first=True)
     folder = os.path.dirname(files[0])
