@@ -23,11 +23,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orbitlens.llm.decontamination import slices
 from orbitlens.llm.tokens import encoder
 
 DIMENSIONS, BITS = 4, 10
 HASHED = 4096
 _BATCH_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -99,7 +101,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, key
     kind = source.schema["key"].dataType.simpleString()
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 0, _SLICE_BYTES)):
             yield pa.RecordBatch.from_arrays([pa.array(project(*encoder(tokenizer).encode(batch.column(0))).tolist()),
                                               batch.column(1)], ["point", "spread"])
 
@@ -115,7 +117,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 1024, key
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer)
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, 1, _SLICE_BYTES)):
             ids, bounds = known.encode(batch.column(1))
             at = curve_order(project(ids, bounds), centre, width) << 20 | batch.column(2).to_numpy()
             ids = ids.astype(known.id_type)
