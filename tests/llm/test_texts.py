@@ -146,6 +146,39 @@ def test_license_notices(spark, docs):
     assert licenses.find_licenses(docs).columns == [*docs.columns, "licenses"]
 
 
+def test_changed_and_repeated_license_notices(spark):
+    permission = next(t for n, t in licenses.TEMPLATES if n == "MIT" and t.startswith("Permission")).split()
+    short = "Released under the MIT License."
+    texts = [" ".join([*permission[:35], "quite", "freely", *permission[35:]]), f"{short} {short}\n{short}",
+             f"Sold under the old rules. {short}", f"under the {short} under the mit"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    got = {r.doc_id: r.licenses for r in licenses.find_licenses(table).collect()}
+    assert [[m.license for m in got[i]] for i in range(4)] == [["MIT"], ["MIT"] * 3, ["MIT"], ["MIT"]]
+    assert got[0][0].score > 0.95 and [m.score for i in (1, 2, 3) for m in got[i]] == [1.0] * 5
+
+
+def test_license_matches_equal_those_of_all_stretches(spark):
+    rng = np.random.default_rng(5)
+    templates = [("A", "a b a b c"), ("B", "b c d a"), ("C", "a b c d a b c a b d d c")]
+    texts = [" ".join(rng.choice(list("abcdx"), size, p=[.25, .25, .2, .2, .1])) for size in range(2, 62)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in licenses.find_licenses(table, templates=templates, least=0.7).collect():
+        words, options = row.text.split(), []
+        for name, template in templates:
+            wanted = Counter(zip(template.split(), template.split()[1:]))
+            for a in range(len(words) - 1):
+                for b in range(a + 2, len(words) + 1):
+                    own = Counter(zip(words[a:b], words[a + 1:b]))
+                    options.append((2 * (own & wanted).total() / (own.total() + wanted.total()), b - a, -a, name))
+        free, scores = np.ones(len(words), bool), []
+        for score, size, start, name in sorted(options, key=lambda o: (-o[0], -o[1], -o[2], o[3])):
+            if score >= 0.7 and free[-start:size - start].all():
+                free[-start:size - start] = False
+                scores.append((-start, size, name, score))
+        assert [(len(row.text[:m.start].split()), len(row.text[m.start:m.end].split()), m.license, m.score)
+                for m in row.licenses] == sorted(scores)
+
+
 def test_language_by_compression(spark, data_dir, docs):
     table = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet").select("doc_id", "text", "lang")
     learned = language.learn_languages(table.filter("doc_id % 5 != 0"))
