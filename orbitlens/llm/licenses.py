@@ -5,6 +5,7 @@ matches if the Dice coefficient of its word pairs and a template's is at least
 ``least``.  Every stretch counts, whatever stands in it or next to it: the best
 match of a text is taken first, then the best of what it leaves free, and so on.
 Stretches that hold too few of a template's pairs for that are not compared.
+Full licence texts quote notices, so notices are looked for in what they leave free.
 
 Defined results: a null or empty text, or one without a match, has an empty list;
 equal rows get equal results; other columns pass through.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from bisect import bisect
 from collections.abc import Iterator
+from functools import cached_property
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -22,33 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orbitlens.llm.decontamination import Words, slices
+from orbitlens.llm.license_templates import license_templates
 
 _SLICE_BYTES = 2 << 20
+#: Templates of so many word pairs are full texts, shorter ones notices.
+_FULL_TEXT = 90
 
-#: Notices by which works commonly state their licence, by SPDX identifier.
-TEMPLATES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
-                   "compliance with the License. You may obtain a copy of the License at "
-                   "http://www.apache.org/licenses/LICENSE-2.0"),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
-            "documentation files (the \"Software\"), to deal in the Software without restriction, including without "
-            "limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the "
-            "Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:"),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0-or-later", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                         "General Public License as published by the Free Software Foundation, either version 3 of the "
-                         "License, or (at your option) any later version."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-                     "that the following conditions are met:"),
-    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
-            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("Unlicense", "This is free and unencumbered software released into the public domain."),
-]
+#: Licence texts and notices with their SPDX identifiers.
+TEMPLATES = license_templates()
 
 
 class Hits:
@@ -59,12 +42,16 @@ class Hits:
     """
 
     def __init__(self, name: str, size: int, at: np.ndarray, pair: np.ndarray, wanted: np.ndarray):
-        self.name, self.size, self.at = name, size, at
-        order = np.argsort(pair, kind="stable")
-        rank = np.arange(len(order)) - wanted[order]
-        same = (rank >= 0) & (pair[order[np.maximum(rank, 0)]] == pair[order])
-        self.earlier = np.full(len(order), -1)
-        self.earlier[order[same]] = order[rank[same]]
+        self.name, self.size, self.at, self.pair, self.wanted = name, size, at, pair, wanted
+
+    @cached_property
+    def earlier(self) -> np.ndarray:
+        order = np.argsort(self.pair, kind="stable")
+        rank = np.arange(len(order)) - self.wanted[order]
+        same = (rank >= 0) & (self.pair[order[np.maximum(rank, 0)]] == self.pair[order])
+        out = np.full(len(order), -1)
+        out[order[same]] = order[rank[same]]
+        return out
 
     def ranges(self, text: np.ndarray, least: float) -> Iterator[tuple[int, int]]:
         """First and last hits of ranges, no wider than the template, where a match may start."""
@@ -96,11 +83,11 @@ def best_matches(ranges: list[tuple[Hits, int, int]], stop: int, least: float) -
     when its turn comes, so that most starts are never compared.
     """
     # Of equal scores the longest match counts, so ranges are looked into before a match is taken.
-    queue = [(-1.0, -stop, 0, i, first, last, -1) for i, (_, first, last) in enumerate(ranges)]
+    queue = [(hits.size < _FULL_TEXT, -1.0, -stop, 0, i, first, last, -1) for i, (hits, first, last) in enumerate(ranges)]
     heapify(queue)
     taken: list[tuple[int, int, float, str]] = []
     while queue:
-        bound, _, _, i, first, last, end = heappop(queue)
+        notice, bound, _, _, i, first, last, end = heappop(queue)
         hits = ranges[i][0]
         at = hits.at
         after = bisect(taken, (int(at[first]), stop))
@@ -110,27 +97,27 @@ def best_matches(ranges: list[tuple[Hits, int, int]], stop: int, least: float) -
         if not begin <= at[first] < free:
             first = max(first + 1, int(np.searchsorted(at, begin)))
             if first <= last:
-                heappush(queue, (bound, -stop, 0, i, first, last, -1))
+                heappush(queue, (notice, bound, -stop, 0, i, first, last, -1))
             continue
         if 0 <= end < free:
             taken.insert(after, (int(at[first]), end, -bound, hits.name))
             continue
         if at[last] >= free:
             cut = int(np.searchsorted(at, free))
-            heappush(queue, (bound, -stop, 0, i, cut, last, -1))
+            heappush(queue, (notice, bound, -stop, 0, i, cut, last, -1))
             last = cut - 1
         scores = hits.scores(first, min(free, int(at[last]) + hits.longest(least)))
         best = int(scores.argmax())
         if scores[best] >= least:
             end = int(at[first + best])
-            heappush(queue, (-float(scores[best]), int(at[first]) - end, int(at[first]), i, first, first, end))
+            heappush(queue, (notice, -float(scores[best]), int(at[first]) - end, int(at[first]), i, first, first, end))
         middle = (first + 1 + last) // 2
         for a, b in ((first + 1, middle), (middle + 1, last)):
             if a <= b:
                 # A later start shares no more pairs; only its stretch is shorter, by the distance at most.
                 most = float(scores[best]) * (1 + (at[b] - at[first]) * (2 - least) / (2 * hits.size)) + 1e-9
                 if most >= least:
-                    heappush(queue, (max(bound, -most), -stop, 0, i, a, b, -1))
+                    heappush(queue, (notice, max(bound, -most), -stop, 0, i, a, b, -1))
     return taken
 
 

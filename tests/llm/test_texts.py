@@ -157,6 +157,23 @@ def test_changed_and_repeated_license_notices(spark):
     assert got[0][0].score > 0.95 and [m.score for i in (1, 2, 3) for m in got[i]] == [1.0] * 5
 
 
+def test_license_versions_and_full_texts(spark):
+    free = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as " \
+           "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    notices = {
+        "GPL-2.0-or-later": free.format("program", "General", 2), "GPL-3.0-or-later": free.format("program", "General", 3),
+        "LGPL-2.1-or-later": free.format("library", "Lesser General", 2.1),
+        "AGPL-3.0-or-later": free.format("program", "Affero General", 3),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+                   "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "EPL-2.0": "SPDX-License-Identifier: EPL-2.0", "CC0-1.0": "SPDX-License-Identifier: CC0-1.0"}
+    texts = [(name, text) for name, text in licenses.TEMPLATES if len(text) > 600]
+    assert len(texts) > 20
+    rows = [*notices.items(), *((name, f"Copyright 2020 A. Writer\n\n{text}\nThe end.") for name, text in texts)]
+    for row in licenses.find_licenses(spark.createDataFrame(rows, "name string, text string")).collect():
+        assert [m.license for m in row.licenses] == [row.name]
+
+
 def test_license_matches_equal_those_of_all_stretches(spark):
     rng = np.random.default_rng(5)
     templates = [("A", "a b a b c"), ("B", "b c d a"), ("C", "a b c d a b c a b d d c")]
