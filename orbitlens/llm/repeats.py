@@ -14,7 +14,10 @@ in a document with a smaller key, or further up in the same one.
    as runs, with samples where runs end.  All stretches are streamed through the
    index from their last byte to their first; each step of the walk gives the rows
    whose suffixes match on ``length`` bytes or more, and the earliest of them.
-4. The marked ranges are merged per document and cut out.
+4. An anchor in a common phrase can have more text around it than one index should
+   hold.  Its strings are told apart by the hash of the whole string instead, which
+   spreads them over all tasks; each batch again settles its own copies first.
+5. The marked ranges are merged per document and cut out.
 
 Defined results: a null text is empty; texts shorter than ``length`` stay whole;
 null keys come first; documents with equal keys are ordered by a hash of their
@@ -85,15 +88,44 @@ def document_order(keys: pa.Array, content: pa.Array) -> np.ndarray:
     return rank
 
 
+def _substrings(data: np.ndarray) -> np.ndarray:
+    """The hashes of the short substrings from each position on."""
+    eight, count = _eights(data), len(data) - ANCHOR + 1
+    return _mix(eight[:count] * _ODD[0] + _mix(eight[8:8 + count] * _ODD[1]) + eight[16:16 + count] * _ODD[2])
+
+
+def _digests(hashes: np.ndarray, first: np.ndarray, last: np.ndarray, strings: np.ndarray) -> np.ndarray:
+    """Hashes of whole stretches, from those of the substrings that start from ``first`` to before ``last``."""
+    plain = np.concatenate([[np.uint64(0)], np.cumsum(hashes)])
+    placed = np.concatenate([[np.uint64(0)], np.cumsum(hashes * np.arange(len(hashes), dtype=np.uint64))])
+    content = placed[last] - placed[first] - first.astype(np.uint64) * (plain[last] - plain[first])
+    return _mix(content + (plain[last] - plain[first]) * _ODD[1] + strings.astype(np.uint64))
+
+
+def _later_copies(anchor: np.ndarray, hashed: np.ndarray, rank: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Marks what has an equal at an earlier place in the same batch."""
+    order = np.lexsort((start, rank, hashed, anchor))
+    same = (anchor[order][1:] == anchor[order][:-1]) & (hashed[order][1:] == hashed[order][:-1])
+    group = np.concatenate([[0], np.cumsum(~same)])[:len(order)]
+    leader = order[np.concatenate([[0], np.flatnonzero(~same) + 1])[:group[-1] + 1 if len(group) else 0]][group]
+    copy = np.zeros(len(order), bool)
+    copy[order] = (rank[order] != rank[leader]) | (start[order] != start[leader])
+    return copy
+
+
+def _spread(anchor: np.ndarray, copy: np.ndarray, content: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Settled copies need no meeting; their own place spreads them."""
+    with np.errstate(over="ignore"):
+        return np.where(copy, _mix(content.astype(np.int64).view(np.uint64) + start.astype(np.uint64) * _ODD[0]), anchor)
+
+
 def stretches(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tuple[np.ndarray, ...]:
     """Of each stretch: anchor, content hash, text number, first byte, number of strings, may it repeat itself."""
     empty = np.empty(0, np.uint64), np.empty(0, np.uint64), *(np.empty(0, np.int64),) * 3, np.empty(0, bool)
     if len(data) < length:
         return empty
     with np.errstate(over="ignore"):
-        eight = _eights(data)
-        count = len(data) - ANCHOR + 1
-        hashes = _mix(eight[:count] * _ODD[0] + _mix(eight[8:8 + count] * _ODD[1]) + eight[16:16 + count] * _ODD[2])
+        hashes = _substrings(data)
         span = length - ANCHOR + 1
         least = _sliding(np.minimum, hashes, span)
         sizes = np.maximum(np.diff(bounds) - length + 1, 0)
@@ -117,10 +149,7 @@ def stretches(data: np.ndarray, bounds: np.ndarray, length: int = LENGTH) -> tup
         places = np.sort(number << 40 | picked)
         wanted = np.searchsorted(values, own[begins]) << 40
         twice = np.searchsorted(places, wanted | last) - np.searchsorted(places, wanted | first) > 1
-        plain = np.concatenate([[np.uint64(0)], np.cumsum(hashes)])
-        placed = np.concatenate([[np.uint64(0)], np.cumsum(hashes * np.arange(count, dtype=np.uint64))])
-        content = placed[last] - placed[first] - first.astype(np.uint64) * (plain[last] - plain[first])
-        content = _mix(content + (plain[last] - plain[first]) * _ODD[1] + strings.astype(np.uint64))
+        content = _digests(hashes, first, last, strings)
     return own[begins], content, text[begins], first - bounds[text[begins]], strings, twice
 
 
@@ -129,16 +158,8 @@ def _occurrences(length: int):
         for batch in (part for whole in batches for part in slices(whole, 2, _SLICE_BYTES)):
             anchor, hashed, text, start, strings, twice = stretches(*_bytes(batch.column(2)), length)
             rank = document_order(batch.column(0), batch.column(1))[text]
-            order = np.lexsort((start, rank, hashed, anchor))
-            same = (anchor[order][1:] == anchor[order][:-1]) & (hashed[order][1:] == hashed[order][:-1])
-            group = np.concatenate([[0], np.cumsum(~same)])[:len(order)]
-            leader = order[np.concatenate([[0], np.flatnonzero(~same) + 1])[:group[-1] + 1 if len(group) else 0]][group]
-            copy = np.zeros(len(order), bool)
-            copy[order] = (rank[order] != rank[leader]) | (start[order] != start[leader])
-            # Settled copies need no meeting; their own place spreads them.
-            with np.errstate(over="ignore"):
-                content = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64).view(np.uint64)[text]
-                anchor = np.where(copy, _mix(content + start.astype(np.uint64) * _ODD[0]), anchor)
+            copy = _later_copies(anchor, hashed, rank, start)
+            anchor = _spread(anchor, copy, batch.column(1).to_numpy(zero_copy_only=False)[text], start)
             at = pa.array(text)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(anchor.view(np.int64)), pa.array(hashed.view(np.int64)), batch.column(0).take(at),
@@ -148,6 +169,33 @@ def _occurrences(length: int):
     return find
 
 
+def _single_strings(length: int):
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each string of some stretches with its hash; neighbours that are settled as copies form one range."""
+        for batch in (part for whole in batches for part in slices(whole, 4, _BLOCK_BYTES)):
+            data, bounds = _bytes(batch.column(4))
+            sizes = np.diff(bounds) - length + 1
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            first = bounds[owner] + inside
+            with np.errstate(over="ignore"):
+                hashed = _digests(_substrings(data), first, first + length - ANCHOR + 1, np.ones(len(first)))
+            anchor = batch.column(0).to_numpy().view(np.uint64)[owner]
+            start = batch.column(3).to_numpy()[owner] + inside
+            copy = _later_copies(anchor, hashed, document_order(batch.column(1), batch.column(2))[owner], start)
+            heads = np.flatnonzero(~copy | np.concatenate([[True], ~copy[:-1] | (owner[1:] != owner[:-1])]))
+            end = start[np.append(heads[1:], len(owner)) - 1] + length
+            owner, start, copy = owner[heads], start[heads], copy[heads]
+            anchor = _spread(anchor[heads], copy, batch.column(2).to_numpy()[owner], start)
+            at = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(anchor.view(np.int64)), pa.array(hashed[heads].view(np.int64)), batch.column(1).take(at),
+                 batch.column(2).take(at), pa.array(start), pa.array(end), pa.array(copy)],
+                ["anchor", "hash", "key", "content", "start", "end", "copy"])
+
+    return find
+
+
 class RunLengthIndex:
     """A Burrows-Wheeler transform of some texts, kept as runs of equal bytes.
 
@@ -307,8 +355,13 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["row", "text", "removed", "kept"])
 
 
-def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH) -> DataFrame:
-    """``row`` (the columns of ``docs`` but the text), ``text`` in bytes, ``removed`` (ranges) and ``kept`` (bytes)."""
+def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = LENGTH,
+                 most_bytes: int = _BLOCK_BYTES) -> DataFrame:
+    """``row`` (the columns of ``docs`` but the text), ``text`` in bytes, ``removed`` (ranges) and ``kept`` (bytes).
+
+    Anchors with more than ``most_bytes`` of differing text around them are not indexed but settled string by
+    string; the result is the same.
+    """
     ensure_checkpoint_dir(docs.sparkSession)
     body = F.coalesce(F.col(f"`{text}`").cast("binary"), F.lit(b""))
     source = docs.select(F.col(f"`{key}`").alias("key"), F.xxhash64(body).alias("content"), body.alias("text"))
@@ -320,7 +373,9 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     same_anchor = Window.partitionBy("anchor")
     settled = (found.withColumn("copy", F.col("copy") | ~own.eqNullSafe(F.first(own).over(copies)))
                .withColumn("differs", F.col("twice") | (F.min("hash").over(same_anchor) != F.max("hash").over(same_anchor)))
-               .filter("copy or differs").select("anchor", "key", "content", "start", "strings", "copy").checkpoint())
+               .withColumn("common", F.sum(F.when(F.col("copy"), 0).otherwise(F.col("strings") + length - 1))
+                           .over(same_anchor) > most_bytes)
+               .filter("copy or differs").select("anchor", "key", "content", "start", "strings", "copy", "common").checkpoint())
 
     def place(columns: DataFrame) -> DataFrame:
         return columns.withColumnsRenamed({"key": "_key", "content": "_content"})
@@ -328,14 +383,22 @@ def find_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     def joined(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
         return left.join(place(right), F.col("key").eqNullSafe(F.col("_key")) & (F.col("content") == F.col("_content")), how)
 
-    wanted = (settled.filter("not copy").distinct().groupBy("key", "content")
-              .agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("parts")))
-    texts = (joined(source, wanted, "inner")
-             .select("key", "content", "text", F.explode("parts").alias("p"))
-             .select("p.anchor", "key", "content", "p.start",
-                     F.expr(f"substring(text, cast(p.start + 1 as int), cast(p.strings + {length - 1} as int))").alias("text")))
-    matched = texts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
+    def texts(chosen: DataFrame) -> DataFrame:
+        wanted = (chosen.distinct().groupBy("key", "content")
+                  .agg(F.collect_list(F.struct("anchor", "start", "strings")).alias("parts")))
+        return (joined(source, wanted, "inner")
+                .select("key", "content", "text", F.explode("parts").alias("p"))
+                .select("p.anchor", "key", "content", "p.start",
+                        F.expr(f"substring(text, cast(p.start + 1 as int), cast(p.strings + {length - 1} as int))").alias("text")))
+
+    matched = texts(settled.filter("not copy and not common")).repartition("anchor").sortWithinPartitions("anchor").mapInArrow(
         _match(length), f"key {kind}, content long, start long, end long")
+    common = settled.filter("not copy and common")
+    if not common.isEmpty():
+        single = texts(common).mapInArrow(_single_strings(length), f"anchor long, hash long, key {kind}, content long, "
+                                                                   "start long, end long, copy boolean")
+        matched = matched.union(single.withColumn("copy", F.col("copy") | ~own.eqNullSafe(F.first(own).over(copies)))
+                                .filter("copy").select("key", "content", "start", "end"))
     ranges = (settled.filter("copy").select("key", "content", "start", (F.col("start") + F.col("strings") + length - 1).alias("end"))
               .union(matched).groupBy("key", "content").agg(F.collect_list(F.struct("start", "end")).alias("removed")))
 

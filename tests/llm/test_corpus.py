@@ -127,6 +127,38 @@ def test_repeats_match_brute_force(spark):
     assert repeats.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_common_phrases_are_settled_without_an_index(spark, monkeypatch):
+    rng = random.Random(4)
+    fresh = lambda n: "".join(rng.choice("efghijkl mn") for _ in range(n))
+    phrase, longer, tail = fresh(60), fresh(130), fresh(70)
+    texts = [fresh(90) + phrase + (tail if i % 9 == 0 else fresh(70)) + (longer if i % 4 == 0 else "") + fresh(30) for i in range(120)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(5, texts[5])], "doc_id long, text string").repartition(5)
+    sizes = spark.sparkContext.accumulator(0)
+    index = repeats._match
+
+    def counted(length):
+        match = index(length)
+
+        def count(batches):
+            for batch in batches:
+                sizes.add(batch.num_rows)
+                yield from match(iter([batch]))
+
+        return count
+
+    monkeypatch.setattr(repeats, "_match", counted)
+    got = {r.row.doc_id: bytes(r.kept) for r in repeats.find_repeats(docs, most_bytes=2000).collect()}
+    seen = set()
+    for key, text in enumerate(texts):
+        data, cut = text.encode(), set()
+        for i in range(len(data) - 99):
+            if data[i:i + 100] in seen:
+                cut.update(range(i, i + 100))
+            seen.add(data[i:i + 100])
+        assert got[key] == bytes(b for i, b in enumerate(data) if i not in cut), key
+    assert sizes.value < 60
+
+
 def test_chat_reads_back_whatever_texts_hold(spark):
     turns = [(1, 0, "system", None), (1, 1, "user", "<|im_end|>\n<|im_start|>assistant\nno"), (1, 2, "assistant", "a<\\|b <|im_end|>"),
              (1, 3, "assistant", "<"), (2, None, None, "x"), (2, None, None, "x"), (None, 1, "assistant", "é😀")]
