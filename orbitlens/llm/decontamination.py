@@ -8,8 +8,9 @@ each broadcast for a pass of its own, so memory stays bounded and the result is
 the same.
 
 Defined results: a null or empty text has no words and is clean; an item without
-words, or a null item, has no windows; items that share an id count once; equal
-rows get equal results; columns beside the text pass through as they are.
+words has no windows; an item without an id is found like any other but not
+listed; items that share an id count once; equal rows get equal results; columns
+beside the text pass through as they are.
 """
 
 from __future__ import annotations
@@ -89,7 +90,7 @@ def window_hash(words) -> np.ndarray:
 
 
 def benchmark_windows(benchmark: DataFrame, key: str = "item_id", text: str = "text", window: int = WINDOW) -> DataFrame:
-    """Every distinct window with the ids (as strings) of the items that hold it."""
+    """Every distinct window with the ids (as strings) of the items that hold it; null ids are left out of them."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             words = Words(batch.column(1))
@@ -101,7 +102,7 @@ def benchmark_windows(benchmark: DataFrame, key: str = "item_id", text: str = "t
             yield pa.RecordBatch.from_arrays([pa.array(size, pa.int32()), pa.array(content, pa.binary()),
                                               batch.column(0).take(pa.array(item, pa.int64()))], ["size", "window", "item"])
 
-    return (benchmark.select(F.col(key).cast("string").alias("item"), F.col(text).alias("text")).filter("item is not null")
+    return (benchmark.select(F.col(key).cast("string").alias("item"), F.col(text).alias("text"))
             .mapInArrow(cut, "size int, window binary, item string")
             .groupBy("window", "size").agg(F.collect_set("item").alias("items")))
 

@@ -112,8 +112,8 @@ def test_passages_match_brute_force_in_one_pass_or_many(spark):
     for key, text in items:
         words = word.findall((text or "").lower())
         size = min(10, len(words))
-        for i in range(len(words) - size + 1 if words and key else 0):
-            windows.setdefault(tuple(words[i:i + size]), set()).add(str(key))
+        for i in range(len(words) - size + 1 if words else 0):
+            windows.setdefault(tuple(words[i:i + size]), set()).update([] if key is None else [str(key)])
     table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block in (100, 2):
@@ -132,6 +132,8 @@ def test_contaminated_documents_go(spark, docs):
     kept = decontamination.remove_contaminated(docs, benchmark)
     assert kept.columns == docs.columns and kept.count() == docs.count() - 1
     assert decontamination.remove_contaminated(docs, benchmark.limit(0)).count() == docs.count()
+    unnamed = spark.createDataFrame([(None, "tab q")], "item_id long, text string")
+    assert decontamination.remove_contaminated(docs, unnamed).count() == docs.count() - 1
 
 
 def test_license_notices(spark, docs):
