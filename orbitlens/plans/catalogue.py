@@ -44,11 +44,14 @@ def catalogue_ingest(spark: SparkSession, source_dir: str, sink=None) -> DataFra
     return sink.read(spark, "catalogue")
 
 
-def catalogue_csv_load(spark: SparkSession, csv_path: str, sink=None) -> DataFrame:
-    """Headed CSV files as the typed table that the other jobs read from the sink's folder."""
+def catalogue_csv_load(spark: SparkSession, csv_path: str, sink=None, multi_line: bool = True) -> DataFrame:
+    """Headed CSV files as the typed table that the other jobs read from the sink's folder.
+
+    Turn ``multi_line`` off for files without line breaks inside quotes, so that Spark can split them.
+    """
     sink = _sink(spark, sink, "catalogue_csv_load")
     name = f"{CATALOGUE}.parquet"
-    sink.write(read_catalogue(spark, csv_path, fmt="csv"), name)
+    sink.write(read_catalogue(spark, csv_path, fmt="csv", multi_line=multi_line), name)
     return sink.read(spark, name)
 
 

@@ -28,7 +28,7 @@ def nan_as_null(df: DataFrame) -> DataFrame:
 
 
 def read_catalogue(spark: SparkSession, path: str, nan_as_null_values: bool = True,
-                   fmt: str = "parquet", prefilter: Column | None = None) -> DataFrame:
+                   fmt: str = "parquet", prefilter: Column | None = None, multi_line: bool = True) -> DataFrame:
     """Read the catalogue extract with the declared schema.
 
     Every row is kept, repeats included.  With ``nan_as_null_values`` (the
@@ -40,8 +40,10 @@ def read_catalogue(spark: SparkSession, path: str, nan_as_null_values: bool = Tr
     keep every row the job's own filter keeps: a comparison or null test
     that rejects nulls qualifies, since a NaN it lets through becomes null
     and fails the job's filter afterwards.
+
+    ``multi_line`` is for CSV files, see ``csv_scan``.
     """
-    df = csv_scan(spark, path) if fmt == "csv" else \
+    df = csv_scan(spark, path, multi_line=multi_line) if fmt == "csv" else \
         spark.read.schema(_declared_plus_extras(spark, path, fmt)).format(fmt).load(path)
     if prefilter is not None:
         df = df.filter(prefilter)
@@ -49,14 +51,15 @@ def read_catalogue(spark: SparkSession, path: str, nan_as_null_values: bool = Tr
 
 
 def csv_scan(spark: SparkSession, path: str, schema: T.StructType | None = CATALOGUE_SCHEMA,
-             header: bool = True) -> DataFrame:
+             header: bool = True, multi_line: bool = True) -> DataFrame:
     """Read a headed CSV extract; with ``schema=None`` types are inferred (one extra pass).
 
     Columns are found by their header; those that ``schema`` doesn't know come as text.
     Quoted text may hold commas, doubled quotes and line breaks, so each file is read
-    by one task: deliver large extracts in many files.
+    by one task.  With ``multi_line`` off, for extracts without line breaks inside
+    quotes, large files are split among tasks.
     """
-    reader = spark.read.option("header", header).option("multiLine", True).option("escape", '"')
+    reader = spark.read.option("header", header).option("multiLine", multi_line).option("escape", '"')
     if schema is None:
         reader = reader.option("inferSchema", True)
     else:

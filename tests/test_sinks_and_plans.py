@@ -49,6 +49,20 @@ def test_csv_round_trip_with_declared_schema(spark, data_dir, tmp_path):
     assert back.exceptAll(cat).count() == 0 and cat.exceptAll(back).count() == 0
 
 
+def test_one_csv_file_is_split_unless_quotes_may_hold_line_breaks(spark, tmp_path):
+    path = str(tmp_path / "one")
+    spark.range(20000).selectExpr("concat('a, \"', id, '\"') AS full_name", "id AS h").coalesce(1).write.option(
+        "header", True).option("escape", '"').csv(path)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        whole, split = csv_scan(spark, path, schema=None), csv_scan(spark, path, schema=None, multi_line=False)
+        assert whole.rdd.getNumPartitions() == 1 < split.rdd.getNumPartitions()
+        assert split.count() == 20000 and split.exceptAll(whole).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_top_k_has_no_single_partition_exchange_over_the_table(spark, data_dir):
     p = plan(jobs.largest_asteroids(spark, os.path.join(data_dir, "sf0.01")))
     assert "TakeOrderedAndProject" in p
