@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlens.llm import decontamination, language, licenses, packing, quality, repeats, simhash, token_files, warc
+from orbitlens.llm import collocations, decontamination, language, licenses, packing, quality, repeats, simhash, token_files, warc
 from orbitlens.session import ensure_checkpoint_dir, fresh_dir
 
 
@@ -77,6 +77,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), F.col("language.lang").alias("lang_pred"), "language.score", "language.reliable")
 
 
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The strongest collocations of each language of the corpus."""
+    return collocations.collocations(table(spark, folder, "documents"))
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names, with the likeness to the closest template."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
