@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlens.llm import collocations, decontamination, language, licenses, packing, quality, repeats, simhash, token_files, warc
+from orbitlens.llm import collocations, decontamination, language, licenses, overlap, packing, quality, repeats, simhash, token_files, warc
 from orbitlens.session import ensure_checkpoint_dir, fresh_dir
 
 
@@ -82,6 +82,12 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     return collocations.collocations(table(spark, folder, "documents"))
 
 
+def overlapping_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share most of their four-word shingles."""
+    return overlap.group_by_overlap(table(spark, folder, "documents")).withColumnRenamed("key", "doc_id").select(
+        "doc_id", "n_shingles", "component_id")
+
+
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
     """The licences that each document names, with the likeness to the closest template."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
