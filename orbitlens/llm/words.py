@@ -12,7 +12,10 @@ SLICE_BYTES = 4 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], text: int, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``size`` bytes of text; a longer text comes alone."""
+    """The same rows in batches of at most ``size`` bytes of text; a longer text comes alone.
+
+    Each batch has buffers of its own, as some kernels read past the offset of a slice.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -21,7 +24,7 @@ def slices(batches: Iterator[pa.RecordBatch], text: int, size: int = SLICE_BYTES
         while first < batch.num_rows:
             before = ends[first - 1] if first else 0
             last = max(first + 1, int(np.searchsorted(ends, before + size, side="right")))
-            yield batch.slice(first, last - first)
+            yield batch.take(pa.array(np.arange(first, last)))
             first = last
 
 
