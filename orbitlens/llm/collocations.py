@@ -28,12 +28,13 @@ from pyspark.sql import functions as F
 
 from orbitlens.llm.tries import Trie
 from orbitlens.llm.words import slices, split_words
-from orbitlens.session import ensure_checkpoint_dir
+from orbitlens.session import ensure_checkpoint_dir, fresh_dir
 
 LONGEST = 5
 _CUTS = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ,;:!?\n\x0b\x0c\r", b"abcdefghijklmnopqrstuvwxyz.........")
 _BITS = 24
 _PHRASES_PER_TRIE = 1 << 20
+_ROW = 64
 _PLACES = [f"w{i}" for i in range(LONGEST)]
 
 
@@ -82,51 +83,87 @@ def _in(bitmap: np.ndarray, h: np.ndarray) -> np.ndarray:
     return (bitmap[h >> 6 & len(bitmap) - 1] >> (h & 63) & 1).astype(bool)
 
 
-def _seen(coded: DataFrame, frequent: np.ndarray, pairs: np.ndarray | None, least: int) -> DataFrame:
-    """Pairs of frequent words, or longer phrases of frequent pairs, that may occur ``least`` times."""
+def _pair_hash(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """40 bits for two symbols in a row; another pair with the same bits only adds to the count."""
+    return (first ^ second << 1) & (1 << 40) - 1
+
+
+def _safe_places(symbols: np.ndarray, codes: np.ndarray, frequent: np.ndarray) -> np.ndarray:
+    """True where a frequent word is followed by another one."""
+    safe = ((symbols != 0) & _in(frequent, symbols))[codes]
+    return safe[:-1] & safe[1:]
+
+
+def _frequent_pairs(coded: DataFrame, frequent: np.ndarray, least: int) -> DataFrame:
+    """Hashes ``h`` of the pairs of frequent words that may occur ``least`` times."""
+    known = coded.sparkSession.sparkContext.broadcast(frequent)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for symbols, codes in _texts(batches):
+            place = np.flatnonzero(_safe_places(symbols, codes, known.value))
+            numbers, distinct = pd.factorize(codes[place].astype(np.int64) << 32 | codes[place + 1])
+            h = _pair_hash(symbols[distinct >> 32], symbols[distinct & (1 << 32) - 1])
+            yield pa.RecordBatch.from_arrays([pa.array(h), pa.array(np.bincount(numbers, minlength=len(h)))], ["h", "n"])
+
+    found = coded.select("codes", "words.symbol").mapInArrow(find, "h long, n long")
+    return found.groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select("h")
+
+
+def _candidates(coded: DataFrame, frequent: np.ndarray, pairs: np.ndarray, least: int) -> DataFrame:
+    """Phrases of two words or more, all of frequent pairs, that occur ``least`` times."""
     known = coded.sparkSession.sparkContext.broadcast((frequent, pairs))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, pairs = known.value
         for symbols, codes in _texts(batches):
-            safe = ((symbols != 0) & _in(frequent, symbols))[codes]
-            linked = safe[:-1] & safe[1:]
-            if pairs is not None:
-                linked[linked] = _in(pairs, symbols[codes[:-1][linked]] ^ symbols[codes[1:][linked]] << 1)
+            linked = _safe_places(symbols, codes, frequent)
+            linked[linked] = _in(pairs, _pair_hash(symbols[codes[:-1][linked]], symbols[codes[1:][linked]]))
             place, size = np.flatnonzero(linked), 2
             phrase = codes[place].astype(np.int64)
             while len(place):
                 # Equal phrases have equal numbers of their start and equal last words.
                 phrase, distinct = pd.factorize(phrase << 32 | codes[place + size - 1])
-                if size > 2 or pairs is None:
-                    first = np.empty(len(distinct), np.int64)
-                    first[phrase] = place
-                    columns = [symbols[codes[first + i]] if i < size else np.zeros(len(first), np.int64)
-                               for i in range(2 if pairs is None else LONGEST)]
-                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.bincount(phrase))],
-                                                     [*_PLACES[:len(columns)], "n"])
-                if pairs is None or size == LONGEST:
+                first = np.empty(len(distinct), np.int64)
+                first[phrase] = place
+                columns = [symbols[codes[first + i]] if i < size else np.zeros(len(first), np.int64) for i in range(LONGEST)]
+                yield pa.RecordBatch.from_arrays([*map(pa.array, columns), pa.array(np.bincount(phrase))], [*_PLACES, "n"])
+                if size == LONGEST:
                     break
                 on = place + size - 1 < len(linked)
                 on[on] = linked[place[on] + size - 1]
                 place, phrase, size = place[on], phrase[on], size + 1
 
-    places = _PLACES[:2 if pairs is None else LONGEST]
-    found = coded.select("codes", "words.symbol").mapInArrow(find, ", ".join(f"{c} long" for c in [*places, "n"]))
-    return found.groupBy(places).agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select(places)
+    found = coded.select("codes", "words.symbol").mapInArrow(find, ", ".join(f"{c} long" for c in [*_PLACES, "n"]))
+    return found.groupBy(_PLACES).agg(F.sum("n").alias("n")).filter(F.col("n") >= least).select(_PLACES)
 
 
 def _counted(coded: DataFrame, phrases: np.ndarray) -> DataFrame:
-    """The number of occurrences of each of these phrases."""
+    """The number of occurrences of each of these phrases.
+
+    Tasks hand on their counts in rows of ``_ROW`` phrases, so that the sums
+    over all tasks need one key for many phrases.
+    """
     trie = coded.sparkSession.sparkContext.broadcast(Trie(phrases))
+    sums = [f"n{i}" for i in range(_ROW)]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = sum(trie.value.count(*text) for text in _texts(batches))
         if np.ndim(total):
-            yield pa.RecordBatch.from_arrays([*map(pa.array, trie.value.phrases.T.copy()), pa.array(total)], [*_PLACES, "n"])
+            rows = np.append(total, np.zeros(-len(total) % _ROW, np.int64)).reshape(-1, _ROW)
+            some = np.flatnonzero(rows.any(axis=1))
+            yield pa.RecordBatch.from_arrays([pa.array(some), *map(pa.array, rows[some].T.copy())], ["row", *sums])
+
+    def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, *counts = [c.to_numpy() for c in batch.columns]
+            at = (row[:, None] * _ROW + np.arange(_ROW)).ravel()
+            n = np.stack(counts, axis=1).ravel() if len(row) else at
+            at, n = at[n > 0], n[n > 0]
+            yield pa.RecordBatch.from_arrays([*map(pa.array, trie.value.phrases[at].T.copy()), pa.array(n)], [*_PLACES, "n"])
 
-    found = coded.select("codes", "words.symbol").mapInArrow(count, ", ".join(f"{c} long" for c in [*_PLACES, "n"]))
-    return found.groupBy(_PLACES).agg(F.sum("n").alias("n"))
+    found = coded.select("codes", "words.symbol").mapInArrow(count, ", ".join(f"{c} long" for c in ["row", *sums]))
+    total = found.groupBy("row").agg(*[F.sum(c).alias(c) for c in sums])
+    return total.mapInArrow(name, ", ".join(f"{c} long" for c in [*_PLACES, "n"]))
 
 
 def frequent_phrases(docs: DataFrame, least: int = 100, text: str = "text", lang: str = "lang") -> tuple[DataFrame, DataFrame]:
@@ -136,15 +173,16 @@ def frequent_phrases(docs: DataFrame, least: int = 100, text: str = "text", lang
     has ``symbol``, ``lang``, ``word`` and ``n``.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    coded = docs.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).mapInArrow(
-        _code, "codes binary, words array<struct<lang:string,word:string,symbol:long,n:long>>").checkpoint()
+    folder = fresh_dir(docs.sparkSession, "word-numbers")
+    docs.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).mapInArrow(
+        _code, "codes binary, words array<struct<lang:string,word:string,symbol:long,n:long>>").write.option(
+        "compression", "zstd").parquet(folder)
+    coded = docs.sparkSession.read.parquet(folder)
     words = (coded.select(F.explode("words").alias("w")).select("w.*").filter("symbol != 0")
              .groupBy("symbol", "lang", "word").agg(F.sum("n").alias("n")).checkpoint())
     single = words.filter(F.col("n") >= least)
     frequent = _bitmap(single.select(F.col("symbol").alias("h")))
-    pairs = _seen(coded, frequent, None, least).checkpoint()
-    longer = _seen(coded, frequent, _bitmap(pairs.select(F.expr("w0 ^ shiftleft(w1, 1)").alias("h"))), least)
-    candidates = pairs.select("*", *[F.lit(0).cast("long").alias(c) for c in _PLACES[2:]]).union(longer).checkpoint()
+    candidates = _candidates(coded, frequent, _bitmap(_frequent_pairs(coded, frequent, least)), least).checkpoint()
     tries = -(-candidates.count() * 5 // (4 * _PHRASES_PER_TRIE))
     phrases = single.select(F.array("symbol").alias("phrase"), "n")
     for part in range(tries):
