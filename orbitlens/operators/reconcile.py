@@ -42,3 +42,26 @@ SELECT CAST(coalesce(f.ts, t.ts) AS DATE) AS approach_date, count(f.ts) AS n_fee
        count(*) FILTER (WHERE f.ts IS NOT NULL AND t.ts IS NOT NULL) AS n_both
 FROM feed_side f FULL JOIN topic_side t ON f.asteroid_name = t.asteroid_name AND f.ts = t.ts
 GROUP BY 1"""
+
+
+# Four digits, a space and two capitals, then digits or none, alone in round brackets.
+DESIGNATION_PATTERN = r"\(([0-9]{4} [A-Z]{2}[0-9]*)\)"
+
+
+def cross_reference(catalogue: DataFrame, listed: DataFrame, records: DataFrame) -> DataFrame:
+    """One row per provisional designation in any source, with its smallest ids and its rows in each source.
+
+    Names are reduced to counts per designation in each source first, so an
+    object with a large share of the records is one row per task afterwards.
+    """
+    none = F.lit(None).cast("string")
+    sources = ((catalogue, "full_name", F.col("id"), none), (listed, "name", none, F.col("object_id")), (records, "asteroid_name", none, none))
+    parts = []
+    for place, (rows, name, catalogue_id, feed_id) in enumerate(sources):
+        counts = [F.lit(int(place == i)).cast("long").alias(c) for i, c in enumerate(("n_catalogue_rows", "n_feed_listings", "n_topic_records"))]
+        parts.append(rows.select(F.regexp_extract(name, DESIGNATION_PATTERN, 1).alias("designation"),
+                                 catalogue_id.alias("catalogue_id"), feed_id.alias("feed_id"), *counts))
+    found = parts[0].union(parts[1]).union(parts[2]).filter("designation != ''")
+    return found.groupBy("designation").agg(
+        F.min("catalogue_id").alias("catalogue_id"), F.min("feed_id").alias("feed_id"),
+        *[F.sum(c).alias(c) for c in ("n_catalogue_rows", "n_feed_listings", "n_topic_records")])

@@ -11,7 +11,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orbitlens.operators import cleaning, profile, quality, reports
+from orbitlens.operators import cleaning, families, profile, quality, reports, solutions
 from orbitlens.operators.reports import size_order
 from orbitlens.operators.windows import trailing_stats
 from orbitlens.session import fresh_dir
@@ -245,3 +245,28 @@ def orbit_class_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per class code: rows, bodies, NEOs, PHAs and mean orbital elements."""
     classes = read_orbit_classes(spark, table_path(source_dir, ORBIT_CLASSES))
     return quality.orbit_class_summary(catalogue(spark, source_dir), classes)
+
+
+def diameter_unit_repair(spark: SparkSession, source_dir: str, sink=None) -> DataFrame:
+    """The catalogue in one unit as ``catalogue_repaired``, the changed rows with their old values as ``repairs``."""
+    sink = _sink(spark, sink, "diameter_unit_repair")
+    repaired = solutions.repaired_diameters(catalogue(spark, source_dir))
+    values = {"repaired_diameter": "diameter", "repaired_sigma": "diameter_sigma"}
+    sink.write(repaired.drop("in_metres", *values.values()).withColumnsRenamed(values), "catalogue_repaired")
+    sink.write(repaired.filter("in_metres").select("id", *values.values(), *values), "repairs")
+    return repaired.filter("diameter is not null").select("id", "diameter", "in_metres", *values)
+
+
+def catalogue_solution_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """From which epoch to which each orbit solution of a body held, and what it changed."""
+    return solutions.solution_history(catalogue(spark, source_dir))
+
+
+def catalogue_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows, bodies and hazardous bodies per class, brightness and size, with all subtotals."""
+    return solutions.catalogue_cube(catalogue(spark, source_dir))
+
+
+def orbit_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Families of bodies on similar orbits, as many as the catalogue holds."""
+    return families.orbit_families(catalogue(spark, source_dir))

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orbitlens.operators import feed
+from orbitlens.operators import feed, intime
 from orbitlens.plans.catalogue import _sink
 from orbitlens.sources.feed import fetch_window, read_feed_pages
 from orbitlens.sources.landing import FEED_PAGES, table_path
@@ -114,3 +114,24 @@ def object_return_visits(spark: SparkSession, source_dir: str) -> DataFrame:
 def approach_forecast_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far the predicted miss distance of each object and day moved between fetches."""
     return feed.forecast_drift(_usable(spark, source_dir))
+
+
+def concurrent_approaches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per close approach, how many others pass within an hour of it."""
+    return intime.concurrent_approaches(approach_record_dedup(spark, source_dir))
+
+
+def topic_record_last_listing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each topic record with what the feed last said about its object before."""
+    from orbitlens.plans.topic import records
+    return intime.last_listings(records(spark, source_dir), _records_with_fetch(spark, source_dir))
+
+
+def object_cross_reference(spark: SparkSession, source_dir: str, sink=None) -> DataFrame:
+    """Bodies by provisional designation across catalogue, feed and topic, written as ``cross_reference``."""
+    from orbitlens.operators.reconcile import cross_reference
+    from orbitlens.plans.catalogue import catalogue
+    from orbitlens.plans.topic import records
+    sink = _sink(spark, sink, "object_cross_reference")
+    sink.write(cross_reference(catalogue(spark, source_dir), feed_objects(spark, source_dir), records(spark, source_dir)), "cross_reference")
+    return sink.read(spark, "cross_reference")

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orbitlens.session import fresh_dir
-from orbitlens.sources.landing import FEED_PAGES, TOPIC_RECORDS, table_path
-from orbitlens.streaming import feed_jobs, topic_jobs
+from orbitlens.sources.landing import FEED_PAGES, HOURLY_LANDINGS, TOPIC_RECORDS, table_path
+from orbitlens.streaming import corrections, feed_jobs, summary_jobs, topic_jobs
 
 
 def _root(spark: SparkSession, work_dir: str | None, name: str) -> str:
@@ -103,3 +103,28 @@ def object_latest_approach_upsert(spark: SparkSession, source_dir: str, work_dir
 def late_record_drop(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
     """Records that a 10-minute watermark drops because their five-minute window was closed."""
     return topic_jobs.late_record_report(spark, _topic(source_dir), _root(spark, work_dir, "late_record_drop"))
+
+
+def large_approach_window_corrections(spark: SparkSession, source_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Window means of large objects as first published, and each correction by late records."""
+    return corrections.corrected_window_means(spark, table_path(source_dir, HOURLY_LANDINGS),
+                                              _root(spark, work_dir, "large_approach_window_corrections"))
+
+
+def approach_distance_rollup(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                             source: DataFrame | None = None) -> DataFrame:
+    """Miss distances and objects per day, month and in all, from stored summaries of days."""
+    return summary_jobs.distance_rollup_stream(spark, _topic(source_dir), _root(spark, work_dir, "approach_distance_rollup"), source=source)
+
+
+def object_message_bursts(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                          source: DataFrame | None = None) -> DataFrame:
+    """Bursts of topic records about one object, less than ten minutes apart."""
+    return summary_jobs.message_burst_stream(spark, _topic(source_dir), _root(spark, work_dir, "object_message_bursts"), source=source)
+
+
+def feed_publish_check(spark: SparkSession, source_dir: str, work_dir: str | None = None,
+                       source: DataFrame | None = None) -> DataFrame:
+    """For every listed object, the topic records within a day of the fetch."""
+    return summary_jobs.publish_check_stream(spark, table_path(source_dir, FEED_PAGES), _topic(source_dir),
+                                             _root(spark, work_dir, "feed_publish_check"), source=source)

@@ -9,6 +9,7 @@ CATALOGUE = "sbdb_catalogue"
 ORBIT_CLASSES = "orbit_class_codes"
 FEED_PAGES = "feed_pages"
 TOPIC_RECORDS = "approach_messages"
+HOURLY_LANDINGS = "approach_landings"
 
 # Landed bytes that one micro-batch takes; a backlog is worked off in several.
 BATCH_BYTES = 16 << 30

@@ -162,7 +162,7 @@ class RecordIntake:
         return _read_all(spark, self.quarantine, QUARANTINE_SCHEMA)
 
 
-def _run(spark: SparkSession, topic_path: str, root: str, handle: Callable[[DataFrame, int], None] | None,
+def run_intake(spark: SparkSession, topic_path: str, root: str, handle: Callable[[DataFrame, int], None] | None,
          max_files_per_trigger: int | None, source: DataFrame | None = None) -> RecordIntake:
     intake = RecordIntake(root, whole=handle is None)
 
@@ -182,7 +182,7 @@ def _run(spark: SparkSession, topic_path: str, root: str, handle: Callable[[Data
 def record_ingest(spark: SparkSession, topic_path: str, root: str,
                   max_files_per_trigger: int | None = None, source: DataFrame | None = None) -> DataFrame:
     """Typed record table, one row per record; undecodable ones go to ``root/quarantine``."""
-    return _run(spark, topic_path, root, None, max_files_per_trigger, source).table(spark)
+    return run_intake(spark, topic_path, root, None, max_files_per_trigger, source).table(spark)
 
 
 def compact_records(spark: SparkSession, root: str, through: int | None = None) -> DataFrame:
@@ -234,7 +234,7 @@ def large_object_stream(spark: SparkSession, topic_path: str, root: str, min_m:
     def handle(fresh: DataFrame, epoch_id: int) -> None:
         write_epoch(large_objects(fresh, min_m).select(*LARGE_COLUMNS), out, epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
+    run_intake(spark, topic_path, root, handle, max_files_per_trigger, source)
     schema = T.StructType([RECORD_SCHEMA[c] for c in LARGE_COLUMNS])
     return read_epochs(spark, out, schema)
 
@@ -273,7 +273,7 @@ def windowed_mean_stream(spark: SparkSession, topic_path: str, root: str, time_c
                            *keys, "n_records", "sum_diameter"))
         _merge_snapshot(spark, table, schema, partial, group, ["n_records", "sum_diameter"], epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
+    run_intake(spark, topic_path, root, handle, max_files_per_trigger, source)
     snap = read_snapshot(spark, table, schema)
     return snap.select(*group, "n_records", (F.col("sum_diameter") / F.col("n_records")).alias("avg_diameter"))
 
@@ -296,7 +296,7 @@ def hourly_hazard_stream(spark: SparkSession, topic_path: str, root: str,
         _merge_snapshot(spark, table, schema, partial, ["window_start"],
                         ["n_records", "n_hazardous", "n_unknown"], epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
+    run_intake(spark, topic_path, root, handle, max_files_per_trigger, source)
     return read_snapshot(spark, table, schema)
 
 
@@ -321,7 +321,7 @@ def latest_approach_upsert(spark: SparkSession, topic_path: str, root: str,
                   .select("asteroid_name", *[F.col(f"_b.{c}").alias(c) for c in LATEST_FIELDS], "n_records"))
         write_snapshot(merged, table, epoch_id)
 
-    _run(spark, topic_path, root, handle, max_files_per_trigger, source)
+    run_intake(spark, topic_path, root, handle, max_files_per_trigger, source)
     return read_snapshot(spark, table, LATEST_SCHEMA)
 
 
