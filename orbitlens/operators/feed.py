@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orbitlens.functions.values import approach_time, decimal_or_null, midpoint_diameter, strict_json, utc_date
-from orbitlens.schemas import APPROACH_RECORD_FIELDS, FEED_DOCUMENT_SCHEMA, FEED_OBJECTS_SCHEMA
+from orbitlens.schemas import APPROACH_RECORD_FIELDS, FEED_APPROACH_SCHEMA, FEED_DOCUMENT_SCHEMA, FEED_OBJECT_SCHEMA
 
 RECORD_COLUMNS = ("page_id", "date_key", "position", *APPROACH_RECORD_FIELDS)
 
@@ -48,15 +48,21 @@ def page_quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def explode_objects(usable: DataFrame, keep=()) -> DataFrame:
-    """One row per array element under each date key, with ``obj`` the element."""
+    """One row per array element under each date key, with ``obj`` the element.
+
+    Elements are parsed one by one, and so are their approaches: one that isn't
+    an object has null fields and leaves its neighbours whole.
+    """
     listed = usable.select("page_id", *keep, F.explode("doc.near_earth_objects").alias("_key", "_text"))
     # The parser would take a single object for a list of one.
-    objects = F.when(F.ltrim("_text").startswith("["), F.from_json("_text", FEED_OBJECTS_SCHEMA))
-    by_key = listed.withColumn("_objs", objects)
-    return by_key.select(
+    elements = F.when(F.ltrim("_text").startswith("["), F.from_json("_text", "array<string>"))
+    by_element = listed.select(
         "page_id", *keep,
         F.to_date(F.try_to_timestamp(F.col("_key"), F.lit("yyyy-MM-dd"))).alias("date_key"),
-        F.posexplode("_objs").alias("position", "obj"))
+        F.posexplode(elements).alias("position", "_element"))
+    parsed = by_element.withColumn("obj", F.from_json("_element", FEED_OBJECT_SCHEMA)).drop("_element")
+    approaches = F.transform("obj.close_approach_data", lambda a: F.from_json(a, FEED_APPROACH_SCHEMA))
+    return parsed.withColumn("obj", F.col("obj").withField("close_approach_data", approaches))
 
 
 def feed_objects(usable: DataFrame) -> DataFrame:

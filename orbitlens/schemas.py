@@ -3,6 +3,12 @@ document and the approach topic.  Jobs read with these instead of inferring."""
 
 from pyspark.sql import types as T
 
+
+def columns(**types: type[T.DataType]) -> T.StructType:
+    """A schema of nullable columns."""
+    return T.StructType([T.StructField(name, kind()) for name, kind in types.items()])
+
+
 # The catalogue extract's 32 columns, in landing order.
 CATALOGUE_COLUMNS = [
     ("id", T.StringType()), ("spkid", T.LongType()), ("full_name", T.StringType()),
@@ -29,7 +35,7 @@ FEED_PAGE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-_APPROACH = T.StructType([
+FEED_APPROACH_SCHEMA = T.StructType([
     T.StructField("close_approach_date", T.StringType()),
     T.StructField("close_approach_date_full", T.StringType()),
     T.StructField("epoch_date_close_approach", T.LongType()),
@@ -45,9 +51,9 @@ FEED_OBJECT_SCHEMA = T.StructType([
     T.StructField("name", T.StringType()),
     T.StructField("estimated_diameter", T.StructType([T.StructField("meters", _RANGE)])),
     T.StructField("is_potentially_hazardous_asteroid", T.BooleanType()),
-    T.StructField("close_approach_data", T.ArrayType(_APPROACH)),
+    # Approaches stay text here, so that an odd one doesn't void the others.
+    T.StructField("close_approach_data", T.ArrayType(T.StringType())),
 ])
-FEED_OBJECTS_SCHEMA = T.ArrayType(FEED_OBJECT_SCHEMA)
 # A feed response with the list under each date key as text; the corrupt-record column
 # receives the text of bodies that are not JSON objects of this shape.
 FEED_DOCUMENT_SCHEMA = T.StructType([

@@ -13,16 +13,16 @@ from pyspark.sql import types as T
 from orbitlens.operators.bursts import join_bursts, message_bursts
 from orbitlens.operators.feed import approach_records, parse_pages, usable_pages
 from orbitlens.operators.intime import published_listings, unlisted_records
-from orbitlens.operators.sketches import SUMMARY, daily_summaries, distance_rollup, merged
+from orbitlens.operators.sketches import SUMMARY_SCHEMA, daily_summaries, distance_rollup, merged
 from orbitlens.operators.topic import RECORD_KEY
+from orbitlens.schemas import columns
 from orbitlens.sources.feed import stream_feed_pages
 from orbitlens.streaming.epochs import read_epochs, read_snapshot, run_available_now, write_epoch, write_snapshot
 from orbitlens.streaming.topic_jobs import record_ingest, run_intake
 
-SUMMARY_SCHEMA = T.StructType.fromDDL(SUMMARY)
-BURST_SCHEMA = T.StructType.fromDDL("asteroid_name string, burst_start timestamp, burst_end timestamp, n_records long")
-LISTING_SCHEMA = T.StructType.fromDDL("page_id long, asteroid_name string, fetched_at timestamp")
-UNLISTED_SCHEMA = T.StructType.fromDDL("topic string, partition int, offset long, timestamp timestamp, asteroid_name string")
+BURST_SCHEMA = columns(asteroid_name=T.StringType, burst_start=T.TimestampType, burst_end=T.TimestampType, n_records=T.LongType)
+LISTING_SCHEMA = columns(page_id=T.LongType, asteroid_name=T.StringType, fetched_at=T.TimestampType)
+UNLISTED_SCHEMA = columns(topic=T.StringType, partition=T.IntegerType, offset=T.LongType, timestamp=T.TimestampType, asteroid_name=T.StringType)
 
 
 def distance_rollup_stream(spark: SparkSession, topic_path: str, root: str, max_files_per_trigger: int | None = None,

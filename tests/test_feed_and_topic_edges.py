@@ -210,3 +210,18 @@ def test_broken_date_keys_and_trailing_text(spark):
     assert [r.ok for r in read] == [True, True] + [False] * 6
     row = spark.createDataFrame([("12.5\n", "12.5")], "a string, b string").select(decimal_or_null("a"), decimal_or_null(F.col("b"))).first()
     assert tuple(row) == (None, 12.5)
+
+
+def test_odd_list_elements_cost_only_themselves(spark):
+    from orbitlens.operators import feed
+    from orbitlens.schemas import FEED_PAGE_SCHEMA
+
+    a = '{"id": "1", "name": "A", "close_approach_data": [{"close_approach_date_full": "2024-Mar-01 10:00"}, 5]}'
+    b = '{"id": "2", "name": "B", "estimated_diameter": 7, "close_approach_data": []}'
+    body = '{"near_earth_objects": {"2024-03-01": [' + a + ', 5, null, ' + b + ']}}'
+    pages = spark.createDataFrame([(1, None, None, 200, body)], FEED_PAGE_SCHEMA)
+    usable = feed.usable_pages(feed.parse_pages(pages))
+    got = {r.position: (r.object_id, r.name, r.n_approaches) for r in feed.feed_objects(usable).collect()}
+    assert got == {0: ("1", "A", 2), 1: (None, None, None), 2: (None, None, None), 3: ("2", "B", 0)}
+    assert [r.close_approach_date_time for r in feed.approach_records(usable).orderBy("position").collect()] == [
+        "2024-Mar-01 10:00", None, None, None]
