@@ -6,7 +6,7 @@ a GNU licence alone doesn't allow later versions, so it counts as that version o
 
 from __future__ import annotations
 
-from pathlib import Path
+from importlib import resources
 
 _NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
@@ -76,8 +76,11 @@ def _creative_commons_notices(terms: str, name: str) -> list[tuple[str, str]]:
 
 def license_templates() -> list[tuple[str, str]]:
     """Identifier and wording of every full text, notice and identifier tag."""
-    texts = [(path.stem, path.read_text(encoding="utf-8"))
-             for path in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))]
+    # Package resources are found in a zip file too.
+    files = resources.files(__package__).joinpath("license_texts").iterdir()
+    texts = sorted((file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files if file.name.endswith(".txt"))
+    if not texts:
+        raise FileNotFoundError("the package lacks its licence texts")
     notices = [*_NOTICES, *(n for own in _GNU for n in _gnu_notices(*own)),
                *(n for own in _CREATIVE_COMMONS.items() for n in _creative_commons_notices(*own))]
     tags = [(name, f"SPDX-License-Identifier: {name}") for name in sorted({name for name, _ in texts + notices})]

@@ -424,6 +424,12 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", len
             .select(*[F.col("_left").alias(c) if c == text else F.col(f"row.`{c}`") for c in docs.columns]))
 
 
+# In bytes read as Latin-1: a first byte without all that belong to it, and a later one without its first.
+_CUT_CHARACTER = (r"[\xC2-\xDF](?![\x80-\xBF])|[\xE0-\xEF][\x80-\xBF]?(?![\x80-\xBF])|[\xF0-\xF4][\x80-\xBF]{0,2}(?![\x80-\xBF])|"
+                  r"(?<![\xC2-\xF4])(?<![\xE0-\xF4][\x80-\xBF])(?<![\xF0-\xF4][\x80-\xBF]{2})[\x80-\xBF]")
+
+
 def _valid(content: Column) -> Column:
     """Text from bytes, without the remains of characters that were cut."""
-    return F.regexp_replace(F.make_valid_utf8(content.cast("string")), "�", "")
+    whole = F.regexp_replace(F.decode(content, "ISO-8859-1"), _CUT_CHARACTER, "")
+    return F.make_valid_utf8(F.encode(whole, "ISO-8859-1").cast("string"))
