@@ -3,9 +3,9 @@
 A benchmark item is known by its windows of ten words.  The windows of the whole
 benchmark form a hash set that is broadcast; each document's word windows are
 hashed as numpy arrays and looked up in it, and every hit is then compared word
-for word.  A benchmark whose windows exceed ``block_windows`` is taken in blocks,
-each broadcast for a pass of its own, so memory stays bounded and the result is
-the same.
+for word.  A benchmark whose windows exceed ``block_windows`` is taken in blocks.  Each
+is broadcast for a pass of its own, whose result is written before the next block
+is fetched, so only one block is in memory at a time and the result is the same.
 
 Defined results: a null or empty text has no words and is clean; an item without
 words has no windows; an item without an id is found like any other but not
@@ -145,6 +145,9 @@ def _scan(docs: DataFrame, benchmark: DataFrame, text: str, item_key: str = "ite
         known = spark.sparkContext.broadcast(
             ({bytes(r.window): r.items for r in part}, sorted({r.size for r in part})))
         out = out.mapInArrow(_scanner(known), out.schema)
+        if block + 1 < blocks:
+            out = out.checkpoint()
+            known.unpersist()
     return out
 
 
