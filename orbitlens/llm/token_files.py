@@ -33,6 +33,10 @@ from orbitlens.session import ensure_checkpoint_dir
 
 MAGIC = b"TIDS"
 _BATCH_BYTES = 8 << 20
+_INDEX_ROWS = 1 << 16
+_FETCHED = 4096
+#: What a task needs to know of a shard to read from it.
+_SHARD = [("path", pa.string()), ("dictionary", pa.string()), ("start", pa.int64())]
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str, text: str = "text", sample_docs: int = 1000,
@@ -125,35 +129,97 @@ def read_token_files(shards: DataFrame, key_type: T.DataType | str = "long") ->
     ``start`` counts the ids of all documents before it; ``ids`` holds unsigned
     32-bit little-endian integers.
     """
-    kind = key_type if isinstance(key_type, str) else key_type.simpleString()
-
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in (row for batch in batches for row in batch.to_pylist()):
-            with reader(shard["dictionary"]) as file:
-                content = file.read()
-            frames = zstandard.ZstdDecompressor(dict_data=_dictionary(content))
-            with reader(shard["path"]) as file:
-                end = file.size() - 45
-                file.seek(end)
-                tail = file.read()
-                if tail[40:44] != MAGIC or tail[8:40] != hashlib.sha256(content).digest():
-                    raise ValueError(f"{shard['path']} is damaged or needs another dictionary")
-                length = int(np.frombuffer(tail[:8], np.uint64)[0])
-                file.seek(end - length)
-                index = pa.ipc.open_stream(file.read(length)).read_all().combine_chunks()
-                size, count = index["size"].to_numpy(), index["n_tokens"].to_numpy()
-                start = shard["start"] + np.cumsum(count) - count
-                # Blocks of documents with so many ids that a batch stays small.
-                block = np.cumsum(count) * 4 // _BATCH_BYTES
-                cuts = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1, [len(size)]])
-                file.seek(0)
-                for a, b in zip(cuts, cuts[1:]):
-                    ids = [np.frombuffer(frames.decompress(file.read(int(n))), f"<u{tail[44]}").astype("<u4").tobytes()
-                           for n in size[a:b]]
-                    yield pa.RecordBatch.from_arrays(
-                        [index["key"].slice(a, b - a).combine_chunks(), pa.array(start[a:b]), pa.array(count[a:b]),
-                         pa.array(ids, pa.binary())], ["key", "start", "n_tokens", "ids"])
+            with _Shard(shard) as own:
+                yield from own.documents(np.arange(len(own.size)))
 
     # A given number of tasks, since the few bytes of this table would else all go to one.
     tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return shards.repartition(tasks, "shard").mapInArrow(read, f"key {kind}, start long, n_tokens long, ids binary")
+    return shards.repartition(tasks, "shard").mapInArrow(read, _documents_schema(key_type))
+
+
+def read_documents(shards: DataFrame, wanted: DataFrame, key: str = "doc_id", key_type: T.DataType | str = "long") -> DataFrame:
+    """The documents whose keys are in ``wanted``, in the form of ``read_token_files``.
+
+    Only the index of each shard is read, and then the frames of these documents.
+    Keys that no shard holds give no row, repeated keys count once, and documents
+    that share a key all come; a null key finds nothing.
+    """
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in (row for batch in batches for row in batch.to_pylist()):
+            with _Shard(shard) as own:
+                keys, count = own.keys, len(own.size)
+            for at in range(0, count, _INDEX_ROWS):
+                part = keys.slice(at, _INDEX_ROWS)
+                yield pa.RecordBatch.from_arrays(
+                    [part, pa.array(np.arange(at, at + len(part))), *(pa.array([shard[c]] * len(part), t) for c, t in _SHARD)],
+                    ["key", "number", *(c for c, _ in _SHARD)])
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            with _Shard(row) as own:
+                yield from own.documents(np.sort(np.array(row["numbers"], np.int64)))
+
+    kind = _type_name(key_type)
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = shards.repartition(tasks, "shard").mapInArrow(
+        entries, f"key {kind}, number long, path string, dictionary string, start long")
+    keys = wanted.select(F.col(f"`{key}`").cast(kind).alias("key")).distinct()
+    # A task fetches some thousand neighbouring documents, however many of a shard are wanted.
+    found = (index.join(keys, "key", "left_semi")
+             .groupBy("path", "dictionary", "start", F.floor(F.col("number") / _FETCHED).alias("part"))
+             .agg(F.collect_list("number").alias("numbers")).repartition(tasks, "path", "part"))
+    return found.mapInArrow(fetch, _documents_schema(key_type))
+
+
+def _type_name(key_type: T.DataType | str) -> str:
+    return key_type if isinstance(key_type, str) else key_type.simpleString()
+
+
+def _documents_schema(key_type: T.DataType | str) -> str:
+    return f"key {_type_name(key_type)}, start long, n_tokens long, ids binary"
+
+
+class _Shard:
+    """An open shard and its index; ``row`` has the ``path``, ``dictionary`` and ``start`` of it."""
+
+    def __init__(self, row: dict):
+        self._row = row
+
+    def __enter__(self) -> _Shard:
+        with reader(self._row["dictionary"]) as file:
+            content = file.read()
+        self._frames = zstandard.ZstdDecompressor(dict_data=_dictionary(content))
+        self._open = reader(self._row["path"])
+        self._file = self._open.__enter__()
+        end = self._file.size() - 45
+        self._file.seek(end)
+        tail = self._file.read()
+        if tail[40:44] != MAGIC or tail[8:40] != hashlib.sha256(content).digest():
+            raise ValueError(f"{self._row['path']} is damaged or needs another dictionary")
+        length = int(np.frombuffer(tail[:8], np.uint64)[0])
+        self._file.seek(end - length)
+        index = pa.ipc.open_stream(self._file.read(length)).read_all().combine_chunks()
+        self._width = tail[44]
+        self.keys = pa.concat_arrays(index["key"].chunks)
+        self.offset, self.size, self.count = (index[c].to_numpy() for c in ("offset", "size", "n_tokens"))
+        self.start = self._row["start"] + np.cumsum(self.count) - self.count
+        return self
+
+    def __exit__(self, *error) -> None:
+        self._open.__exit__(*error)
+
+    def documents(self, numbers: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """The documents at these places of the shard, in blocks with so many ids that a batch stays small."""
+        block = np.cumsum(self.count[numbers]) * 4 // _BATCH_BYTES
+        for part in np.split(numbers, np.flatnonzero(np.diff(block)) + 1):
+            yield pa.RecordBatch.from_arrays(
+                [self.keys.take(pa.array(part)), pa.array(self.start[part]), pa.array(self.count[part]),
+                 pa.array([self._ids(i) for i in part], pa.binary())], ["key", "start", "n_tokens", "ids"])
+
+    def _ids(self, number: int) -> bytes:
+        if self._file.tell() != self.offset[number]:
+            self._file.seek(int(self.offset[number]))
+        frame = self._file.read(int(self.size[number]))
+        return np.frombuffer(self._frames.decompress(frame), f"<u{self._width}").astype("<u4").tobytes()
