@@ -28,14 +28,20 @@ _LETTER = regex.compile(r"\p{L}")
 
 def learn_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_texts: int = 150,
                     sample_chars: int = 300) -> dict[str, bytes]:
-    """Dictionary content per language, from the start of up to ``sample_texts`` of its texts.
+    """Dictionary content per language, from excerpts of up to ``sample_texts`` of its texts.
 
-    Rows without text or language are left out.  The texts are picked by a hash of
-    their content, so the same corpus gives the same dictionaries.
+    Each text gives one excerpt of ``sample_chars`` characters, from a place set by
+    a hash of the whole text, so a common opening doesn't stand for a language.
+    Equal excerpts count once.  Which ones are taken is set by their hash, so the
+    same corpus gives the same dictionaries.  Rows without text or language are
+    left out.
     """
-    pick = Window.partitionBy("lang").orderBy("place", "text")
-    rows = (labelled.select(F.col(lang).alias("lang"), F.lower(F.substring(text, 1, sample_chars)).alias("text"))
-            .filter("lang is not null and text is not null").withColumn("place", F.xxhash64("text"))
+    pick = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
+    body = F.col(f"`{text}`")
+    places = F.greatest(F.length(body) - sample_chars, F.lit(0)) + 1
+    excerpt = F.substring(body, F.pmod(F.xxhash64(body), places).cast("int") + 1, F.lit(sample_chars))
+    rows = (labelled.select(F.col(f"`{lang}`").alias("lang"), F.lower(excerpt).alias("text"))
+            .filter("lang is not null and text is not null").distinct()
             .withColumn("n", F.row_number().over(pick)).filter(F.col("n") <= sample_texts).collect())
     texts: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda r: (r.lang, r.n)):
