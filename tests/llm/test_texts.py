@@ -104,6 +104,32 @@ def test_token_files_round_trip(spark, docs, tmp_path):
     assert token_files.read_token_files(empty).count() == 0
 
 
+def test_single_documents_are_read_without_the_others(spark, docs, tmp_path):
+    shards = token_files.write_token_files(docs, str(tmp_path), tokenizer("word_bpe_49k.json"), end_id=1)
+    whole = {(r.key, r.start): r for r in token_files.read_token_files(shards).collect()}
+    wanted = spark.createDataFrame([(4, 0), (9, 0), (9, 1), (16, 0), (99, 0), (None, 0)], "doc_id long, key int")
+    expected = sorted((r for r in whole.values() if r.key in (4, 9, 16)), key=lambda r: r.start)
+    assert sorted(token_files.read_documents(shards, wanted).collect(), key=lambda r: r.start) == expected and len(expected) == 4
+    # All frames but the wanted ones are overwritten.
+    for shard in shards.collect():
+        with token_files._Shard(shard.asDict()) as own:
+            others = [(int(a), int(n)) for key, a, n in zip(own.keys.to_pylist(), own.offset, own.size) if key not in (4, 9, 16)]
+        with open(shard.path, "r+b") as file:
+            for at, size in others:
+                file.seek(at)
+                file.write(bytes(size))
+    assert sorted(token_files.read_documents(shards, wanted).collect(), key=lambda r: r.start) == expected
+    assert token_files.read_documents(shards.limit(0), wanted).count() == 0
+
+
+def test_a_common_opening_does_not_stand_for_a_language(spark):
+    opening = "all rights reserved " * 20
+    rows = [(opening + f"{word} " * 400, word) for word in ("uno", "dos", "tres")] * 3 + [(None, "uno"), ("x", None)]
+    learned = language.learn_languages(spark.createDataFrame(rows, "text string, lang string"), sample_chars=100)
+    assert {k: len(v) <= 100 for k, v in learned.items()} == {"uno": True, "dos": True, "tres": True}
+    assert sum(k.encode() in v for k, v in learned.items()) >= 2
+
+
 def test_passages_match_brute_force_in_one_pass_or_many(spark):
     docs = ["a b c", "", None, "x Y z the quick brown fox jumps over it 7 é q", "Fox", "b c", "a-b-c b c a b"]
     items = [(1, "b c"), (2, "FOX"), (3, None), (3, "y z the quick brown fox jumps over it 7 é"), (None, "a"), (4, "--")]
@@ -117,7 +143,9 @@ def test_passages_match_brute_force_in_one_pass_or_many(spark):
     table = spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     for block in (100, 2):
-        for row in decontamination.find_passages(table, benchmark, block_windows=block).collect():
+        found = decontamination.find_passages(table, benchmark, block_windows=block)
+        assert found._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+        for row in found.collect():
             words, hit, found = word.findall((row.text or "").lower()), set(), set()
             for w, holders in windows.items():
                 for i in range(len(words) - len(w) + 1):
