@@ -3,8 +3,8 @@
 *Bringing documents together.*  Shingles are hashed, and the range of hashes is
 cut into parts, half as many again as two linked sets of this size may have
 differences.  Then some parts are equal in both, and of those a few come early in
-the order of their hashes.  So a document only emits that many parts, and is left
-out if too few of them occur elsewhere.  Documents that share a part are
+any common order.  So a document only emits that many parts, those with the most
+shingles first, and is left out if too few of them occur elsewhere.  Documents that share a part are
 candidates for each other, and their connected components are closed under links.
 Parts, unlike single shingles, don't bring documents together that only have a
 common passage.
@@ -93,7 +93,9 @@ class Signatures:
             need = 3 if parts >= 16 else 1
             part = (hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
             first = np.flatnonzero(np.append(True, part[1:] != part[:-1]))
-            content = np.sort(_mixed(np.add.reduceat(hashes, first) + (part[first] + np.uint64(level << 40)) * _ODD[0]))
+            content = _mixed(np.add.reduceat(hashes, first) + (part[first] + np.uint64(level << 40)) * _ODD[0])
+            # Documents with a common passage rarely agree on parts of many shingles.
+            content = content[np.lexsort((content, -np.diff(np.append(first, size))))]
             if len(content) - apart < need:
                 # Too many empty parts: all are emitted, and two such sets meet by a single shingle.
                 alone = True
