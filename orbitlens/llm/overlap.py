@@ -214,12 +214,13 @@ def group_by_overlap(docs: DataFrame, shingle: int = 4, percent: int = 85, key:
 
     marked = source.mapInArrow(take, f"key {kind}, n long, content binary, need long, signatures array<long>").checkpoint()
     distinct = marked.filter("n > 0").groupBy("content").agg(F.min("key").alias("node"))
+    # Key and signatures alone, so that both uses of them share one shuffle.
     emitted = (marked.filter("size(signatures) > 0").join(distinct.select(F.col("node").alias("key")), "key", "left_semi")
-               .select(F.col("key").alias("node"), "n", "need", F.explode("signatures").alias("s")))
+               .select(F.col("key").alias("node"), F.explode("signatures").alias("s")))
     shared = emitted.groupBy("s").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last").drop("last")
-    met = (emitted.join(shared, "s").groupBy("node").agg(
-        F.max("n").alias("n"), F.min("need").alias("need"), F.count("*").alias("times"), F.collect_set("hub").alias("hubs"))
-        .filter("times >= need").checkpoint())
+    needs = marked.groupBy(F.col("key").alias("node")).agg(F.max("n").alias("n"), F.min("need").alias("need"))
+    met = (emitted.join(shared, "s").groupBy("node").agg(F.count("*").alias("times"), F.collect_set("hub").alias("hubs"))
+           .join(needs, "node").filter("times >= need").checkpoint())
     near = connected_components(met.select(F.col("node").alias("a"), F.explode("hubs").alias("b")))
     members = met.select("node", "n").join(near, "node", "left").select("node", "n", F.coalesce("root", "node").alias("group"))
     groups = (members.groupBy("group").agg(F.min("node").alias("pivot"), F.count("*").alias("size"),
