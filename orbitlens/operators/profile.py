@@ -1,10 +1,8 @@
 """Column profiles: counts, nulls, moments, extremes and quartiles per column.
 
 Counts, moments and extremes of every column come from one wide aggregation
-(one scan, a one-row shuffle).  Exact quartiles use
-``quantiles.exact_quantiles`` over the numeric columns in long form; the
-approximate profile takes sketch quartiles in the wide aggregation and
-distinct-count sketches grouped by column in long form.
+(one scan, a one-row shuffle).  Quartiles, exact or from sketches, and distinct
+counts are grouped by column over the table in long form.
 """
 
 from __future__ import annotations
@@ -15,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from orbitlens.operators.quantiles import MIN_ACCURACY, accuracy_for, exact_quantiles
+from orbitlens.operators.quantiles import approximate, exact_quantiles, sketches
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType,
            T.DecimalType)
@@ -28,8 +26,7 @@ def _is_numeric(field: T.StructField) -> bool:
     return isinstance(field.dataType, NUMERIC)
 
 
-def _wide_stats(df: DataFrame, fields: Sequence[T.StructField], approx: bool,
-                accuracy: int, rsd: float) -> DataFrame:
+def _wide_stats(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, f in enumerate(fields):
         c = F.col(f"`{f.name}`")
@@ -38,88 +35,52 @@ def _wide_stats(df: DataFrame, fields: Sequence[T.StructField], approx: bool,
             x = c.cast("double")
             aggs += [F.avg(x).alias(f"mean{i}"), F.stddev_samp(x).alias(f"sd{i}"),
                      F.min(x).alias(f"min{i}"), F.max(x).alias(f"max{i}")]
-            if approx:
-                aggs.append(F.percentile_approx(x, list(QUARTILES), accuracy).alias(f"q{i}"))
     return df.agg(*aggs)
 
 
-def _rows_from_wide(wide: DataFrame, fields: Sequence[T.StructField], approx: bool) -> DataFrame:
-    null_d = F.lit(None).cast("double")
-    structs = []
-    for i, f in enumerate(fields):
-        numeric = _is_numeric(f)
-        parts = [
-            F.lit(f.name).alias("column_name"),
-            F.lit(f.dataType.simpleString()).alias("data_type"),
-            F.col("__rows").alias("n_rows"),
-            F.col(f"n{i}").alias("n_null"),
-            (F.col(f"mean{i}") if numeric else null_d).alias("mean"),
-            (F.col(f"sd{i}") if numeric else null_d).alias("stddev"),
-            (F.col(f"min{i}") if numeric else null_d).alias("min"),
-            (F.col(f"q{i}")[0] if numeric and approx else null_d).alias("q1"),
-            (F.col(f"q{i}")[1] if numeric and approx else null_d).alias("median"),
-            (F.col(f"q{i}")[2] if numeric and approx else null_d).alias("q3"),
-            (F.col(f"max{i}") if numeric else null_d).alias("max"),
-            F.lit(i).alias("position"),
-        ]
-        structs.append(F.struct(*parts))
-    return wide.select(F.explode(F.array(*structs)).alias("r")).select("r.*")
-
-
 def to_long(df: DataFrame, columns: Sequence[str], name: str = "column_name",
             value: str = "value") -> DataFrame:
     """Numeric columns unpivoted to (name, value double) rows."""
+    if not columns:
+        return df.sparkSession.createDataFrame([], f"{name} string, {value} double")
     casted = df.select(*[F.col(f"`{c}`").cast("double").alias(c) for c in columns])
     return casted.unpivot([], list(columns), name, value)
 
 
-def column_profile(df: DataFrame, columns: Sequence[str] | None = None,
-                   accuracy: int | None = None) -> DataFrame:
-    """One row per column with exact statistics and exact lower quartiles.
+def _stats(df: DataFrame, fields: Sequence[T.StructField]) -> DataFrame:
+    """One row per column with its exact statistics, from one aggregate fetched as a single row."""
+    wide = _wide_stats(df, fields).first()
+    rows = []
+    for i, f in enumerate(fields):
+        moments = [wide[f"{name}{i}"] if _is_numeric(f) else None for name in ("mean", "sd", "min", "max")]
+        rows.append((f.name, f.dataType.simpleString(), wide["__rows"], wide[f"n{i}"], *moments, i))
+    return df.sparkSession.createDataFrame(rows, "column_name string, data_type string, n_rows long, n_null long, "
+                                                 "mean double, stddev double, min double, max double, position int")
 
-    The one-row aggregate of counts and moments is fetched first (one value
-    per column); its counts size the quantile sketch (``accuracy_for``) unless
-    ``accuracy`` is given.
-    """
-    spark = df.sparkSession
+
+def column_profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per column with exact statistics and exact lower quartiles."""
     fields = [df.schema[c] for c in (columns or df.columns)]
-    wide = _wide_stats(df, fields, False, MIN_ACCURACY, 0.05).first()
-    stats_schema = T.StructType([T.StructField(n, t) for n, t in (
-        ("column_name", T.StringType()), ("data_type", T.StringType()), ("n_rows", T.LongType()),
-        ("n_null", T.LongType()), ("mean", T.DoubleType()), ("stddev", T.DoubleType()),
-        ("min", T.DoubleType()), ("max", T.DoubleType()), ("position", T.IntegerType()))])
-    stats = []
-    for i, f in enumerate(fields):
-        numeric = _is_numeric(f)
-        pick = (lambda key: wide[f"{key}{i}"]) if numeric else (lambda key: None)
-        stats.append((f.name, f.dataType.simpleString(), wide["__rows"], wide[f"n{i}"], pick("mean"), pick("sd"),
-                      pick("min"), pick("max"), i))
-    rows = spark.createDataFrame(stats, stats_schema)
-    numeric = [f.name for f in fields if _is_numeric(f)]
-    if not numeric:
-        return rows.withColumns({c: F.lit(None).cast("double") for c in ("q1", "median", "q3")}) \
-            .orderBy("position").select(*PROFILE_COLUMNS)
-    n_max = max(wide["__rows"] - wide[f"n{i}"] for i, f in enumerate(fields) if _is_numeric(f))
-    q = exact_quantiles(to_long(df, numeric), "column_name", "value", QUARTILES,
-                        accuracy or accuracy_for(n_max))
-    pivot = q.groupBy("column_name").agg(
+    quartiles = exact_quantiles(to_long(df, [f.name for f in fields if _is_numeric(f)]), "column_name", "value", QUARTILES)
+    pivot = quartiles.groupBy("column_name").agg(
         *[F.max(F.when(F.col("p") == p, F.col("quantile"))).alias(n)
           for p, n in zip(QUARTILES, ("q1", "median", "q3"))])
-    joined = rows.join(F.broadcast(pivot), "column_name", "left")
-    return joined.orderBy("position").select(*PROFILE_COLUMNS)
+    return (_stats(df, fields).join(F.broadcast(pivot), "column_name", "left")
+            .orderBy("position").select(*PROFILE_COLUMNS))
 
 
-def column_profile_approx(df: DataFrame, columns: Sequence[str] | None = None,
-                          accuracy: int = 10000, rsd: float = 0.01) -> DataFrame:
-    """The profile from one scan: sketch quartiles and approximate distinct counts.
+def column_profile_approx(df: DataFrame, columns: Sequence[str] | None = None, rsd: float = 0.01) -> DataFrame:
+    """The profile with sketched quartiles and approximate distinct counts.
 
-    ``accuracy`` bounds the quartiles' rank error at n / accuracy; ``rsd`` is
-    the distinct-count sketch's relative standard deviation.
+    Quartiles are values of the column whose rank is off by about 0.13% of the
+    values; ``rsd`` is the distinct-count sketch's relative standard deviation.
     """
     fields = [df.schema[c] for c in (columns or df.columns)]
-    rows = _rows_from_wide(_wide_stats(df, fields, True, accuracy, rsd), fields, True)
+    quartiles = sketches(to_long(df, [f.name for f in fields if _is_numeric(f)]), "column_name", "value").select(
+        "column_name", *[approximate("sketch", p).alias(n) for p, n in zip(QUARTILES, ("q1", "median", "q3"))])
     distinct = approx_distinct_per_column(df, [f.name for f in fields], rsd)
-    return (rows.join(F.broadcast(distinct), "column_name", "left")
+    return (_stats(df, fields).join(F.broadcast(quartiles), "column_name", "left")
+            .join(F.broadcast(distinct), "column_name", "left")
             .orderBy("position").select(*PROFILE_COLUMNS, "approx_distinct"))
 
 
@@ -137,19 +98,14 @@ def approx_distinct_per_column(df: DataFrame, columns: Sequence[str], rsd: float
     return long.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("approx_distinct"))
 
 
-def quantiles_by_group_approx(df: DataFrame, group: str = "class", value: str = "diameter",
-                              accuracy: int = 10000) -> DataFrame:
-    """Exact count and sketch quartiles of ``value`` per group with any value."""
-    return (df.filter(F.col(value).isNotNull())
-            .groupBy(group)
-            .agg(F.count(F.lit(1)).alias("n_values"),
-                 F.percentile_approx(value, list(QUARTILES), accuracy).alias("_q"))
-            .select(group, "n_values", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q3")))
+def quantiles_by_group_approx(df: DataFrame, group: str = "class", value: str = "diameter") -> DataFrame:
+    """Exact count and sketched quartiles of ``value`` per group with any value."""
+    return sketches(df.select(group, value), group, value).select(
+        group, F.col("n").alias("n_values"), *[approximate("sketch", p).alias(n) for p, n in zip(QUARTILES, ("q1", "median", "q3"))])
 
 
-def field_profile(df: DataFrame, fields: Sequence[str], accuracy: int | None = None) -> DataFrame:
+def field_profile(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Counts, nulls, mean, sample deviation, min, exact median and max per numeric field."""
-    prof = column_profile(df, fields, accuracy)
+    prof = column_profile(df, fields)
     return prof.select(F.col("column_name").alias("field"), F.col("n_rows").alias("n_records"),
                        "n_null", "mean", "stddev", "min", "median", "max")

@@ -6,6 +6,9 @@ import random
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
+from orbitlens.operators import quantiles
 from orbitlens.operators.quantiles import exact_quantiles
 from orbitlens.operators.reports import size_order
 from orbitlens.operators.windows import trailing_stats
@@ -71,27 +74,34 @@ def lower_quantile(values, p):
     return v[max(math.ceil(p * len(v)), 1) - 1]
 
 
-@pytest.mark.parametrize("accuracy", [10, 10000])
-def test_exact_quantiles_match_sorted_rank(spark, accuracy):
+@pytest.mark.parametrize("most", [1, 100, 1_000_000])
+def test_exact_quantiles_match_sorted_rank(spark, most):
     rng = np.random.default_rng(7)
     data = {"a": list(rng.normal(size=3000)), "b": [1.0] * 1000 + list(rng.integers(0, 5, 200).astype(float)),
             "c": [3.5], "d": [2.0, 1.0]}
     rows = [(k, float(x)) for k, xs in data.items() for x in xs] + [("a", None)]
     df = spark.createDataFrame(rows, "g string, v double")
-    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], accuracy).collect()}
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 0.75], most).collect()}
     for g, xs in data.items():
         for p in (0.25, 0.5, 0.75):
             assert got[(g, p)] == lower_quantile(xs, p), (g, p)
 
 
-def test_sketch_accuracy_keeps_bands_bounded():
-    from orbitlens.operators.quantiles import MAX_ACCURACY, MIN_ACCURACY, accuracy_for
+@pytest.mark.parametrize("power", [0.8, 1.25])
+def test_exact_quantiles_survive_a_sketch_that_is_far_off(spark, monkeypatch, power):
+    monkeypatch.setattr(quantiles, "approximate",
+                        lambda sketch, p: F.kll_sketch_get_quantile_double(sketch, F.lit([x ** power for x in p])))
+    df = spark.range(2000).selectExpr("'a' g", "cast(id * 7 % 1999 as double) v")
+    got = {r["p"]: r["quantile"] for r in exact_quantiles(df, "g", "v", [0.25, 0.5, 1.0], 300).collect()}
+    values = [i * 7 % 1999 for i in range(2000)]
+    assert got == {p: lower_quantile(values, p) for p in (0.25, 0.5, 1.0)}
+
 
-    assert accuracy_for(1000) == MIN_ACCURACY
-    for n in (10**9, 10**10, 10**11):
-        a = accuracy_for(n, max_band_rows=5_000_000)
-        assert 6 * n / a <= 5_000_000 + 1
-    assert accuracy_for(10**15) == MAX_ACCURACY
+def test_nan_is_the_greatest_value(spark):
+    df = spark.createDataFrame([("a", x) for x in (1.0, 2.0, float("nan"), float("nan"))] + [("b", None)], "g string, v double")
+    got = {(r["g"], r["p"]): r["quantile"] for r in exact_quantiles(df, "g", "v", [0.5, 1.0], 1).collect()}
+    assert got.pop(("a", 0.5)) == 2.0
+    assert [math.isnan(x) for x in got.values()] == [True]
 
 
 def test_copies_of_one_row_spread_over_ranges(spark):
