@@ -4,13 +4,12 @@ A frame such as ``ROWS BETWEEN 9 PRECEDING AND CURRENT ROW`` over a whole
 table (or over one class holding most of it) would move every row to one
 task.  Instead the rows are range-partitioned on (group, order), so a large
 group spans many partitions, and the partitions are checkpointed so their
-boundaries are fixed.  A first narrow pass takes, from every partition, the
-last ``rows - 1`` rows of its last group: at most ``rows - 1`` rows per
-partition, whatever the data size.  From these the driver builds, for every
-partition, the rows of its first group that precede it in earlier
-partitions (the carry).  A second narrow pass prepends that carry and
-computes the statistics batch by batch with numpy.  Apart from the range
-exchange there is no shuffle, and no task holds more than its partition.
+boundaries are fixed.  All but the first ``rows - 1`` rows of a partition have
+their whole frame in it, so each task computes theirs batch by batch with numpy.
+The frames of those first rows reach back over one border or more: they lie
+within the first and last ``rows - 1`` rows of the partitions, a small table
+over which Spark's own window runs.  Apart from the range exchange only these
+border rows are shuffled, and no task holds more than its partition.
 """
 
 from __future__ import annotations
@@ -20,14 +19,18 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark import TaskContext, cloudpickle
-from pyspark.sql import DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from orbitlens.functions.values import nan_to_null
 from orbitlens.session import ensure_checkpoint_dir
 
 GROUP_KEY = "_group_key"
+PLACE = "_place"
+# Spark's increasing ids hold the row's number within its partition in the lower 33 bits.
+_ROW_NUMBER = (1 << 33) - 1
 
 # The per-partition helpers below travel with each job by value, so executors
 # run them without this package installed.
@@ -56,67 +59,35 @@ def _mean_and_sample_std(window: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return mean, std
 
 
-def _tail_rows(rows: int):
-    """Per partition: the last ``rows - 1`` rows of its last group, tagged with the partition."""
+def _border_rows(rows: int):
+    """The first and the last ``rows - 1`` rows of each partition."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        tail = None
+        last = None
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            tail = pdf if tail is None else pd.concat([tail, pdf], ignore_index=True)
-            last = tail[GROUP_KEY].iloc[-1]
-            tail = tail[tail[GROUP_KEY] == last].tail(rows - 1).reset_index(drop=True)
-        if tail is not None:
-            yield tail.assign(_part=part, _seq=np.arange(len(tail)))
+            first = pdf[PLACE] & _ROW_NUMBER < rows - 1
+            yield pdf[first]
+            rest = pdf[~first]
+            last = (rest if last is None else pd.concat([last, rest], ignore_index=True)).tail(rows - 1)
+        if last is not None:
+            yield last
 
     return run
 
 
-def _carry_by_partition(tails: pd.DataFrame, rows: int) -> dict[int, pd.DataFrame]:
-    """For each partition, the rows of its first group found in earlier partitions.
+def _stats_within_partition(value: str, rows: int, out_mean: str, out_std: str, columns: list[str]):
+    """The statistics of all rows but the first ``rows - 1`` of each partition."""
 
-    ``tails`` has at most ``rows - 1`` rows per partition.  Walking the
-    partitions in order, a buffer keeps the last ``rows - 1`` rows of the group
-    that was open at the end of the previous partition.
-    """
-    carry: dict[int, pd.DataFrame] = {}
-    buffer = None
-    for part, chunk in tails.sort_values(["_part", "_seq"]).groupby("_part", sort=True):
-        chunk = chunk.drop(columns=["_part", "_seq"]).reset_index(drop=True)
-        if buffer is not None:
-            carry[int(part)] = buffer
-        # Groups are contiguous in range order, so if this partition ends with
-        # the buffered group, the whole partition belongs to it.
-        if buffer is not None and buffer[GROUP_KEY].iloc[-1] == chunk[GROUP_KEY].iloc[-1]:
-            buffer = pd.concat([buffer, chunk], ignore_index=True).tail(rows - 1)
-        else:
-            buffer = chunk.tail(rows - 1)
-        buffer = buffer.reset_index(drop=True)
-    return carry
-
-
-def _stats_pass(carry: dict[int, pd.DataFrame], value: str, rows: int, out_mean: str, out_std: str,
-                columns: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        part = TaskContext.get().partitionId()
-        prev = carry.get(part)
+        lead = None
         for pdf in batches:
-            if len(pdf) == 0:
-                continue
-            # Rows from before this batch only count when they belong to the
-            # group this batch starts with; _window_matrix checks the group.
-            lead = prev if prev is not None and len(prev) else pdf.iloc[0:0]
-            full = pd.concat([lead, pdf], ignore_index=True)
-            codes = pd.factorize(full[GROUP_KEY])[0]
+            full = pdf if lead is None else pd.concat([lead, pdf], ignore_index=True)
             vals = pd.to_numeric(full[value], errors="coerce").to_numpy(dtype="float64", na_value=np.nan)
-            mean, std = _mean_and_sample_std(_window_matrix(vals, codes, rows))
-            out = full.iloc[len(lead):].copy()
-            out[out_mean] = mean[len(lead):]
-            out[out_std] = std[len(lead):]
-            yield out[columns + [out_mean, out_std]]
-            prev = full.tail(rows - 1).reset_index(drop=True)
+            mean, std = _mean_and_sample_std(_window_matrix(vals, pd.factorize(full[GROUP_KEY])[0], rows))
+            full = full.assign(**{out_mean: mean, out_std: std})
+            fresh = full.iloc[len(full) - len(pdf):]
+            yield fresh.loc[fresh[PLACE] & _ROW_NUMBER >= rows - 1, columns + [out_mean, out_std]]
+            lead = full[pdf.columns].tail(rows - 1)
 
     return run
 
@@ -150,19 +121,16 @@ def trailing_stats(df: DataFrame, value: str, order: Sequence, partition_by: Seq
               else keyed.repartitionByRange(*full_order))
     ranged = ranged.sortWithinPartitions(*full_order).checkpoint(eager=True)
 
-    in_schema = ranged.schema
-    tail_schema = T.StructType(in_schema.fields + [T.StructField("_part", T.IntegerType()),
-                                                   T.StructField("_seq", T.LongType())])
-    carry: dict[int, pd.DataFrame] = {}
-    if rows > 1:
-        # Bounded: at most rows - 1 rows per partition of ``ranged``.
-        tails = ranged.mapInPandas(_tail_rows(rows), tail_schema).toPandas()
-        carry = _carry_by_partition(tails, rows) if len(tails) else {}
-
-    out_fields = [in_schema[c] for c in columns] + [T.StructField(out_mean, T.DoubleType()),
-                                                    T.StructField(out_std, T.DoubleType())]
-    return ranged.mapInPandas(_stats_pass(carry, value, rows, out_mean, out_std, columns),
-                              T.StructType(out_fields))
+    placed = ranged.withColumn(PLACE, F.monotonically_increasing_id())
+    out_fields = [placed.schema[c] for c in columns] + [T.StructField(out_mean, T.DoubleType()),
+                                                        T.StructField(out_std, T.DoubleType())]
+    within = placed.mapInPandas(_stats_within_partition(value, rows, out_mean, out_std, columns), T.StructType(out_fields))
+    frame = Window.partitionBy(GROUP_KEY).orderBy(PLACE).rowsBetween(1 - rows, Window.currentRow)
+    number = nan_to_null(F.col(value).cast("double"))
+    first = (placed.mapInPandas(_border_rows(rows), placed.schema)
+             .withColumns({out_mean: F.avg(number).over(frame), out_std: F.stddev_samp(number).over(frame)})
+             .filter(F.col(PLACE).bitwiseAND(_ROW_NUMBER) < rows - 1))
+    return within.union(first.select(*columns, out_mean, out_std))
 
 
 # Reference SQL of the trailing albedo statistics over the CTE ``cat`` (NaN as null).

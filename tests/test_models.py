@@ -2,8 +2,10 @@
 
 import os
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import MulticlassClassificationEvaluator
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from orbitlens.models import classifiers as clf
@@ -116,3 +118,16 @@ def test_logistic_scores_follow_the_threshold(spark, data_dir):
     majority = max(labels.count(0.0), labels.count(1.0)) / len(labels)
     accuracy = sum(r["label"] == r["prediction"] for r in scored) / len(scored)
     assert accuracy >= majority - 0.01
+
+
+def test_naive_bayes_equals_its_closed_form(spark):
+    # Made-up counts: two features, two classes, smoothing 1.
+    rows = [([3.0, 1.0], 0.0), ([2.0, 0.0], 0.0), ([0.0, 4.0], 1.0)]
+    df = spark.createDataFrame([(Vectors.dense(x), y) for x, y in rows], ["features", "label"])
+    model = clf.naive_bayes().fit(df)
+    for c in (0, 1):
+        totals = np.sum([x for x, y in rows if y == c], axis=0) + 1.0
+        assert model.theta.toArray()[c] == pytest.approx(np.log(totals / totals.sum()))
+        assert model.pi[c] == pytest.approx(np.log((sum(y == c for _, y in rows) + 1.0) / (len(rows) + 2.0)))
+    scores = model.pi.toArray() + np.array([x for x, _ in rows]) @ model.theta.toArray().T
+    assert [r["prediction"] for r in model.transform(df).collect()] == list(np.argmax(scores, axis=1))
