@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # A plain decimal number, optionally signed, with an optional exponent.
@@ -31,6 +31,11 @@ def approach_time(text: Column | str) -> Column:
     return F.when(t.rlike(APPROACH_TIME_PATTERN), parsed)
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let this session read JSON objects that name a key twice; the last value counts, as in most parsers."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def strict_json(text: Column | str) -> Column:
     """The text as a variant if it is one JSON value and nothing else, otherwise null.
 

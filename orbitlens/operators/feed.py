@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orbitlens.functions.values import approach_time, decimal_or_null, midpoint_diameter, strict_json, utc_date
+from orbitlens.functions.values import (accept_repeated_keys, approach_time, decimal_or_null, midpoint_diameter, strict_json,
+                                        utc_date)
 from orbitlens.schemas import APPROACH_RECORD_FIELDS, FEED_APPROACH_SCHEMA, FEED_DOCUMENT_SCHEMA, FEED_OBJECT_SCHEMA
 
 RECORD_COLUMNS = ("page_id", "date_key", "position", *APPROACH_RECORD_FIELDS)
@@ -30,8 +31,10 @@ def parse_pages(pages: DataFrame) -> DataFrame:
     Reasons, first match wins: 'status' (not HTTP 200), 'empty' (no body or
     white space only), 'malformed' (not exactly one JSON object whose
     near_earth_objects is an object).  The lists under the date keys stay text
-    here and are parsed one by one, so a broken one loses only itself.
+    here and are parsed one by one, so a broken one loses only itself.  Of keys
+    repeated within an object the last counts.
     """
+    accept_repeated_keys(pages.sparkSession)
     doc = F.from_json("body", FEED_DOCUMENT_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
     reason = (F.when(F.col("http_status") != 200, F.lit("status"))
               .when(F.col("body").isNull() | F.col("body").rlike(r"^\s*$"), F.lit("empty"))
@@ -53,7 +56,9 @@ def explode_objects(usable: DataFrame, keep=()) -> DataFrame:
     Elements are parsed one by one, and so are their approaches: one that isn't
     an object has null fields and leaves its neighbours whole.
     """
-    listed = usable.select("page_id", *keep, F.explode("doc.near_earth_objects").alias("_key", "_text"))
+    dates = F.map_keys("doc.near_earth_objects")
+    listed = (usable.select("page_id", *keep, dates.alias("_keys"), F.posexplode("doc.near_earth_objects").alias("_at", "_key", "_text"))
+              .filter(F.col("_at") == F.size("_keys") - F.array_position(F.reverse("_keys"), F.col("_key"))))
     # The parser would take a single object for a list of one.
     elements = F.when(F.ltrim("_text").startswith("["), F.from_json("_text", "array<string>"))
     by_element = listed.select(

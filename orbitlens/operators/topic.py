@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orbitlens.functions.values import approach_time, decimal_or_null, strict_json, utc_date
+from orbitlens.functions.values import accept_repeated_keys, approach_time, decimal_or_null, strict_json, utc_date
 
 RECORD_KEY = ("topic", "partition", "offset")
 DECODED_COLUMNS = ("topic", "partition", "offset", "timestamp", "decoded", "asteroid_name",
@@ -39,8 +39,10 @@ def decode_messages(records: DataFrame, keep=()) -> DataFrame:
 
     ``decoded`` is true when the value is non-empty, valid UTF-8 and a JSON
     object.  Each field is null when the message is not decoded, the key is
-    missing, or its JSON type differs from the expected one.
+    missing, or its JSON type differs from the expected one.  Of repeated keys
+    the last counts.
     """
+    accept_repeated_keys(records.sparkSession)
     text = value_text("value")
     json = strict_json(text)
     # Valid JSON whose first non-blank character is '{' is an object; the

@@ -133,3 +133,17 @@ def test_exploration_writes_its_side_tables(spark, data_dir, tmp_path):
     assert selection.columns == ["id", "full_name", "H", "diameter"]
     assert sink.read(spark, "column_profile").count() == 32
     assert sink.read(spark, "class_summary").count() == jobs.class_summary(spark, folder).count()
+
+
+def test_kafka_source_options():
+    from unittest.mock import MagicMock
+
+    from orbitlens.sources.topic import kafka_source
+
+    spark, given = MagicMock(), {}
+    reader = spark.readStream.format.return_value
+    reader.option.side_effect = lambda key, value: given.update({key: value}) or reader
+    assert kafka_source(spark, "broker:9092", "approaches", "tail", "latest", {"maxOffsetsPerTrigger": 1000}) is reader.load.return_value
+    spark.readStream.format.assert_called_once_with("kafka")
+    assert given == {"kafka.bootstrap.servers": "broker:9092", "subscribe": "approaches", "kafka.group.id": "tail",
+                     "startingOffsets": "latest", "maxOffsetsPerTrigger": 1000}
