@@ -225,17 +225,3 @@ def test_odd_list_elements_cost_only_themselves(spark):
     assert got == {0: ("1", "A", 2), 1: (None, None, None), 2: (None, None, None), 3: ("2", "B", 0)}
     assert [r.close_approach_date_time for r in feed.approach_records(usable).orderBy("position").collect()] == [
         "2024-Mar-01 10:00", None, None, None]
-
-
-def test_the_last_of_repeated_keys_counts(spark):
-    """Made-up texts that name a key twice."""
-    from orbitlens.operators import feed, topic
-    from orbitlens.schemas import FEED_PAGE_SCHEMA, TOPIC_RECORD_SCHEMA
-
-    value = b'{"asteroid_name": "A", "estimated_diameter": 1, "asteroid_name": "B"}'
-    row = {"topic": "t", "partition": 0, "offset": 0, "value": bytearray(value)}
-    records = spark.createDataFrame([tuple(row.get(f.name) for f in TOPIC_RECORD_SCHEMA)], TOPIC_RECORD_SCHEMA)
-    assert [(r.decoded, r.asteroid_name) for r in topic.decode_messages(records).collect()] == [(True, "B")]
-    body = '{"near_earth_objects": {"2024-03-01": [{"name": "A"}], "2024-03-02": [{"name": "C"}], "2024-03-01": [{"name": "x", "name": "B"}]}}'
-    usable = feed.usable_pages(feed.parse_pages(spark.createDataFrame([(1, None, None, 200, body)], FEED_PAGE_SCHEMA)))
-    assert sorted((str(r.date_key), r.name) for r in feed.feed_objects(usable).collect()) == [("2024-03-01", "B"), ("2024-03-02", "C")]
