@@ -19,6 +19,7 @@ an ever-growing state store:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,20 +58,29 @@ KEY_SCHEMA = T.StructType([RECORD_SCHEMA["topic"], RECORD_SCHEMA["partition"], R
 # grow with the number of earlier micro-batches.
 OFFSET_BLOCK = 1 << 20
 BLOCK = "kb"
+# Stored keys shrink to a few bytes each, so Spark would put many millions of them
+# into one task by their size on disk; they are dealt out by number instead.
+KEYS_PER_TASK = 1 << 20
 
 
 def _block():
     return F.floor(F.col("offset") / F.lit(OFFSET_BLOCK)).cast("long")
 
 
-def write_blocks(df: DataFrame, table: str, epoch_id: int) -> None:
+def write_blocks(df: DataFrame, table: str, epoch_id: int, task_rows: int | None = None) -> None:
     """Append epoch ``epoch_id``'s rows; a re-run replaces only that epoch's folders.
 
     Rows are brought together by block, so a block gets few files per epoch;
-    Spark splits a block that is too large for one task.
+    Spark splits a block that is too large for one task.  With ``task_rows``
+    each task takes a range of offsets with about that many rows; ``df`` is then
+    read more than once and should be cached.
     """
-    (df.withColumn(BLOCK, _block()).withColumn(EPOCH, F.lit(int(epoch_id)).cast("long")).hint("rebalance", BLOCK)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    rows = df.withColumn(BLOCK, _block()).withColumn(EPOCH, F.lit(int(epoch_id)).cast("long"))
+    if task_rows is None:
+        rows = rows.hint("rebalance", BLOCK)
+    else:
+        rows = rows.repartitionByRange(max(1, math.ceil(df.count() / task_rows)), "offset")
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(BLOCK, EPOCH).parquet(table))
 
 
@@ -129,7 +139,7 @@ class RecordIntake:
     """
 
     def __init__(self, root: str, whole: bool = True):
-        self.stored = RECORD_COLUMNS if whole else RECORD_KEY
+        self.stored, self.task_rows = (RECORD_COLUMNS, None) if whole else (RECORD_KEY, KEYS_PER_TASK)
         self.records = f"{root}/records"
         self.quarantine = f"{root}/quarantine"
         self._held: list[DataFrame] = []
@@ -141,11 +151,12 @@ class RecordIntake:
         listing taken before the writes, so the returned rows do not change
         if they are computed again.
         """
-        deduped = distinct_records(batch).persist()
+        # Copies are dropped after the exchange only: before it, a task would sort a whole landed file's messages.
+        deduped = distinct_records(batch.repartition(*RECORD_KEY)).persist()
         fresh = unseen(deduped, [self.records, self.quarantine], epoch_id)
         decoded = decode_messages(fresh, keep=("value",)).persist()
         self._held = [deduped, decoded]
-        write_blocks(decoded.filter("decoded").select(*self.stored), self.records, epoch_id)
+        write_blocks(decoded.filter("decoded").select(*self.stored), self.records, epoch_id, self.task_rows)
         write_blocks(decoded.filter(~F.col("decoded")).select(*RECORD_KEY, "timestamp", "value"),
                      self.quarantine, epoch_id)
         return decoded.filter("decoded").select(*RECORD_COLUMNS)
