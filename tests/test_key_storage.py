@@ -14,6 +14,7 @@ from orbitlens.streaming import topic_jobs
 JOBS = [
     streams.approach_distance_rollup,
     streams.hazardous_approach_hourly,
+    streams.large_approach_sliding_avg,
 ]
 
 
