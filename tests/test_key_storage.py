@@ -15,6 +15,7 @@ JOBS = [
     streams.approach_distance_rollup,
     streams.hazardous_approach_hourly,
     streams.large_approach_sliding_avg,
+    streams.large_approach_stream,
 ]
 
 
