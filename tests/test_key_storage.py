@@ -16,6 +16,7 @@ JOBS = [
     streams.hazardous_approach_hourly,
     streams.large_approach_sliding_avg,
     streams.large_approach_stream,
+    streams.large_approach_window_by_approach_time,
 ]
 
 
