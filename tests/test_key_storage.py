@@ -17,6 +17,7 @@ JOBS = [
     streams.large_approach_sliding_avg,
     streams.large_approach_stream,
     streams.large_approach_window_by_approach_time,
+    streams.large_approach_window_by_hazard,
 ]
 
 
