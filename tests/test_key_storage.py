@@ -18,6 +18,7 @@ JOBS = [
     streams.large_approach_stream,
     streams.large_approach_window_by_approach_time,
     streams.large_approach_window_by_hazard,
+    streams.large_approach_window_job,
 ]
 
 
