@@ -19,6 +19,7 @@ JOBS = [
     streams.large_approach_window_by_approach_time,
     streams.large_approach_window_by_hazard,
     streams.large_approach_window_job,
+    streams.object_latest_approach_upsert,
 ]
 
 
