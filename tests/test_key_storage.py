@@ -20,6 +20,7 @@ JOBS = [
     streams.large_approach_window_by_hazard,
     streams.large_approach_window_job,
     streams.object_latest_approach_upsert,
+    streams.object_message_bursts,
 ]
 
 
