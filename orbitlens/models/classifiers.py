@@ -7,6 +7,7 @@ evaluation is one small aggregation.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -140,6 +141,16 @@ def iteration_sweep(features: DataFrame, max_iters: Sequence[int] = range(1, 6),
     return features.sparkSession.createDataFrame(rows, "i int, wp double, wr double, a double, f1 double")
 
 
+# A fit passes over its rows hundreds of times.  Rows are four numbers each, so with
+# fewer of them in a task, starting the tasks takes longer than their work.
+ROWS_PER_TASK = 250_000
+
+
+def _in_few_tasks(cached: DataFrame) -> DataFrame:
+    """The cached rows in no more partitions than their number needs."""
+    return cached.coalesce(max(1, math.ceil(cached.count() / ROWS_PER_TASK)))
+
+
 def _fold_accuracy(with_folds: DataFrame, make: Callable, i: int) -> tuple[int, float]:
     preds = fit_and_score(make(), with_folds.filter(F.col("fold") != i), with_folds.filter(F.col("fold") == i))
     row = accuracy(preds).first()
@@ -158,8 +169,9 @@ def cross_validate(features: DataFrame, models: dict[str, Callable] = STUDY_MODE
     with_folds = fold_column(features, folds).cache()
     tasks = [(name, make, i) for name, make in models.items() for i in range(1, folds + 1)]
     try:
+        rows = _in_few_tasks(with_folds)
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            results = list(pool.map(lambda t: (t[0], t[2], *_fold_accuracy(with_folds, t[1], t[2])), tasks))
+            results = list(pool.map(lambda t: (t[0], t[2], *_fold_accuracy(rows, t[1], t[2])), tasks))
     finally:
         with_folds.unpersist()
     return spark.createDataFrame(results, "model string, fold int, n_test bigint, accuracy double")
@@ -179,12 +191,13 @@ def model_comparison(features: DataFrame, models: dict[str, Callable] = STUDY_MO
     """
     spark = features.sparkSession
     with_folds = fold_column(features, folds).cache()
+    rows = _in_few_tasks(with_folds)
 
     def run(task):
         kind, name, make, i = task
         if kind == "holdout":
             return kind, name, i, holdout_accuracy(features, make)
-        return kind, name, i, _fold_accuracy(with_folds, make, i)[1]
+        return kind, name, i, _fold_accuracy(rows, make, i)[1]
 
     tasks = [("holdout", name, make, 0) for name, make in models.items()]
     tasks += [("fold", name, make, i) for name, make in models.items() for i in range(1, folds + 1)]
@@ -193,9 +206,9 @@ def model_comparison(features: DataFrame, models: dict[str, Callable] = STUDY_MO
             results = list(pool.map(run, tasks))
     finally:
         with_folds.unpersist()
-    rows = []
+    compared = []
     for name in models:
         holdout = next(acc for kind, n, _, acc in results if kind == "holdout" and n == name)
         fold_accs = [acc for kind, n, _, acc in results if kind == "fold" and n == name]
-        rows.append((name, float(holdout), float(sum(fold_accs) / len(fold_accs))))
-    return spark.createDataFrame(rows, "model string, holdout_accuracy double, cv_accuracy double")
+        compared.append((name, float(holdout), float(sum(fold_accs) / len(fold_accs))))
+    return spark.createDataFrame(compared, "model string, holdout_accuracy double, cv_accuracy double")

@@ -131,3 +131,11 @@ def test_naive_bayes_equals_its_closed_form(spark):
         assert model.pi[c] == pytest.approx(np.log((sum(y == c for _, y in rows) + 1.0) / (len(rows) + 2.0)))
     scores = model.pi.toArray() + np.array([x for x, _ in rows]) @ model.theta.toArray().T
     assert [r["prediction"] for r in model.transform(df).collect()] == list(np.argmax(scores, axis=1))
+
+
+def test_cross_validation_fits_few_rows_in_one_task(spark, monkeypatch):
+    rows = spark.range(40, numPartitions=8).selectExpr("cast(id as string) as id", "cast(id % 2 as double) as label")
+    seen = []
+    monkeypatch.setattr(clf, "_fold_accuracy", lambda folds, make, i: (seen.append((folds.rdd.getNumPartitions(), folds.count())), (1, 1.0))[1])
+    assert clf.cross_validate(rows, {"any": clf.naive_bayes}).count() == 4
+    assert seen == [(1, 40)] * 4
