@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from orbitlens.operators.topic import (LATEST_FIELDS, RECORD_COLUMNS, RECORD_KEY, decode_messages,
                                        decoded_records, distinct_records, large_objects, latest_per_object, topic_tail)
+from orbitlens.session import shuffle_partitions
 from orbitlens.sources.topic import read_topic_landing, stream_topic_landing
 from orbitlens.streaming.compaction import DAY, files_by_day, newest_copy, write_copy
 from orbitlens.streaming.epochs import (EPOCH, read_epochs, read_if_present, read_snapshot, run_available_now,
@@ -61,6 +62,8 @@ BLOCK = "kb"
 # Stored keys shrink to a few bytes each, so Spark would put many millions of them
 # into one task by their size on disk; they are dealt out by number instead.
 KEYS_PER_TASK = 1 << 20
+# Whole messages that a task of the intake sorts to drop copies: some hundred bytes each.
+MESSAGES_PER_TASK = 1 << 18
 
 
 def _block():
@@ -152,7 +155,8 @@ class RecordIntake:
         if they are computed again.
         """
         # Copies are dropped after the exchange only: before it, a task would sort a whole landed file's messages.
-        deduped = distinct_records(batch.repartition(*RECORD_KEY)).persist()
+        tasks = max(shuffle_partitions(batch.sparkSession), math.ceil(batch.count() / MESSAGES_PER_TASK))
+        deduped = distinct_records(batch.repartition(tasks, *RECORD_KEY)).persist()
         fresh = unseen(deduped, [self.records, self.quarantine], epoch_id)
         decoded = decode_messages(fresh, keep=("value",)).persist()
         self._held = [deduped, decoded]

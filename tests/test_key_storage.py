@@ -9,6 +9,7 @@ import pytest
 
 from orbitlens.plans import streams
 from orbitlens.schemas import TOPIC_RECORD_SCHEMA
+from orbitlens.sources.topic import read_topic_landing
 from orbitlens.streaming import topic_jobs
 
 JOBS = [
@@ -42,3 +43,13 @@ def test_no_task_stores_all_keys(spark, landing, tmp_path, monkeypatch, job):
     assert job(spark, landing, str(tmp_path)).count() > 0
     held = [pq.read_metadata(f).num_rows for f in glob.glob(f"{tmp_path}/records/kb=*/epoch=*/*.parquet")]
     assert sum(held) == 400 and max(held) <= 150
+
+
+def test_tasks_that_drop_copies_grow_in_number_with_the_batch(spark, landing, tmp_path, monkeypatch):
+    monkeypatch.setattr(topic_jobs, "MESSAGES_PER_TASK", 10)
+    intake = topic_jobs.RecordIntake(str(tmp_path), whole=False)
+    try:
+        fresh = intake.accept(read_topic_landing(spark, f"{landing}/approach_messages.parquet"), 0)
+        assert fresh.count() == 400 and fresh.rdd.getNumPartitions() == 40
+    finally:
+        intake.release()
