@@ -7,6 +7,7 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from orbitlens.operators.topic import distinct_records
 from orbitlens.plans import streams
 from orbitlens.schemas import TOPIC_RECORD_SCHEMA
 from orbitlens.sources.topic import read_topic_landing
@@ -53,3 +54,23 @@ def test_tasks_that_drop_copies_grow_in_number_with_the_batch(spark, landing, tm
         assert fresh.count() == 400 and fresh.rdd.getNumPartitions() == 40
     finally:
         intake.release()
+
+
+# Each of these jobs takes its records through the same intake.
+INTAKE_JOBS = [
+    streams.hazardous_approach_hourly,
+]
+
+
+@pytest.mark.parametrize("job", INTAKE_JOBS, ids=lambda job: job.__name__)
+def test_no_task_sorts_all_messages(spark, landing, tmp_path, monkeypatch, job):
+    tasks = []
+
+    def counted(rows):
+        tasks.append(rows.rdd.getNumPartitions())
+        return distinct_records(rows)
+
+    monkeypatch.setattr(topic_jobs, "MESSAGES_PER_TASK", 10)
+    monkeypatch.setattr(topic_jobs, "distinct_records", counted)
+    assert job(spark, landing, str(tmp_path)).count() > 0
+    assert tasks == [40]
