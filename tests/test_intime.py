@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from orbitlens.operators import intime
+from orbitlens.operators import bursts, intime
 from orbitlens.operators.bursts import join_bursts, message_bursts
 from orbitlens.schemas import FEED_PAGE_SCHEMA, TOPIC_RECORD_SCHEMA
 from orbitlens.streaming import summary_jobs
@@ -185,3 +185,15 @@ def test_publishing_check_in_any_order_of_arrival(spark, tmp_path):
             got = summary_jobs.publish_check_stream(spark, f"{folder}/pages", f"{folder}/topic", f"{folder}/job")
         assert {(r.page_id, r.asteroid_name, r.n_records, r.first_record_at) for r in got.collect()} == expected
         assert {r.offset for r in summary_jobs.unlisted(spark, f"{folder}/job").collect()} == {1, 3}
+
+
+def test_tasks_that_join_bursts_grow_in_number_with_the_records(spark, monkeypatch):
+    monkeypatch.setattr(bursts, "BURSTS_PER_TASK", 10)
+    # Made-up records of 40 objects, an hour apart.
+    made = [(f"o{i % 40}", dt.datetime(2024, 1, 1) + dt.timedelta(hours=i)) for i in range(400)]
+    found = message_bursts(spark.createDataFrame(made, "asteroid_name string, timestamp timestamp")).persist()
+    try:
+        assert found.count() == 400 and found.rdd.getNumPartitions() == 40
+        assert join_bursts(found).rdd.getNumPartitions() == 40
+    finally:
+        found.unpersist()
