@@ -133,14 +133,37 @@ def test_trie_counts_phrases_at_all_places():
     assert Trie(phrases).count(symbols, codes).tolist() == [counts[p] for p in chosen]
 
 
-def test_collocations_match_brute_force(spark):
+@pytest.mark.parametrize("most", [1 << 20, 300])
+def test_tasks_hand_on_common_phrases_once_and_leave_out_rare_ones(most):
+    import pyarrow as pa
+
+    from orbitlens.llm.collocations import _PLACES, _added_up, _without_rare
+
+    rng, spare = random.Random(2), 3
+    # 50 slices share 40 common phrases and have 60 others each, most of them found nowhere else.
+    slices = [{**{(i, i + 1, 0, 0, 0): rng.randrange(1, 9) for i in range(1, 41)},
+               **{(rng.randrange(100, 200), rng.randrange(100, 200), 7, 0, 0): 1 for _ in range(60)}} for _ in range(50)]
+    batches = (pa.RecordBatch.from_arrays([*(pa.array(c, pa.int64()) for c in zip(*found)), pa.array(found.values(), pa.int64())],
+                                          [*_PLACES, "n"]) for found in slices)
+    rows = [tuple(r.values()) for b in _added_up(_without_rare(batches, spare), most) for r in b.to_pylist()]
+    total, got = sum(map(Counter, slices), Counter()), Counter()
+    for *phrase, n in rows:
+        got[tuple(phrase)] += n
+    assert all(n - spare <= got[phrase] <= n for phrase, n in total.items()) and got.keys() <= total.keys()
+    assert sum(r[0] <= 40 for r in rows) == 40
+    assert len(rows) < sum(map(len, slices)) / 2
+    assert {phrase for phrase, n in total.items() if n > spare} <= got.keys()
+
+
+@pytest.mark.parametrize("least, size", [(8, 300), (40, 2000)])
+def test_collocations_match_brute_force(spark, least, size):
     rng = random.Random(9)
     phrases = ["New York city", "as well as", "in the", "Straße frei", "a b c d e f"]
     rows = [("odd", None, None), ("", "en", None), ("x", None, None)]
-    for i in range(300):
+    for i in range(size):
         parts = [rng.choice(phrases) if rng.random() < 0.4 else rng.choice("abcdefgh") for _ in range(rng.randrange(30))]
         rows.append(("".join(p + rng.choice([" ", " ", "\t", ", ", ".\n", "  "]) for p in parts), rng.choice(["en", "de", None]), i))
-    least, top, counts, total, expected = 8, 40, defaultdict(Counter), Counter(), []
+    top, counts, total, expected = 40, defaultdict(Counter), Counter(), []
     for text, lang, _ in rows:
         for piece in re.split(r"[.,;:!?\n-\r]", lower(text)):
             words = re.findall(r"[^\x20\x09]+", piece)
